@@ -44,3 +44,92 @@ def refined_sales(spark: SparkSession, root: str) -> DataFrame:
 
 def refined_stock(spark: SparkSession, root: str) -> DataFrame:
     return enrich.refined_stock(enriched_stock(spark, root))
+
+
+# Reference SQL (DuckDB dialect) of the shared layers, over the raw tables
+# registered as views under their names.  The jobs' own reference queries
+# append their CTEs and final SELECT to this prefix; tests compare each job
+# with its reference query.
+def _sql_date(c: str) -> str:
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+            f"THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END")
+
+
+def _sql_number(c: str) -> str:
+    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_full_match({t}, '-?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END"
+
+
+SHARED_CTES_SQL = f"""
+WITH trusted_products AS (
+  SELECT sku, category, package_type, brand_name, barcode,
+         CASE WHEN lower(package_type) = 'single' THEN 1
+              ELSE TRY_CAST(NULLIF(regexp_extract(package_type, '^([0-9]+)', 1), '') AS INTEGER)
+         END AS units_per_package
+  FROM products),
+trusted_sites AS (
+  SELECT s.country AS country_code, s.site_code, s.city, s.zip_code, s.channel, c.country_name
+  FROM sites s LEFT JOIN country_codes c ON s.country = c.country_code),
+trusted_sales AS (
+  SELECT d AS full_date, site_code, sku, q AS quantity, CAST(year(d) AS INTEGER) AS year,
+         CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+         dayname(d) AS weekday_name
+  FROM (SELECT *, {_sql_date('date')} AS d, {_sql_number('quantity')} AS q FROM pos_sales)),
+trusted_stock AS (
+  SELECT site_code, sku, d AS full_date, q AS quantity, CAST(year(d) AS INTEGER) AS year,
+         CAST(month(d) AS INTEGER) AS month, CAST(day(d) AS INTEGER) AS day,
+         dayname(d) AS weekday_name
+  FROM (SELECT *, {_sql_date('date')} AS d, {_sql_number('stock')} AS q FROM stock_levels)),
+enriched_sales AS (
+  SELECT f.site_code, f.sku, f.quantity AS items_sold, f.year, f.month, f.day, f.weekday_name,
+         p.category, p.package_type, p.brand_name AS product_name, p.barcode,
+         p.units_per_package, s.city, s.zip_code, s.channel, s.country_name,
+         f.quantity * p.units_per_package AS units_sold
+  FROM trusted_sales f LEFT JOIN trusted_products p ON f.sku = p.sku
+  LEFT JOIN trusted_sites s ON f.site_code = s.site_code),
+enriched_stock AS (
+  SELECT f.site_code, f.sku, f.quantity AS items_in_stock, f.year, f.month, f.day,
+         f.weekday_name, p.category, p.package_type, p.brand_name AS product_name, p.barcode,
+         p.units_per_package, s.city, s.zip_code, s.channel, s.country_name,
+         f.quantity * p.units_per_package AS units_in_stock
+  FROM trusted_stock f LEFT JOIN trusted_products p ON f.sku = p.sku
+  LEFT JOIN trusted_sites s ON f.site_code = s.site_code),
+refined_sales AS (
+  SELECT site_code, sku, items_sold, year, month, day, weekday_name, category, product_name,
+         units_per_package, city, channel, country_name FROM enriched_sales),
+refined_stock AS (
+  SELECT site_code, sku, items_in_stock, year, month, day, weekday_name, category,
+         product_name, units_per_package, city, channel, country_name FROM enriched_stock),
+typed_sales AS (
+  SELECT {_sql_date('date')} AS sale_date, site_code, sku, {_sql_number('quantity')} AS quantity,
+         loaded_at, batch_id
+  FROM pos_sales),
+final_sales AS (
+  SELECT sale_date, site_code, sku, quantity, loaded_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY sale_date, site_code, sku
+                                 ORDER BY loaded_at DESC, quantity DESC NULLS LAST) AS rn
+    FROM typed_sales WHERE sale_date IS NOT NULL) WHERE rn = 1),
+day_levels AS (
+  SELECT site_code, sku, date, min(level) AS level FROM (
+    SELECT site_code, sku, {_sql_date('date')} AS date, {_sql_number('stock')} AS level
+    FROM stock_levels) WHERE date IS NOT NULL
+  GROUP BY site_code, sku, date HAVING min(level) IS NOT NULL),
+monthly_units AS (
+  SELECT month, year, product_name, sum(units_sold) AS total_units_sold
+  FROM enriched_sales GROUP BY month, year, product_name),
+brand_daily AS (
+  SELECT product_name, make_date(year, month, day) AS sale_date, sum(items_sold) AS items_sold
+  FROM refined_sales
+  WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL AND product_name IS NOT NULL
+  GROUP BY product_name, make_date(year, month, day)
+  HAVING sum(items_sold) IS NOT NULL)
+"""
+
+TRUSTED_PRODUCTS_SQL = SHARED_CTES_SQL + "SELECT * FROM trusted_products"
+TRUSTED_SITES_SQL = SHARED_CTES_SQL + "SELECT * FROM trusted_sites"
+TRUSTED_SALES_SQL = SHARED_CTES_SQL + "SELECT * FROM trusted_sales"
+TRUSTED_STOCK_SQL = SHARED_CTES_SQL + "SELECT * FROM trusted_stock"
+ENRICHED_SALES_SQL = SHARED_CTES_SQL + "SELECT * FROM enriched_sales"
+ENRICHED_STOCK_SQL = SHARED_CTES_SQL + "SELECT * FROM enriched_stock"
+REFINED_SALES_SQL = SHARED_CTES_SQL + "SELECT * FROM refined_sales"
+REFINED_STOCK_SQL = SHARED_CTES_SQL + "SELECT * FROM refined_stock"

@@ -124,5 +124,5 @@ def trusted_to_refined_from_raw(spark: SparkSession, raw_root: str,
     """Write the trusted layer from ``raw_root``, then refine it; (table_name, row_count)."""
     base = work_dir(spark, "layers")
     t_root, r_root = layer_path(base, "trusted"), layer_path(base, "refined")
-    raw_to_trusted(spark, raw_root, t_root, fmt).collect()
+    raw_to_trusted(spark, raw_root, t_root, fmt)
     return trusted_to_refined(spark, t_root, r_root, fmt)
