@@ -59,3 +59,99 @@ def restock_plan(spark: SparkSession, root: str, year: int = TARGET_YEAR,
                                    stock_date)
     on_hand = history.brand_on_hand(inputs.raw(spark, root, "products"), latest)
     return history.restock(per_site, on_hand)
+
+
+# Reference SQL (DuckDB dialect) of these jobs over the raw tables; see inputs.
+_S = inputs.SHARED_CTES_SQL
+_DATED = """,
+dated AS (SELECT * FROM refined_sales
+          WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+            AND product_name IS NOT NULL AND make_date(year, month, day) <= DATE '2025-12-31')"""
+_SPREAD = ("count(*) AS n_years, sum(items_sold) AS total, avg(items_sold) AS mean, "
+           "median(items_sold) AS median, min(items_sold) AS min, max(items_sold) AS max")
+
+SALES_HISTORY_BY_YEAR_SQL = _S + _DATED + """
+SELECT product_name, year, sum(items_sold) AS items_sold FROM dated GROUP BY product_name, year"""
+
+SALES_HISTORY_BY_MONTH_SQL = _S + _DATED + f"""
+SELECT product_name, month, {_SPREAD} FROM (
+  SELECT product_name, year, month, sum(items_sold) AS items_sold FROM dated
+  GROUP BY product_name, year, month HAVING sum(items_sold) IS NOT NULL)
+GROUP BY product_name, month"""
+
+SALES_HISTORY_BY_DAY_SQL = _S + _DATED + f"""
+SELECT product_name, month, day, {_SPREAD} FROM (
+  SELECT product_name, year, month, day, sum(items_sold) AS items_sold FROM dated
+  GROUP BY product_name, year, month, day HAVING sum(items_sold) IS NOT NULL)
+GROUP BY product_name, month, day"""
+
+_SCORES = f""",
+q AS ({reports._QUANTILES}),
+scores AS (
+  SELECT u.month, u.year, u.product_name,
+         {reports._score_sql('u.total_units_sold', '100')} AS popularity_score
+  FROM monthly_units u JOIN q ON u.month = q.month AND u.year = q.year),
+pop_history AS (
+  SELECT product_name, month, count(*) AS n_months, avg(popularity_score) AS mean_score,
+         min(popularity_score) AS min_score, max(popularity_score) AS max_score
+  FROM scores WHERE product_name IS NOT NULL
+   AND last_day(make_date(year, month, 1)) <= DATE '2025-12-31'
+  GROUP BY product_name, month)"""
+
+POPULARITY_HISTORY_SQL = _S + _SCORES + "\nSELECT * FROM pop_history"
+
+POPULARITY_TIERS_SQL = _S + _SCORES + """
+SELECT month, year, product_name, popularity_score,
+       CASE WHEN popularity_score >= 80 THEN 'top'
+            WHEN popularity_score > 50 THEN 'above_average'
+            WHEN popularity_score = 50 THEN 'median'
+            WHEN popularity_score >= 20 THEN 'below_average'
+            ELSE 'lowest' END AS tier
+FROM scores"""
+
+PRODUCT_TREND_SQL = _S + _SCORES + """
+SELECT a.product_name, a.year, a.month, CAST(count(*) AS INTEGER) AS months_present,
+       min(b.popularity_score) AS min_score, max(b.popularity_score) AS max_score,
+       CASE WHEN count(*) = 3 AND min(b.popularity_score) >= 80 THEN 'rising_star'
+            WHEN count(*) = 3 AND max(b.popularity_score) < 20 THEN 'review'
+            ELSE 'steady' END AS trend
+FROM scores a JOIN scores b ON a.product_name = b.product_name
+ AND b.year * 12 + b.month BETWEEN a.year * 12 + a.month - 2 AND a.year * 12 + a.month
+WHERE a.product_name IS NOT NULL
+GROUP BY a.product_name, a.year, a.month"""
+
+_FORECAST = """,
+bm AS (SELECT {keys}, year, month, sum(items_sold) AS items_sold FROM dated
+       GROUP BY {keys}, year, month HAVING sum(items_sold) IS NOT NULL),
+fc AS (SELECT {keys}, count(*) AS n_years, min(items_sold) AS pessimistic,
+              max(items_sold) AS optimistic
+       FROM bm WHERE month = 1 AND year < 2026
+        AND last_day(make_date(year, month, 1)) <= DATE '2025-12-31'
+       GROUP BY {keys}),
+fcs AS (SELECT fc.*, coalesce(h.mean_score, 50.0) AS ms FROM fc
+        LEFT JOIN (SELECT * FROM pop_history WHERE month = 1) h
+          ON fc.product_name = h.product_name)"""
+
+FORECAST_SCENARIOS_SQL = _S + _DATED + _SCORES + _FORECAST.format(keys="product_name") + """
+SELECT product_name, 2026 AS year, 1 AS month, n_years, pessimistic,
+       pessimistic + (optimistic - pessimistic) * ms / 100.0 AS expected, optimistic,
+       ms AS mean_score
+FROM fcs"""
+
+RESTOCK_PLAN_SQL = _S + _DATED + _SCORES + _FORECAST.format(keys="product_name, site_code") + """,
+latest AS (SELECT site_code, sku, arg_max(level, date) AS level FROM day_levels
+           WHERE date <= DATE '2026-01-01' GROUP BY site_code, sku),
+brand_skus AS (SELECT DISTINCT brand_name AS product_name, sku FROM products
+               WHERE brand_name IS NOT NULL),
+oh AS (SELECT b.product_name, l.site_code, sum(l.level) AS on_hand
+       FROM brand_skus b JOIN latest l ON b.sku = l.sku GROUP BY b.product_name, l.site_code),
+f AS (SELECT fcs.product_name, fcs.site_code, CAST(coalesce(oh.on_hand, 0) AS BIGINT) AS on_hand,
+             pessimistic AS p, pessimistic + (optimistic - pessimistic) * ms / 100.0 AS e,
+             optimistic AS o
+      FROM fcs LEFT JOIN oh ON fcs.product_name = oh.product_name
+       AND fcs.site_code = oh.site_code)
+SELECT product_name, site_code, on_hand,
+       CAST(greatest(0, CAST(ceil(p) AS BIGINT) - on_hand) AS BIGINT) AS restock_pessimistic,
+       CAST(greatest(0, CAST(ceil(e) AS BIGINT) - on_hand) AS BIGINT) AS restock_expected,
+       CAST(greatest(0, CAST(ceil(o) AS BIGINT) - on_hand) AS BIGINT) AS restock_optimistic
+FROM f"""

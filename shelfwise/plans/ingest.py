@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import latest, quality
 from shelfwise.plans import inputs
+from shelfwise.plans import sales as sales_plans
 from shelfwise.session import work_dir
 from shelfwise.sources.keyed import KeyedTable
 
@@ -77,3 +78,20 @@ def sales_quarantine(spark: SparkSession, root: str, out_root: str | None = None
                                      inputs.raw(spark, root, "sites"),
                                      inputs.raw(spark, root, "products"), out)
     return spark.read.parquet(quarantine_path)
+
+
+# Reference SQL (DuckDB dialect) of these jobs over the raw tables; see inputs.
+INCREMENTAL_SALES_UPSERT_SQL = inputs.SHARED_CTES_SQL + "SELECT * FROM final_sales"
+
+SALES_QUARANTINE_SQL = inputs.SHARED_CTES_SQL + sales_plans._FLAGS + """
+SELECT date, site_code, sku, quantity, loaded_at, batch_id, reason FROM (
+  SELECT *, CASE
+    WHEN NOT coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false)
+         OR try_strptime(date, '%Y-%m-%d') IS NULL THEN 'bad_date'
+    WHEN NOT coalesce(regexp_full_match(regexp_replace(quantity, '^\\s+|\\s+$', '', 'g'),
+                                         '[0-9]*[1-9][0-9]*'), false) THEN 'bad_quantity'
+    WHEN unknown_site THEN 'unknown_site'
+    WHEN unknown_sku THEN 'unknown_sku' END AS reason
+  FROM flagged)
+WHERE reason IS NOT NULL"""
+

@@ -133,3 +133,5 @@ ENRICHED_SALES_SQL = SHARED_CTES_SQL + "SELECT * FROM enriched_sales"
 ENRICHED_STOCK_SQL = SHARED_CTES_SQL + "SELECT * FROM enriched_stock"
 REFINED_SALES_SQL = SHARED_CTES_SQL + "SELECT * FROM refined_sales"
 REFINED_STOCK_SQL = SHARED_CTES_SQL + "SELECT * FROM refined_stock"
+
+RECURSIVE_SHARED_CTES_SQL = SHARED_CTES_SQL.replace("WITH ", "WITH RECURSIVE ", 1)

@@ -84,3 +84,103 @@ def demand_forecast_model(spark: SparkSession, root: str, out_dir: str | None =
     preds = forecast.predict(model, pairs, windows, cutoff + dt.timedelta(days=1), end)
     preds.write.mode("overwrite").parquet(f"{out}/predictions")
     return spark.read.parquet(f"{out}/predictions")
+
+
+# Reference SQL (DuckDB dialect) of these jobs over the raw tables; see inputs.
+_EVENT_WINDOWS = """,
+ew AS (SELECT event_day, min(priority) AS priority, arg_min(event_name, priority) AS event_name,
+              arg_min(factor, priority) AS factor
+       FROM (SELECT CAST(unnest(generate_series(event_date - 3, event_date + 3,
+                                                INTERVAL 1 DAY)) AS DATE) AS event_day,
+                    priority, event_name, factor FROM calendar_events)
+       GROUP BY event_day)"""
+
+_ADJUSTED = _EVENT_WINDOWS + """,
+mf AS (SELECT DISTINCT category, month, factor FROM season_factors),
+adjusted AS (
+  SELECT * FROM (
+    SELECT b.date, b.site_code, b.sku, b.category,
+           CAST(greatest(round_even(b.base * coalesce(pf.factor, 1.0) * coalesce(sf.factor, 1.0)
+                                    * coalesce(ew.factor, 1.0) * coalesce(wf.factor, 1.0)
+                                    * coalesce(mf.factor, 1.0) + coalesce(b.adjustment, 0.0), 0),
+                         0) AS BIGINT) AS demand
+    FROM (SELECT DISTINCT * FROM base_demand) b
+    LEFT JOIN product_factors pf ON b.sku = pf.sku
+    LEFT JOIN site_factors sf ON b.site_code = sf.site_code
+    LEFT JOIN ew ON b.date = ew.event_day
+    LEFT JOIN weekday_factors wf ON isodow(b.date) - 1 = wf.weekday
+    LEFT JOIN mf ON b.category = mf.category AND month(b.date) = mf.month
+    WHERE b.base IS NOT NULL)
+  WHERE demand <> 0)"""
+
+_LEDGER = """,
+lpairs AS (SELECT DISTINCT site_code, sku FROM stock_movements),
+ldays AS (SELECT site_code, sku, date, row_number() OVER (PARTITION BY site_code, sku
+                                                          ORDER BY date) AS t
+          FROM (SELECT site_code, sku, CAST(unnest(generate_series(DATE '2026-01-01',
+                       DATE '2026-03-31', INTERVAL 1 DAY)) AS DATE) AS date FROM lpairs)),
+linp AS (SELECT d.site_code, d.sku, d.date, d.t, coalesce(m.demand, 0) AS demand,
+                coalesce(m.retention, 1.0) AS retention, coalesce(m.receipts, 0) AS receipts
+         FROM ldays d LEFT JOIN (SELECT DISTINCT site_code, sku, date, demand, retention,
+                                        receipts FROM stock_movements) m
+           ON d.site_code = m.site_code AND d.sku = m.sku AND d.date = m.date),
+lopen AS (SELECT site_code, sku, greatest(level, 0) AS level FROM day_levels
+          WHERE date = DATE '2026-01-01'),
+ledger AS (
+  SELECT i.site_code, i.sku, i.date, i.t, coalesce(o.level, 0) AS stock, i.demand,
+         least(coalesce(o.level, 0), i.demand) AS sold,
+         greatest(0, CAST(floor((coalesce(o.level, 0) - least(coalesce(o.level, 0), i.demand))
+                                * i.retention) AS BIGINT) + i.receipts) AS next_stock
+  FROM linp i LEFT JOIN lopen o ON i.site_code = o.site_code AND i.sku = o.sku WHERE i.t = 1
+  UNION ALL
+  SELECT i.site_code, i.sku, i.date, i.t, l.next_stock, i.demand,
+         least(l.next_stock, i.demand),
+         greatest(0, CAST(floor((l.next_stock - least(l.next_stock, i.demand)) * i.retention)
+                          AS BIGINT) + i.receipts)
+  FROM ledger l JOIN linp i ON i.site_code = l.site_code AND i.sku = l.sku AND i.t = l.t + 1),
+fulfilled AS (
+  SELECT a.date, a.site_code, a.sku, a.demand, coalesce(l.stock, 0) AS stock,
+         least(a.demand, coalesce(l.stock, 0)) AS sold
+  FROM adjusted a LEFT JOIN ledger l
+    ON a.site_code = l.site_code AND a.sku = l.sku AND a.date = l.date)"""
+
+_R = inputs.RECURSIVE_SHARED_CTES_SQL
+
+EVENT_WINDOWS_SQL = inputs.SHARED_CTES_SQL + _EVENT_WINDOWS + "\nSELECT * FROM ew"
+ADJUSTED_DEMAND_SQL = inputs.SHARED_CTES_SQL + _ADJUSTED + "\nSELECT * FROM adjusted"
+INVENTORY_LEDGER_SQL = _R + _ADJUSTED + _LEDGER + """
+SELECT site_code, sku, date, stock, demand, sold, next_stock FROM ledger"""
+FULFILLED_DEMAND_SQL = _R + _ADJUSTED + _LEDGER + "\nSELECT * FROM fulfilled WHERE sold <> 0"
+LOST_SALES_BY_CATEGORY_SQL = _R + _ADJUSTED + _LEDGER + """
+SELECT a.category, CAST(year(a.date) AS INTEGER) AS year, CAST(month(a.date) AS INTEGER) AS month,
+       sum(a.demand) AS demand, sum(a.demand - coalesce(f.sold, 0)) AS lost,
+       sum(a.demand - coalesce(f.sold, 0)) / sum(a.demand) AS lost_share
+FROM adjusted a LEFT JOIN (SELECT * FROM fulfilled WHERE sold <> 0) f
+  ON a.site_code = f.site_code AND a.sku = f.sku AND a.date = f.date
+GROUP BY ALL"""
+
+DENSE_SALES_GRID_SQL = inputs.SHARED_CTES_SQL + """,
+pairs AS (SELECT DISTINCT site_code, sku FROM stock_levels),
+g AS (SELECT site_code, sku, CAST(unnest(generate_series(DATE '2021-01-01', DATE '2025-12-31',
+                                                          INTERVAL 1 DAY)) AS DATE) AS sale_date
+      FROM pairs)
+SELECT g.site_code, g.sku, g.sale_date, coalesce(f.quantity, 0) AS items_sold
+FROM g LEFT JOIN final_sales f
+  ON g.site_code = f.site_code AND g.sku = f.sku AND g.sale_date = f.sale_date"""
+
+EVENT_UPLIFT_SQL = inputs.SHARED_CTES_SQL + _EVENT_WINDOWS + """,
+cal AS (SELECT CAST(unnest(generate_series(DATE '2021-01-01', DATE '2025-12-31',
+                                           INTERVAL 1 DAY)) AS DATE) AS d),
+tot AS (SELECT sale_date, sum(quantity) AS t FROM final_sales GROUP BY sale_date),
+days AS (SELECT cal.d, coalesce(tot.t, 0) AS total, ew.priority, year(cal.d) AS y,
+                month(cal.d) AS m
+         FROM cal LEFT JOIN tot ON cal.d = tot.sale_date LEFT JOIN ew ON cal.d = ew.event_day),
+won AS (SELECT priority, count(*) AS won_days, avg(total) AS event_avg FROM days
+        WHERE priority IS NOT NULL GROUP BY priority),
+months AS (SELECT DISTINCT priority, y, m FROM days WHERE priority IS NOT NULL),
+base AS (SELECT mo.priority, avg(d.total) AS base_avg FROM months mo
+         JOIN days d ON d.y = mo.y AND d.m = mo.m AND d.priority IS NULL GROUP BY mo.priority)
+SELECT w.priority, e.event_name, CAST(w.won_days AS INTEGER) AS won_days, w.event_avg,
+       b.base_avg, w.event_avg / nullif(b.base_avg, 0) AS uplift
+FROM won w LEFT JOIN base b ON w.priority = b.priority
+LEFT JOIN calendar_events e ON w.priority = e.priority"""

@@ -89,3 +89,109 @@ def approx_site_daily_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_top_skus_per_country(spark: SparkSession, root: str) -> DataFrame:
     return approx.top_skus_per_country(final_sales(spark, root),
                                        inputs.trusted_sites(spark, root))
+
+
+# Reference SQL (DuckDB dialect) of these jobs over the raw tables; see inputs.
+_S = inputs.SHARED_CTES_SQL
+
+SALES_CORRECTION_AUDIT_SQL = _S + """
+SELECT sale_date, site_code, sku, count(*) AS n_rows, count(DISTINCT loaded_at) AS n_loads,
+       arg_min_null(quantity, (loaded_at, quantity IS NULL, -quantity)) AS first_quantity,
+       arg_max_null(quantity, (loaded_at, quantity IS NOT NULL, quantity)) AS final_quantity
+FROM typed_sales WHERE sale_date IS NOT NULL
+GROUP BY sale_date, site_code, sku HAVING count(DISTINCT loaded_at) >= 2"""
+
+STOCKOUT_SPELLS_SQL = _S + """
+SELECT site_code, sku, min(date) AS start_date, max(date) AS end_date,
+       CAST(max(date) - min(date) + 1 AS INTEGER) AS days
+FROM (SELECT *, date - CAST(row_number() OVER (PARTITION BY site_code, sku ORDER BY date)
+                            AS INTEGER) AS island
+      FROM day_levels WHERE level = 0)
+GROUP BY site_code, sku, island"""
+
+STOCKOUT_RATE_BY_SITE_MONTH_SQL = _S + """
+SELECT site_code, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) AS pair_days, count(*) FILTER (WHERE level = 0) AS stockout_pair_days,
+       count(*) FILTER (WHERE level = 0) / count(*) AS stockout_rate
+FROM day_levels GROUP BY ALL"""
+
+MISSING_STOCK_DAYS_SQL = _S + """,
+present AS (SELECT DISTINCT site_code, sku, date FROM (
+  SELECT site_code, sku, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS date FROM stock_levels)
+  WHERE date IS NOT NULL),
+span AS (SELECT site_code, sku, min(date) AS lo, max(date) AS hi FROM present
+         GROUP BY site_code, sku),
+cal AS (SELECT site_code, sku, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE)
+               AS missing_date FROM span)
+SELECT c.site_code, c.sku, c.missing_date FROM cal c
+ANTI JOIN present p ON c.site_code = p.site_code AND c.sku = p.sku AND c.missing_date = p.date"""
+
+DEAD_STOCK_PAIRS_SQL = _S + """,
+stocked AS (SELECT site_code, sku, level FROM day_levels
+            WHERE date = DATE '2025-12-31' AND level > 0),
+last AS (SELECT site_code, sku, max(sale_date) AS last_sale_date FROM final_sales
+         WHERE quantity > 0 AND sale_date <= DATE '2025-12-31' GROUP BY site_code, sku)
+SELECT s.site_code, s.sku, s.level AS stock, l.last_sale_date FROM stocked s
+LEFT JOIN last l ON s.site_code = l.site_code AND s.sku = l.sku
+WHERE l.last_sale_date IS NULL OR l.last_sale_date < DATE '2025-12-02'"""
+
+DAYS_OF_COVER_SQL = _S + """,
+recent AS (SELECT site_code, sku, sum(quantity) AS sold FROM final_sales
+           WHERE sale_date BETWEEN DATE '2025-12-04' AND DATE '2025-12-31'
+           GROUP BY site_code, sku)
+SELECT d.site_code, d.sku, d.level AS on_hand, coalesce(r.sold, 0) / 28.0 AS avg_daily_sales,
+       d.level / nullif(coalesce(r.sold, 0) / 28.0, 0) AS days_of_cover
+FROM day_levels d LEFT JOIN recent r ON d.site_code = r.site_code AND d.sku = r.sku
+WHERE d.date = DATE '2025-12-31'"""
+
+SALES_ABOVE_STOCK_SQL = _S + """
+SELECT s.site_code, s.sku, s.sale_date, s.quantity, d.level AS stock
+FROM final_sales s LEFT JOIN day_levels d
+  ON s.site_code = d.site_code AND s.sku = d.sku AND s.sale_date = d.date
+WHERE s.quantity IS NOT NULL AND (d.level IS NULL OR s.quantity > d.level)"""
+
+_FLAGS = """,
+flagged AS (
+  SELECT r.*, r.site_code IS NULL OR r.site_code NOT IN (SELECT site_code FROM sites
+                                                         WHERE site_code IS NOT NULL)
+           AS unknown_site,
+         r.sku IS NULL OR r.sku NOT IN (SELECT sku FROM products WHERE sku IS NOT NULL)
+           AS unknown_sku
+  FROM pos_sales r)"""
+
+SALES_ORPHANS_SQL = _S + _FLAGS + """
+SELECT date, site_code, sku, quantity, loaded_at, unknown_site, unknown_sku FROM flagged
+WHERE unknown_site OR unknown_sku"""
+
+DUPLICATE_DIMENSION_KEYS_SQL = _S + """
+SELECT 'products' AS table_name, sku AS key_value, sum(n) AS n_rows, count(*) AS n_versions
+FROM (SELECT sku, category, package_type, brand_name, barcode, count(*) AS n FROM products
+      WHERE sku IS NOT NULL GROUP BY ALL)
+GROUP BY sku HAVING sum(n) >= 2
+UNION ALL
+SELECT 'sites', site_code, sum(n), count(*)
+FROM (SELECT site_code, country, city, zip_code, channel, count(*) AS n FROM sites
+      WHERE site_code IS NOT NULL GROUP BY ALL)
+GROUP BY site_code HAVING sum(n) >= 2"""
+
+LATE_ARRIVAL_REPORT_SQL = _S + """
+SELECT batch_id, count(*) AS n_rows, count(*) FILTER (WHERE d IS NULL) AS n_bad_date,
+       count(*) FILTER (WHERE lag > 2) AS n_late, CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM (SELECT batch_id, d, CAST(timezone('UTC', loaded_at) AS DATE) - d AS lag FROM (
+        SELECT *, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                       THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END AS d
+        FROM pos_sales))
+GROUP BY batch_id"""
+
+ABC_CLASSES_PER_SITE_SQL = _S + """,
+per AS (SELECT site_code, sku, sum(quantity) AS items_sold FROM final_sales
+        WHERE year(sale_date) = 2025 AND quantity IS NOT NULL GROUP BY site_code, sku),
+r AS (SELECT *, sum(items_sold) OVER (PARTITION BY site_code) AS total,
+             sum(items_sold) OVER (PARTITION BY site_code ORDER BY items_sold DESC, sku
+                                   ROWS UNBOUNDED PRECEDING) AS cum
+      FROM per)
+SELECT site_code, sku, items_sold, cum / total AS cum_share,
+       CASE WHEN (cum - items_sold) / total < 0.8 THEN 'A'
+            WHEN (cum - items_sold) / total < 0.95 THEN 'B' ELSE 'C' END AS class
+FROM r WHERE total > 0"""

@@ -43,3 +43,65 @@ def top_brands_per_month(spark: SparkSession, root: str) -> DataFrame:
 
 def top_sites_per_brand(spark: SparkSession, root: str) -> DataFrame:
     return trends.top_sites_per_brand(inputs.enriched_sales(spark, root))
+
+
+# Reference SQL (DuckDB dialect) of these jobs over the raw tables; see inputs.
+_S = inputs.SHARED_CTES_SQL
+_MONTHLY = """,
+m AS (SELECT product_name, year, month, sum(items_sold) AS items_sold
+      FROM enriched_sales GROUP BY month, year, product_name),
+k AS (SELECT *, year * 12 + month - 1 AS mi FROM m
+      WHERE month IS NOT NULL AND year IS NOT NULL AND product_name IS NOT NULL
+        AND items_sold IS NOT NULL)"""
+
+
+def _compare_sql(back: int) -> str:
+    return _S + _MONTHLY + f"""
+SELECT c.product_name, c.year, c.month, c.items_sold, p.items_sold AS prev_items_sold,
+       c.items_sold - p.items_sold AS change,
+       (c.items_sold - p.items_sold) / nullif(p.items_sold, 0) AS pct_change
+FROM k c LEFT JOIN k p ON c.product_name = p.product_name AND p.mi = c.mi - {back}"""
+
+
+BRAND_MONTH_OVER_MONTH_SQL = _compare_sql(1)
+BRAND_YEAR_OVER_YEAR_SQL = _compare_sql(12)
+
+BRAND_SEASONALITY_INDEX_SQL = _S + _MONTHLY + """,
+o AS (SELECT product_name, avg(items_sold) AS overall FROM k GROUP BY product_name)
+SELECT k.product_name, k.month, count(*) AS n_years, avg(k.items_sold) AS month_avg,
+       avg(k.items_sold) / nullif(any_value(o.overall), 0) AS index
+FROM k JOIN o ON k.product_name = o.product_name GROUP BY k.product_name, k.month"""
+
+ROLLING_28_DAY_BRAND_SALES_SQL = _S + """
+SELECT product_name, sale_date, items_sold,
+       sum(items_sold) OVER (PARTITION BY product_name ORDER BY sale_date
+                             RANGE BETWEEN INTERVAL 27 DAY PRECEDING AND CURRENT ROW)
+         AS rolling_28_day
+FROM brand_daily"""
+
+BRAND_SALES_YEAR_TO_DATE_SQL = _S + """
+SELECT product_name, sale_date, items_sold,
+       sum(items_sold) OVER (PARTITION BY product_name, year(sale_date) ORDER BY sale_date)
+         AS ytd_items_sold
+FROM brand_daily"""
+
+PEAK_SALES_DAYS_SQL = _S + """
+SELECT product_name, sale_date, items_sold FROM brand_daily
+QUALIFY items_sold = max(items_sold) OVER (PARTITION BY product_name)"""
+
+TOP_BRANDS_PER_MONTH_SQL = _S + """
+SELECT year, month, product_name, total_units_sold,
+       CAST(rank() OVER (PARTITION BY year, month ORDER BY total_units_sold DESC) AS INTEGER)
+         AS rank
+FROM monthly_units
+WHERE month IS NOT NULL AND year IS NOT NULL AND product_name IS NOT NULL
+  AND total_units_sold IS NOT NULL
+QUALIFY rank <= 5"""
+
+TOP_SITES_PER_BRAND_SQL = _S + """
+SELECT product_name, site_code, items_sold,
+       CAST(rank() OVER (PARTITION BY product_name ORDER BY items_sold DESC) AS INTEGER) AS rank
+FROM (SELECT product_name, site_code, sum(items_sold) AS items_sold FROM enriched_sales
+      WHERE product_name IS NOT NULL GROUP BY product_name, site_code
+      HAVING sum(items_sold) IS NOT NULL)
+QUALIFY rank <= 3"""
