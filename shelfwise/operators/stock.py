@@ -122,3 +122,18 @@ def sales_above_stock(sales: DataFrame, levels: DataFrame) -> DataFrame:
             .join(lv, [*PAIR, "sale_date"], "left")
             .where(F.col("stock").isNull() | (F.col("quantity") > F.col("stock")))
             .select(*PAIR, "sale_date", "quantity", "stock"))
+
+
+def stockout_alerts(levels: DataFrame) -> DataFrame:
+    """Days a pair's level is 0 while its previous known level was positive.
+
+    The batch form of the streaming alert job: the previous known level is
+    the pair's latest earlier date with a known level.
+    """
+    w = Window.partitionBy(*PAIR).orderBy("date")
+    prev = levels.select(*PAIR, "date", "level",
+                         F.lag("date").over(w).alias("previous_date"),
+                         F.lag("level").over(w).alias("previous_level"))
+    return (prev.where((F.col("level") == 0) & (F.col("previous_level") > 0))
+            .select(*PAIR, F.col("date").alias("alert_date"), "previous_date",
+                    "previous_level"))

@@ -60,6 +60,10 @@ class KeyedTable:
     def data_path(self) -> str:
         return f"{self.path}/data"
 
+    @property
+    def staging_path(self) -> str:
+        return f"{self.path}/_staging"
+
     def _month(self, c: str) -> Column:
         return (F.year(c) * 100 + F.month(c)).cast("int")
 
@@ -82,28 +86,35 @@ class KeyedTable:
         """Merge ``rows`` (with ``columns``) as run ``run_id``; see module doc."""
         if _has_marker(self.spark, f"{self.path}/_commits", run_id):
             return
-        staging = f"{self.path}/_staging"
         if not _has_marker(self.spark, f"{self.path}/_ready", run_id):
-            new = rows.select(*self.columns).withColumn(PARTITION, self._month(self.date_col))
-            # The touched months: at most one per calendar month, a small list.
-            months = [r[0] for r in new.select(PARTITION).distinct().collect()]
-            try:
-                old = self.spark.read.parquet(self.data_path)
-                has_null = any(m is None for m in months)
-                present = old.where(F.col(PARTITION).isin([m for m in months if m is not None])
-                                    | (F.col(PARTITION).isNull() if has_null else F.lit(False)))
-                combined = present.select(*self.columns, PARTITION).unionByName(new)
-            except AnalysisException:
-                combined = new
-            best = F.max(F.struct(*self.order, *[c for c in self.columns
-                                                  if c not in self.keys and c not in self.order]))
-            others = [c for c in self.columns if c not in self.keys]
-            merged = (combined.groupBy(*self.keys, PARTITION).agg(best.alias("_w"))
-                      .select(*self.keys, *[F.col(f"_w.{c}").alias(c) for c in others],
-                              PARTITION))
-            merged.write.mode("overwrite").partitionBy(PARTITION).parquet(staging)
-            self._mark("_ready", run_id)
-        staged = self.spark.read.parquet(staging)
+            self.stage(rows, run_id)
+        self.publish(run_id)
+
+    def stage(self, rows: DataFrame, run_id: int) -> None:
+        """Step 1: write the merged touched months to ``_staging`` and mark the run ready."""
+        new = rows.select(*self.columns).withColumn(PARTITION, self._month(self.date_col))
+        # The touched months: at most one per calendar month, a small list.
+        months = [r[0] for r in new.select(PARTITION).distinct().collect()]
+        try:
+            old = self.spark.read.parquet(self.data_path)
+            known = [m for m in months if m is not None]
+            touched = F.col(PARTITION).isin(known)
+            if len(known) < len(months):
+                touched = touched | F.col(PARTITION).isNull()
+            combined = old.where(touched).select(*self.columns, PARTITION).unionByName(new)
+        except AnalysisException:
+            combined = new
+        others = [c for c in self.columns if c not in self.keys]
+        rest = [c for c in others if c not in self.order]
+        best = F.max(F.struct(*self.order, *rest))
+        merged = (combined.groupBy(*self.keys, PARTITION).agg(best.alias("_w"))
+                  .select(*self.keys, *[F.col(f"_w.{c}").alias(c) for c in others], PARTITION))
+        merged.write.mode("overwrite").partitionBy(PARTITION).parquet(self.staging_path)
+        self._mark("_ready", run_id)
+
+    def publish(self, run_id: int) -> None:
+        """Steps 2 and 3: replace the touched partitions from ``_staging``, then commit."""
+        staged = self.spark.read.parquet(self.staging_path)
         (staged.select(*self.columns, PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.data_path))

@@ -15,6 +15,12 @@ from pyspark.sql import functions as F
 from shelfwise.schemas import RAW_COLUMNS, TRUSTED_TYPES
 
 
+# CSV layer tables keep text exactly: no trimming of padded codes, and an empty
+# string stays distinct from NULL (written quoted).
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+               "ignoreTrailingWhiteSpace": "false"}
+
+
 def raw_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
@@ -49,7 +55,7 @@ def write_layer(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     path = layer_path(root, name)
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(**CSV_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     # Static overwrite: the whole table is replaced, whatever the session's
@@ -68,7 +74,7 @@ def read_layer(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     """
     reader = spark.read.format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.options(**CSV_OPTIONS)
     df = reader.load(layer_path(root, name))
     types = TRUSTED_TYPES.get(name)
     if fmt == "csv" and types and set(types) <= set(df.columns):
