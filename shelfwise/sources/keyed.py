@@ -30,19 +30,12 @@ from pyspark.sql import functions as F
 PARTITION = "part_month"
 
 
-def _max_marker(spark: SparkSession, path: str) -> int | None:
+def _read_markers(spark: SparkSession, path: str) -> set[int]:
+    """Run ids recorded below ``path`` (one tiny file per run)."""
     try:
-        row = spark.read.parquet(path).agg(F.max("run").alias("m")).first()
+        return {int(r[0]) for r in spark.read.parquet(path).select("run").collect()}
     except AnalysisException:
-        return None
-    return None if row is None or row["m"] is None else int(row["m"])
-
-
-def _has_marker(spark: SparkSession, path: str, run_id: int) -> bool:
-    try:
-        return spark.read.parquet(path).where(F.col("run") == run_id).limit(1).count() > 0
-    except AnalysisException:
-        return False
+        return set()
 
 
 class KeyedTable:
@@ -55,6 +48,9 @@ class KeyedTable:
         self.schema = schema
         self.columns = [f.strip().split(" ")[0] for f in schema.split(",")]
         self.keys, self.order, self.date_col = keys, order, date_col
+        # Markers are read once; this object records the runs it marks itself.
+        self._markers = {kind: _read_markers(spark, f"{self.path}/{kind}")
+                         for kind in ("_ready", "_commits")}
 
     @property
     def data_path(self) -> str:
@@ -69,7 +65,7 @@ class KeyedTable:
 
     def committed(self) -> int | None:
         """Id of the last committed run, or None."""
-        return _max_marker(self.spark, f"{self.path}/_commits")
+        return max(self._markers["_commits"], default=None)
 
     def read(self) -> DataFrame:
         """The current table (empty with no committed run)."""
@@ -81,12 +77,13 @@ class KeyedTable:
     def _mark(self, kind: str, run_id: int) -> None:
         (self.spark.range(1).select(F.lit(run_id).cast("bigint").alias("run"))
          .write.mode("overwrite").parquet(f"{self.path}/{kind}/run_id={run_id}"))
+        self._markers[kind].add(run_id)
 
     def merge(self, rows: DataFrame, run_id: int) -> None:
         """Merge ``rows`` (with ``columns``) as run ``run_id``; see module doc."""
-        if _has_marker(self.spark, f"{self.path}/_commits", run_id):
+        if run_id in self._markers["_commits"]:
             return
-        if not _has_marker(self.spark, f"{self.path}/_ready", run_id):
+        if run_id not in self._markers["_ready"]:
             self.stage(rows, run_id)
         self.publish(run_id)
 
