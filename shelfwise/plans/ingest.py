@@ -23,11 +23,12 @@ def sales_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def upsert_sales_batches(spark: SparkSession, pos_sales: DataFrame, table_path: str,
-                         batches_per_run: int = 366) -> DataFrame:
+                         batches_per_run: int | None = None) -> DataFrame:
     """Merge the raw sales batches not yet committed into the keyed table.
 
     Batches are taken in ascending ``batch_id`` and merged in runs of
-    ``batches_per_run`` consecutive batches; each run commits the id of its
+    ``batches_per_run`` consecutive batches (default: everything pending in
+    one run, the cheapest for a backfill); each run commits the id of its
     last batch, so a restart resumes after the last committed batch and a
     committed batch is never applied twice.  The table does not depend on how
     batches are grouped into runs.  Returns the table after the merge.
@@ -38,15 +39,16 @@ def upsert_sales_batches(spark: SparkSession, pos_sales: DataFrame, table_path:
     pending = typed if done is None else typed.where(F.col("batch_id") > done)
     # Load batch ids: one per load day, a calendar-bounded list.
     ids = sorted(r[0] for r in pending.select("batch_id").distinct().collect())
-    for i in range(0, len(ids), batches_per_run):
-        run = ids[i:i + batches_per_run]
+    step = batches_per_run or max(len(ids), 1)
+    for i in range(0, len(ids), step):
+        run = ids[i:i + step]
         rows = pending.where(F.col("batch_id").between(run[0], run[-1]))
         table.merge(rows, run[-1])
     return table.read()
 
 
 def incremental_sales_upsert(spark: SparkSession, root: str, table_path: str | None = None,
-                             batches_per_run: int = 366) -> DataFrame:
+                             batches_per_run: int | None = None) -> DataFrame:
     """Merge every raw sales batch into a keyed sales table and return the table."""
     path = table_path or work_dir(spark, "sales-upsert")
     return upsert_sales_batches(spark, inputs.raw(spark, root, "pos_sales"), path,
