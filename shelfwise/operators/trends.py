@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.running import ordered_running_sum
+
 
 def _known_monthly(monthly: DataFrame) -> DataFrame:
     return monthly.where(F.col("month").isNotNull() & F.col("year").isNotNull()
@@ -116,16 +118,18 @@ def abc_classes(final_sales: DataFrame, year: int = 2025, a_share: float = 0.8,
 
     SKUs are ordered by items descending, ties by SKU.  A SKU is A while the
     share of the SKUs before it is below ``a_share``, B below ``b_share``,
-    else C.  Sites whose total is not above 0 are left out.
+    else C.  Sites whose total is not above 0 are left out.  The running
+    sums are spread over range blocks (``ordered_running_sum``), so a site
+    with a very large assortment is not ranked inside one task.
     """
     per_sku = (final_sales
                .where((F.year("sale_date") == year) & F.col("quantity").isNotNull())
                .groupBy("site_code", "sku").agg(F.sum("quantity").alias("items_sold")))
-    running = Window.partitionBy("site_code").orderBy(
-        F.col("items_sold").desc(), F.col("sku")).rowsBetween(Window.unboundedPreceding, 0)
     site_total = per_sku.groupBy("site_code").agg(F.sum("items_sold").alias("_total"))
-    ranked = (per_sku.join(site_total, "site_code").where(F.col("_total") > 0)
-              .withColumn("_cum", F.sum("items_sold").over(running)))
+    kept = per_sku.join(site_total.where(F.col("_total") > 0), "site_code")
+    ranked = ordered_running_sum(kept, ["site_code"],
+                                 [F.col("items_sold").desc(), F.col("sku").asc()],
+                                 "items_sold", "_cum")
     prev_share = (F.col("_cum") - F.col("items_sold")) / F.col("_total")
     return ranked.select(
         "site_code", "sku", "items_sold",
