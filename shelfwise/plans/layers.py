@@ -11,16 +11,22 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import enrich, insights, standardize, summaries
-from shelfwise.schemas import TRUSTED_PRODUCTS, TRUSTED_SALES, TRUSTED_SITES, TRUSTED_STOCK
+from shelfwise.schemas import (
+    REFINED_SALES, REFINED_STOCK, TRUSTED_PRODUCTS, TRUSTED_SALES, TRUSTED_SITES, TRUSTED_STOCK,
+)
 from shelfwise.session import work_dir
 from shelfwise.sources.tables import layer_path, read_layer, read_raw, write_layer
 
 TRUSTED_TABLES = ["products", "sites", "sales", "stock"]
+# Fact tables are stored in one folder per (year, month): later jobs prune by
+# month and read many files in parallel.  No shuffle is added for the layout;
+# each task writes the months its (usually date-clustered) input holds.
+FACT_LAYOUT = ("year", "month")
+PARTITIONED = {"sales", "stock"}
 REFINED_TABLES = ["sales", "stock", "summary_sales_month", "summary_sales_per_weekday",
                   "monthly_popularity_score", "special_days_for_sales", "summary_no_stock_days"]
 _TRUSTED_COLUMNS = {"products": TRUSTED_PRODUCTS, "sites": TRUSTED_SITES,
@@ -56,7 +62,7 @@ def raw_to_trusted(spark: SparkSession, raw_root: str, trusted_root: str | None
     raw = {n: read_raw(spark, raw_root, n, raw_fmt)
            for n in ("products", "sites", "pos_sales", "stock_levels", "country_codes")}
     for name, df in build_trusted(raw).items():
-        write_layer(df, out, name, fmt)
+        write_layer(df, out, name, fmt, FACT_LAYOUT if name in PARTITIONED else ())
     return written_counts(spark, out, TRUSTED_TABLES, fmt)
 
 
@@ -66,20 +72,28 @@ def read_trusted(spark: SparkSession, trusted_root: str,
             for n in TRUSTED_TABLES}
 
 
-def build_refined(trusted: dict[str, DataFrame],
-                  enriched_sales: DataFrame | None = None) -> dict[str, DataFrame]:
-    """The seven refined tables from the trusted tables."""
-    es = enriched_sales if enriched_sales is not None else enrich.enrich_sales(
-        trusted["sales"], trusted["products"], trusted["sites"])
+def build_refined(trusted: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The seven refined tables from the trusted tables (lazily, nothing written)."""
+    es = enrich.enrich_sales(trusted["sales"], trusted["products"], trusted["sites"])
     est = enrich.enrich_stock(trusted["stock"], trusted["products"], trusted["sites"])
+    sales, stock = enrich.refined_sales(es), enrich.refined_stock(est)
+    return {"sales": sales, "stock": stock, **summaries_from_refined(sales, stock)}
+
+
+def summaries_from_refined(sales: DataFrame, stock: DataFrame) -> dict[str, DataFrame]:
+    """The five refined summaries from the refined serving tables.
+
+    The serving tables keep items and pack size, so units are rebuilt as
+    items x units_per_package, exactly as enrichment defines them.
+    """
+    es = sales.withColumn("units_sold", F.try_multiply(
+        F.col("items_sold"), F.col("units_per_package").cast("bigint")))
     return {
-        "sales": enrich.refined_sales(es),
-        "stock": enrich.refined_stock(est),
         "summary_sales_month": summaries.sales_by_month(es),
         "summary_sales_per_weekday": summaries.sales_by_weekday(es),
         "monthly_popularity_score": insights.popularity(summaries.units_by_month(es)),
         "special_days_for_sales": insights.special_days(summaries.sales_by_day(es)),
-        "summary_no_stock_days": summaries.stockout_counts(est),
+        "summary_no_stock_days": summaries.stockout_counts(stock),
     }
 
 
@@ -87,22 +101,36 @@ def trusted_to_refined(spark: SparkSession, trusted_root: str, refined_root: str
                        fmt: str = "parquet") -> DataFrame:
     """Enrich the trusted facts and write the seven refined tables.
 
-    Enriched sales feed six of the writes, so they are persisted (memory,
-    spilling to disk; a lost block is recomputed from its lineage) for the
-    duration of the writes.  Returns (table_name, row_count).
+    The two wide serving tables are written first; the five summaries are
+    then computed from those written tables.  Each summary reads only the
+    columns it needs, nothing is held in executor memory between writes, and
+    the written tables cut the lineage back to the joins (a lost executor
+    never forces the enrichment to run again).  Returns (table_name, row_count).
     """
     out = refined_root or layer_path(work_dir(spark, "layers"), "refined")
     trusted = read_trusted(spark, trusted_root, fmt)
-    es = enrich.enrich_sales(trusted["sales"], trusted["products"], trusted["sites"]) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in build_refined(trusted, es).items():
-            write_layer(df, out, name, fmt)
-    finally:
-        es.unpersist()
+    es = enrich.enrich_sales(trusted["sales"], trusted["products"], trusted["sites"])
+    est = enrich.enrich_stock(trusted["stock"], trusted["products"], trusted["sites"])
+    write_layer(enrich.refined_sales(es), out, "sales", fmt, FACT_LAYOUT)
+    write_layer(enrich.refined_stock(est), out, "stock", fmt, FACT_LAYOUT)
+    sales = read_layer(spark, out, "sales", fmt, REFINED_SALES)
+    stock = read_layer(spark, out, "stock", fmt, REFINED_STOCK)
+    if fmt == "csv":
+        sales = sales.select(*[F.col(c).try_cast(t).alias(c) for c, t in sales_types(sales)])
+        stock = stock.select(*[F.col(c).try_cast(t).alias(c) for c, t in sales_types(stock)])
+    for name, df in summaries_from_refined(sales, stock).items():
+        write_layer(df, out, name, fmt)
     return written_counts(spark, out, REFINED_TABLES, fmt)
 
 
+def sales_types(df: DataFrame) -> list[tuple[str, str]]:
+    """Declared types of the refined serving columns (CSV hands back text)."""
+    ints = {"year", "month", "day", "units_per_package"}
+    longs = {"items_sold", "items_in_stock"}
+    return [(c, "int" if c in ints else "bigint" if c in longs else "string")
+            for c in df.columns]
+
+
 def full_refresh(spark: SparkSession, raw_root: str, trusted_root: str | None = None,
                  refined_root: str | None = None, fmt: str = "parquet") -> DataFrame:
     """Raw to trusted, then trusted to refined: eleven table writes.

@@ -12,25 +12,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import enrich, insights, summaries
-from shelfwise.plans import inputs
+from shelfwise.plans import inputs, layers
 
 SERVING_VIEWS = ["sales", "stock", "summary_sales_month", "summary_sales_per_weekday",
                  "monthly_popularity_score", "special_days_for_sales", "summary_no_stock_days"]
 
 
 def serving_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    es = inputs.enriched_sales(spark, root)
-    est = inputs.enriched_stock(spark, root)
-    return {
-        "sales": enrich.refined_sales(es),
-        "stock": enrich.refined_stock(est),
-        "summary_sales_month": summaries.sales_by_month(es),
-        "summary_sales_per_weekday": summaries.sales_by_weekday(es),
-        "monthly_popularity_score": insights.popularity(summaries.units_by_month(es)),
-        "special_days_for_sales": insights.special_days(summaries.sales_by_day(es)),
-        "summary_no_stock_days": summaries.stockout_counts(est),
-    }
+    """The refined serving tables built from the raw extracts below ``root``."""
+    raw = {n: inputs.raw(spark, root, n)
+           for n in ("products", "sites", "pos_sales", "stock_levels", "country_codes")}
+    return layers.build_refined(layers.build_trusted(raw))
 
 
 def register_serving_views(spark: SparkSession, tables: dict[str, DataFrame]) -> list[str]:

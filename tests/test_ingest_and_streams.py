@@ -156,3 +156,27 @@ def test_ask_binds_parameters_and_rejects_writes(spark):
     with pytest.raises(Exception):
         serving.ask(spark, "DROP VIEW t_ask")
     assert spark.table("t_ask").count() == 2
+
+
+def test_refined_layer_round_trip_keeps_rows(spark, small, scratch):
+    from shelfwise.plans import inputs
+    from shelfwise.schemas import REFINED_SALES, REFINED_STOCK
+    from shelfwise.sources.tables import read_layer
+    layers.full_refresh(spark, small, f"{scratch}/t", f"{scratch}/r").collect()
+    sales = read_layer(spark, f"{scratch}/r", "sales", columns=REFINED_SALES)
+    stock_ = read_layer(spark, f"{scratch}/r", "stock", columns=REFINED_STOCK)
+    assert sales.dtypes == inputs.refined_sales(spark, small).dtypes
+    assert rows_of(sales) == rows_of(inputs.refined_sales(spark, small))
+    assert rows_of(stock_) == rows_of(inputs.refined_stock(spark, small))
+
+
+def test_refined_summaries_equal_the_report_jobs(spark, small, scratch):
+    from shelfwise.plans import reports
+    from shelfwise.sources.tables import read_layer
+    layers.full_refresh(spark, small, f"{scratch}/t", f"{scratch}/r").collect()
+    for name in ("summary_sales_month", "summary_sales_per_weekday", "monthly_popularity_score",
+                 "special_days_for_sales", "summary_no_stock_days"):
+        job = getattr(reports, name)(spark, small)
+        written = read_layer(spark, f"{scratch}/r", name)
+        assert written.columns == job.columns
+        assert rows_of(written) == rows_of(job), name
