@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import demand, forecast, inventory, latest, stock
 from shelfwise.plans import inputs
@@ -86,6 +87,21 @@ def demand_forecast_model(spark: SparkSession, root: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/predictions")
 
 
+def demand_forecast_backtest(spark: SparkSession, root: str, out_dir: str | None = None,
+                             cutoff: dt.date = FORECAST_CUTOFF,
+                             end: dt.date = FORECAST_END) -> DataFrame:
+    """One row: weighted absolute error of the demand model and of the 364-day naive forecast.
+
+    Both are measured on the quarter after ``cutoff`` against the dense daily
+    history; ``ratio`` below 1 means the model beats the naive forecast.
+    """
+    out = (out_dir or work_dir(spark, "demand-backtest")).rstrip("/")
+    preds = demand_forecast_model(spark, root, out, cutoff, end)
+    grid = spark.read.parquet(f"{out}/history")
+    err = forecast.forecast_error(preds, grid)
+    return err.withColumn("ratio", F.col("model_wape") / F.col("naive_wape"))
+
+
 # Reference SQL (DuckDB dialect) of these jobs over the raw tables; see inputs.
 _EVENT_WINDOWS = """,
 ew AS (SELECT event_day, min(priority) AS priority, arg_min(event_name, priority) AS event_name,

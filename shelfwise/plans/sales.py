@@ -55,6 +55,11 @@ def sales_above_stock(spark: SparkSession, root: str) -> DataFrame:
     return stock.sales_above_stock(final_sales(spark, root), day_levels(spark, root))
 
 
+def stockout_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Days a pair's stock falls to 0 after a positive known level (batch form of the stream)."""
+    return stock.stockout_alerts(day_levels(spark, root))
+
+
 def sales_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Raw sales rows whose site or SKU matches no dimension row."""
     return quality.sales_orphans(inputs.raw(spark, root, "pos_sales"),
@@ -195,3 +200,9 @@ SELECT site_code, sku, items_sold, cum / total AS cum_share,
        CASE WHEN (cum - items_sold) / total < 0.8 THEN 'A'
             WHEN (cum - items_sold) / total < 0.95 THEN 'B' ELSE 'C' END AS class
 FROM r WHERE total > 0"""
+
+STOCKOUT_ALERTS_SQL = _S + """
+SELECT site_code, sku, date AS alert_date, previous_date, previous_level FROM (
+  SELECT *, lag(date) OVER w AS previous_date, lag(level) OVER w AS previous_level
+  FROM day_levels WINDOW w AS (PARTITION BY site_code, sku ORDER BY date))
+WHERE level = 0 AND previous_level > 0"""
