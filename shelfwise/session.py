@@ -16,15 +16,22 @@ from pyspark.sql import SparkSession
 # Settings the jobs assume.  AQE re-plans joins from measured shuffle sizes:
 # it turns a join into a broadcast join only when the side it measured is
 # below the threshold, splits skewed partitions (one site can hold a large
-# share of all fact rows) and coalesces small shuffle partitions.
+# share of all fact rows) and coalesces small shuffle partitions, so
+# ``spark.sql.shuffle.partitions`` can be set generously for the cluster
+# (AQE merges what turns out small).  Streaming state (one entry per day and
+# brand, or per site-SKU pair) is kept in RocksDB on local disk rather than
+# on the JVM heap, and checkpointed incrementally.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -180,3 +180,33 @@ def test_refined_summaries_equal_the_report_jobs(spark, small, scratch):
         written = read_layer(spark, f"{scratch}/r", name)
         assert written.columns == job.columns
         assert rows_of(written) == rows_of(job), name
+
+
+def test_alert_and_totals_streams_survive_restart(spark, small, scratch):
+    stock_raw = read_raw(spark, small, "stock_levels")
+    year = F.substring("date", 1, 4)
+    stage_by_year(stock_raw.where(year < "2023"), f"{scratch}/s_in", year)
+    stock_stream.start_stockout_alerts(spark, f"{scratch}/s_in", f"{scratch}/a",
+                                       f"{scratch}/s_ck").awaitTermination()
+    stage_by_year(stock_raw.where(year >= "2023"), f"{scratch}/s_in", year)
+    stock_stream.start_stockout_alerts(spark, f"{scratch}/s_in", f"{scratch}/a",
+                                       f"{scratch}/s_ck").awaitTermination()
+    assert rows_of(stock_stream.read_alerts(spark, f"{scratch}/a")) == rows_of(
+        stock.stockout_alerts(stock.day_levels(stock_raw)))
+
+    raw = read_raw(spark, small, "pos_sales")
+    products = read_raw(spark, small, "products")
+    loaded = F.year("loaded_at")
+    stage_by_year(raw.where(loaded < 2023), f"{scratch}/t_in", loaded)
+    sales_stream.start_daily_brand_totals(spark, f"{scratch}/t_in", products, f"{scratch}/t",
+                                          f"{scratch}/t_ck").awaitTermination()
+    stage_by_year(raw.where(loaded >= 2023), f"{scratch}/t_in", loaded)
+    sales_stream.start_daily_brand_totals(spark, f"{scratch}/t_in", products, f"{scratch}/t",
+                                          f"{scratch}/t_ck").awaitTermination()
+    from shelfwise.operators import standardize
+    expected = (standardize.trusted_sales(raw)
+                .join(products.select("sku", F.col("brand_name").alias("product_name")), "sku",
+                      "left")
+                .groupBy(F.col("full_date").alias("sale_date"), "product_name")
+                .agg(F.sum("quantity").alias("items_sold")))
+    assert rows_of(sales_stream.read_brand_totals(spark, f"{scratch}/t")) == rows_of(expected)
