@@ -1,8 +1,12 @@
 """Demand planning: event windows, adjusted demand, fulfilment and lost sales.
 
-Lookups here (events, weekday and season factors) have a fixed size; the
-per-SKU and per-site factor tables grow with the catalogue and are joined
-without a forced broadcast, leaving the choice to AQE's measured sizes.
+The calendar lookups have sizes fixed by the calendar: weekday factors one
+row per weekday, season factors one per category and month, event windows at
+most one per date.  They are broadcast explicitly, which also keeps a join
+on a seven-value weekday key from ever becoming a shuffle with seven hot
+partitions.  The per-SKU and per-site factor tables grow with the catalogue
+and are joined without a forced broadcast, leaving the choice to AQE's
+measured sizes.
 """
 
 from __future__ import annotations
@@ -51,8 +55,8 @@ def adjusted_demand(base: DataFrame, product_factors: DataFrame, site_factors: D
     plan = (base.distinct()
             .withColumns({"_wd": weekday_index("date"), "_mo": F.month("date")}))
     joined = (plan.join(pf, "sku", "left").join(sf, "site_code", "left")
-              .join(ef, "date", "left").join(wf, "_wd", "left")
-              .join(mf, ["category", "_mo"], "left"))
+              .join(F.broadcast(ef), "date", "left").join(F.broadcast(wf), "_wd", "left")
+              .join(F.broadcast(mf), ["category", "_mo"], "left"))
     one = F.lit(1.0)
     value = (F.col("base") * F.coalesce("_pf", one) * F.coalesce("_sf", one)
              * F.coalesce("_ef", one) * F.coalesce("_wf", one) * F.coalesce("_mf", one)
@@ -116,8 +120,8 @@ def event_uplift(sales: DataFrame, windows: DataFrame, events: DataFrame, start:
               .groupBy("sale_date").agg(F.sum("quantity").alias("_t")))
     days = (calendar_days(sales, start, end)
             .join(totals, "sale_date", "left")
-            .join(windows.select(F.col("event_day").alias("sale_date"), "priority"),
-                  "sale_date", "left")
+            .join(F.broadcast(windows.select(F.col("event_day").alias("sale_date"),
+                                             "priority")), "sale_date", "left")
             .select("sale_date", F.coalesce("_t", F.lit(0)).alias("total"), "priority",
                     F.year("sale_date").alias("year"), F.month("sale_date").alias("month")))
     won = days.where(F.col("priority").isNotNull())

@@ -124,7 +124,7 @@ def predict(model: DemandModel, pairs: DataFrame, windows: DataFrame, start: dt.
             .join(F.broadcast(model.weekday), "weekday", "left")
             .join(model.level, PAIR, "left")
             .join(model.season, ["sku", "sale_date"], "left")
-            .join(ev, "sale_date", "left"))
+            .join(F.broadcast(ev), "sale_date", "left"))
     event = F.lit(1.0) + F.coalesce("beta", F.lit(0.0)) * (F.coalesce("_ef", F.lit(1.0)) - 1.0)
     value = (F.coalesce("level", F.lit(0.0)) * F.coalesce("season", F.lit(1.0))
              * F.coalesce("w_index", F.lit(1.0)) * event)

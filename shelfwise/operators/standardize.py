@@ -32,10 +32,11 @@ def trusted_sites(sites: DataFrame, country_codes: DataFrame) -> DataFrame:
 
     The lookup is an exact, case-sensitive left join: 'mx', unknown and NULL
     codes keep their row with a NULL name.  The lookup has one row per code, so
-    every site row appears exactly once.
+    every site row appears exactly once.  It holds ISO country codes (a few
+    hundred rows at most), so it is broadcast.
     """
     return (sites.withColumnRenamed("country", "country_code")
-            .join(country_lookup(country_codes), "country_code", "left")
+            .join(F.broadcast(country_lookup(country_codes)), "country_code", "left")
             .select(*TRUSTED_SITES))
 
 
