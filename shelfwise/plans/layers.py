@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import enrich, insights, standardize, summaries
+from shelfwise.plans import inputs
 from shelfwise.schemas import (
     REFINED_SALES, REFINED_STOCK, TRUSTED_PRODUCTS, TRUSTED_SALES, TRUSTED_SITES, TRUSTED_STOCK,
 )
@@ -154,3 +155,33 @@ def trusted_to_refined_from_raw(spark: SparkSession, raw_root: str,
     t_root, r_root = layer_path(base, "trusted"), layer_path(base, "refined")
     raw_to_trusted(spark, raw_root, t_root, fmt)
     return trusted_to_refined(spark, t_root, r_root, fmt)
+
+
+# Reference SQL (DuckDB dialect) of the row counts these jobs report, over the
+# raw tables: each count wraps the full reference query of the table's job.
+def _counts_sql(layer: str | None, tables: list[tuple[str, str]]) -> str:
+    head = f"'{layer}' AS layer, " if layer else ""
+    return "\nUNION ALL\n".join(
+        f"SELECT {head}'{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+        for name, sql in tables)
+
+
+def _trusted_counts() -> list[tuple[str, str]]:
+    return [("products", inputs.TRUSTED_PRODUCTS_SQL), ("sites", inputs.TRUSTED_SITES_SQL),
+            ("sales", inputs.TRUSTED_SALES_SQL), ("stock", inputs.TRUSTED_STOCK_SQL)]
+
+
+def _refined_counts() -> list[tuple[str, str]]:
+    from shelfwise.plans import reports
+    return [("sales", inputs.REFINED_SALES_SQL), ("stock", inputs.REFINED_STOCK_SQL),
+            ("summary_sales_month", reports.SUMMARY_SALES_MONTH_SQL),
+            ("summary_sales_per_weekday", reports.SUMMARY_SALES_PER_WEEKDAY_SQL),
+            ("monthly_popularity_score", reports.MONTHLY_POPULARITY_SCORE_SQL),
+            ("special_days_for_sales", reports.SPECIAL_DAYS_FOR_SALES_SQL),
+            ("summary_no_stock_days", reports.SUMMARY_NO_STOCK_DAYS_SQL)]
+
+
+RAW_TO_TRUSTED_SQL = _counts_sql(None, _trusted_counts())
+TRUSTED_TO_REFINED_FROM_RAW_SQL = _counts_sql(None, _refined_counts())
+FULL_REFRESH_SQL = (_counts_sql("trusted", _trusted_counts()) + "\nUNION ALL\n"
+                    + _counts_sql("refined", _refined_counts()))
