@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.calendar import weekday_index
@@ -87,9 +87,8 @@ def lost_sales_by_category(demand: DataFrame, fulfilled: DataFrame) -> DataFrame
             .withColumn("lost_share", F.col("lost") / F.col("demand")))
 
 
-def calendar_days(spark_df_source: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
-    """Every date from ``start`` to ``end`` inclusive, built on ``spark_df_source``'s session."""
-    spark = spark_df_source.sparkSession
+def calendar_days(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
+    """Every date from ``start`` to ``end`` inclusive, as ``sale_date``."""
     return spark.range(1).select(
         F.explode(F.sequence(F.lit(start), F.lit(end))).alias("sale_date"))
 
@@ -118,7 +117,7 @@ def event_uplift(sales: DataFrame, windows: DataFrame, events: DataFrame, start:
     """
     totals = (sales.where(F.col("sale_date").between(F.lit(start), F.lit(end)))
               .groupBy("sale_date").agg(F.sum("quantity").alias("_t")))
-    days = (calendar_days(sales, start, end)
+    days = (calendar_days(sales.sparkSession, start, end)
             .join(totals, "sale_date", "left")
             .join(F.broadcast(windows.select(F.col("event_day").alias("sale_date"),
                                              "priority")), "sale_date", "left")

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import latest, quality
 from shelfwise.plans import inputs
-from shelfwise.plans import sales as sales_plans
 from shelfwise.session import work_dir
 from shelfwise.sources.keyed import KeyedTable
 
@@ -85,7 +84,7 @@ def sales_quarantine(spark: SparkSession, root: str, out_root: str | None = None
 # Reference SQL (DuckDB dialect) of these jobs over the raw tables; see inputs.
 INCREMENTAL_SALES_UPSERT_SQL = inputs.SHARED_CTES_SQL + "SELECT * FROM final_sales"
 
-SALES_QUARANTINE_SQL = inputs.SHARED_CTES_SQL + sales_plans._FLAGS + """
+SALES_QUARANTINE_SQL = inputs.SHARED_CTES_SQL + inputs.FLAGGED_SALES_SQL + """
 SELECT date, site_code, sku, quantity, loaded_at, batch_id, reason FROM (
   SELECT *, CASE
     WHEN NOT coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false)

@@ -135,3 +135,14 @@ REFINED_SALES_SQL = SHARED_CTES_SQL + "SELECT * FROM refined_sales"
 REFINED_STOCK_SQL = SHARED_CTES_SQL + "SELECT * FROM refined_stock"
 
 RECURSIVE_SHARED_CTES_SQL = SHARED_CTES_SQL.replace("WITH ", "WITH RECURSIVE ", 1)
+
+# Raw sales with exact-match flags for unknown site and SKU codes.
+FLAGGED_SALES_SQL = """,
+flagged AS (
+  SELECT r.*, r.site_code IS NULL OR r.site_code NOT IN (SELECT site_code FROM sites
+                                                         WHERE site_code IS NOT NULL)
+           AS unknown_site,
+         r.sku IS NULL OR r.sku NOT IN (SELECT sku FROM products WHERE sku IS NOT NULL)
+           AS unknown_sku
+  FROM pos_sales r)"""
+

@@ -156,16 +156,7 @@ FROM final_sales s LEFT JOIN day_levels d
   ON s.site_code = d.site_code AND s.sku = d.sku AND s.sale_date = d.date
 WHERE s.quantity IS NOT NULL AND (d.level IS NULL OR s.quantity > d.level)"""
 
-_FLAGS = """,
-flagged AS (
-  SELECT r.*, r.site_code IS NULL OR r.site_code NOT IN (SELECT site_code FROM sites
-                                                         WHERE site_code IS NOT NULL)
-           AS unknown_site,
-         r.sku IS NULL OR r.sku NOT IN (SELECT sku FROM products WHERE sku IS NOT NULL)
-           AS unknown_sku
-  FROM pos_sales r)"""
-
-SALES_ORPHANS_SQL = _S + _FLAGS + """
+SALES_ORPHANS_SQL = _S + inputs.FLAGGED_SALES_SQL + """
 SELECT date, site_code, sku, quantity, loaded_at, unknown_site, unknown_sku FROM flagged
 WHERE unknown_site OR unknown_sku"""
 
