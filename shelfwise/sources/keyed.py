@@ -84,14 +84,21 @@ class KeyedTable:
         if run_id in self._markers["_commits"]:
             return
         if run_id not in self._markers["_ready"]:
-            self.stage(rows, run_id)
+            if not self.stage(rows, run_id):
+                self._mark("_commits", run_id)  # nothing to merge
+                return
         self.publish(run_id)
 
-    def stage(self, rows: DataFrame, run_id: int) -> None:
-        """Step 1: write the merged touched months to ``_staging`` and mark the run ready."""
+    def stage(self, rows: DataFrame, run_id: int) -> bool:
+        """Step 1: write the merged touched months to ``_staging`` and mark the run ready.
+
+        Returns False (and writes nothing) when ``rows`` is empty.
+        """
         new = rows.select(*self.columns).withColumn(PARTITION, self._month(self.date_col))
         # The touched months: at most one per calendar month, a small list.
         months = [r[0] for r in new.select(PARTITION).distinct().collect()]
+        if not months:
+            return False
         try:
             old = self.spark.read.parquet(self.data_path)
             known = [m for m in months if m is not None]
@@ -108,10 +115,12 @@ class KeyedTable:
                   .select(*self.keys, *[F.col(f"_w.{c}").alias(c) for c in others], PARTITION))
         merged.write.mode("overwrite").partitionBy(PARTITION).parquet(self.staging_path)
         self._mark("_ready", run_id)
+        return True
 
     def publish(self, run_id: int) -> None:
         """Steps 2 and 3: replace the touched partitions from ``_staging``, then commit."""
-        staged = self.spark.read.parquet(self.staging_path)
+        staged = (self.spark.read.schema(f"{self.schema}, {PARTITION} int")
+                  .parquet(self.staging_path))
         (staged.select(*self.columns, PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.data_path))

@@ -57,21 +57,33 @@ def brand_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_daily_brand_totals(spark: SparkSession, source_dir: str, products: DataFrame,
                              table_path: str, checkpoint_dir: str,
                              available_now: bool = True,
-                             max_files_per_trigger: int = 1) -> StreamingQuery:
+                             max_files_per_trigger: int = 1,
+                             max_lateness: str | None = None) -> StreamingQuery:
     """Keep items sold per day and brand current while raw sales arrive.
 
-    Every arriving row counts (repeats included); late rows of any age
-    update their day, so no watermark drops them.  The running sums live in
-    the stream's state (one entry per day and brand); each micro-batch emits
-    the groups it changed, which replace their rows in the totals table.
+    Every arriving row counts (repeats included).  By default late rows of
+    any age update their day, so no watermark drops them and the stream's
+    state keeps one running sum per day and brand.  ``max_lateness`` (for
+    example ``"90 days"``) bounds that state instead: a watermark on the sale
+    date lets Spark drop the sums of days older than the bound, and rows
+    arriving later than it are ignored (rows without a parsable date keep
+    their own group, whose state is never evicted).  Each
+    micro-batch emits the groups it changed, which replace their rows in the
+    totals table.
     """
     raw = read_sales_stream(spark, source_dir, max_files_per_trigger)
     brands = products.select("sku", F.col("brand_name").alias("product_name"))
-    totals = (raw.select(parse_date("date").alias("sale_date"), "sku",
-                         parse_whole_number("quantity").alias("quantity"))
-              .join(brands, "sku", "left")
-              .groupBy("sale_date", "product_name")
-              .agg(F.sum("quantity").alias("items_sold")))
+    typed = raw.select(parse_date("date").alias("sale_date"), "sku",
+                       parse_whole_number("quantity").alias("quantity"))
+    keys = [F.col("sale_date")]
+    if max_lateness:
+        typed = (typed.withColumn("_event_time", F.col("sale_date").cast("timestamp"))
+                 .withWatermark("_event_time", max_lateness))
+        keys.append(F.col("_event_time"))
+    totals = (typed.join(brands, "sku", "left")
+              .groupBy(*keys, "product_name")
+              .agg(F.sum("quantity").alias("items_sold"))
+              .select("sale_date", "product_name", "items_sold"))
     table = brand_totals_table(spark, table_path)
 
     def merge(batch: DataFrame, epoch: int) -> None:

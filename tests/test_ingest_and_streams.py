@@ -210,3 +210,21 @@ def test_alert_and_totals_streams_survive_restart(spark, small, scratch):
                 .groupBy(F.col("full_date").alias("sale_date"), "product_name")
                 .agg(F.sum("quantity").alias("items_sold")))
     assert rows_of(sales_stream.read_brand_totals(spark, f"{scratch}/t")) == rows_of(expected)
+
+
+def test_brand_totals_with_a_lateness_bound(spark, small, scratch):
+    raw = read_raw(spark, small, "pos_sales")
+    products = read_raw(spark, small, "products")
+    stage_by_year(raw, f"{scratch}/in", F.year("loaded_at"))
+    sales_stream.start_daily_brand_totals(spark, f"{scratch}/in", products, f"{scratch}/t",
+                                          f"{scratch}/c", max_files_per_trigger=2,
+                                          max_lateness="400 days").awaitTermination()
+    got = sales_stream.read_brand_totals(spark, f"{scratch}/t")
+    # Within the bound every row still counts, undated rows in their own group.
+    from shelfwise.operators import standardize
+    expected = (standardize.trusted_sales(raw)
+                .join(products.select("sku", F.col("brand_name").alias("product_name")), "sku",
+                      "left")
+                .groupBy(F.col("full_date").alias("sale_date"), "product_name")
+                .agg(F.sum("quantity").alias("items_sold")))
+    assert rows_of(got) == rows_of(expected)
