@@ -6,7 +6,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators import latest, quality, stock
+from shelfwise.operators import latest, stock
 from shelfwise.plans import ingest, layers, serving
 from shelfwise.sources.jdbc import publish_jdbc, read_jdbc
 from shelfwise.sources.tables import read_raw
