@@ -185,3 +185,18 @@ RAW_TO_TRUSTED_SQL = _counts_sql(None, _trusted_counts())
 TRUSTED_TO_REFINED_FROM_RAW_SQL = _counts_sql(None, _refined_counts())
 FULL_REFRESH_SQL = (_counts_sql("trusted", _trusted_counts()) + "\nUNION ALL\n"
                     + _counts_sql("refined", _refined_counts()))
+
+
+def full_refresh_csv(spark: SparkSession, raw_root: str, trusted_root: str | None = None,
+                     refined_root: str | None = None) -> DataFrame:
+    """``full_refresh`` with both layers stored as headered CSV.
+
+    For hand-off to tools that read text; values and types survive the round
+    trip (text is written untrimmed, empty strings stay distinct from NULL,
+    and the trusted tables are re-typed on read), so the counts equal the
+    Parquet refresh's.
+    """
+    return full_refresh(spark, raw_root, trusted_root, refined_root, fmt="csv")
+
+
+FULL_REFRESH_CSV_SQL = FULL_REFRESH_SQL
