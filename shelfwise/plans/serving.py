@@ -58,3 +58,16 @@ def adhoc_sql_retrieval(spark: SparkSession, root: str, sql: str = BEST_DAY_OF_Y
     """Register the serving views over ``root`` and answer ``sql`` with ``args``."""
     register_serving_views(spark, serving_tables(spark, root))
     return ask(spark, sql, args if args is not None else {"year": 2025})
+
+
+# Reference SQL (DuckDB dialect) of the default retrieval (year 2025) over the
+# raw tables; see inputs.
+ADHOC_SQL_RETRIEVAL_SQL = inputs.SHARED_CTES_SQL + """,
+daily AS (
+  SELECT product_name, make_date(year, month, day) AS sale_date, sum(items_sold) AS items_sold
+  FROM refined_sales
+  WHERE year = 2025 AND product_name IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+  GROUP BY product_name, make_date(year, month, day))
+SELECT product_name, sale_date, items_sold FROM daily
+WHERE items_sold IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY product_name ORDER BY items_sold DESC) = 1"""

@@ -5,14 +5,16 @@ import os
 import duckdb
 import pytest
 
-from shelfwise.plans import history, ingest, inputs, layers, planning, reports, sales, trends
+from shelfwise.plans import (
+    history, ingest, inputs, layers, planning, reports, sales, serving, trends,
+)
 from tests.helpers import plain_rows, rows_of
 
 RAW_TABLES = ["products", "sites", "pos_sales", "stock_levels", "country_codes",
               "calendar_events", "weekday_factors", "season_factors", "product_factors",
               "site_factors", "base_demand", "stock_movements"]
 
-MODULES = [inputs, reports, trends, history, sales, planning, ingest, layers]
+MODULES = [inputs, reports, trends, history, sales, planning, ingest, layers, serving]
 SHARED = {"SHARED_CTES_SQL", "RECURSIVE_SHARED_CTES_SQL"}
 
 
