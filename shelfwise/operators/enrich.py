@@ -40,6 +40,26 @@ def enrich_sales(sales: DataFrame, products: DataFrame, sites: DataFrame) -> Dat
     return _enrich(sales, products, sites, "items_sold", "units_sold").select(*ENRICHED_SALES)
 
 
+def enrich_sales_totals(sales: DataFrame, products: DataFrame, sites: DataFrame,
+                        keys: tuple[str, ...] = ("year", "month")) -> DataFrame:
+    """Enriched sales summed to (site_code, sku, *keys) before the joins.
+
+    Aggregating first is exact for sums: a group that meets k product rows
+    and m site rows yields k x m rows each carrying the group's sum, just as
+    its raw rows would have (a group of only NULL quantities stays NULL).
+    Totals of ``items_sold`` and ``units_sold`` over any grouping of these
+    columns therefore equal those over ``enrich_sales``; row counts do not.
+    The fact table is reduced (partially, before its shuffle) to one row per
+    site, SKU and period, so the dimension joins no longer shuffle raw rows.
+    ``units_sold`` is the group's items times the pack size.
+    """
+    pre = (sales.groupBy("site_code", "sku", *keys)
+           .agg(F.sum("quantity").alias("quantity")))
+    cols = ["site_code", "sku", "items_sold", *keys, "category", "product_name",
+            "units_per_package", "city", "channel", "country_name", "units_sold"]
+    return _enrich(pre, products, sites, "items_sold", "units_sold").select(*cols)
+
+
 def enrich_stock(stock: DataFrame, products: DataFrame, sites: DataFrame) -> DataFrame:
     """Trusted stock with product and site attributes and ``units_in_stock``."""
     return _enrich(stock, products, sites, "items_in_stock",

@@ -33,6 +33,19 @@ def enriched_sales(spark: SparkSession, root: str) -> DataFrame:
                                trusted_sites(spark, root))
 
 
+def enriched_sales_summed(spark: SparkSession, root: str,
+                          keys: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched sales summed per site, SKU and ``keys`` before the dimension joins."""
+    return enrich.enrich_sales_totals(trusted_sales(spark, root), trusted_products(spark, root),
+                                      trusted_sites(spark, root), keys)
+
+
+def enriched_sales_by_month(spark: SparkSession, root: str,
+                            extra: tuple[str, ...] = ()) -> DataFrame:
+    """Enriched sales summed per site, SKU, year and month (and ``extra`` keys)."""
+    return enriched_sales_summed(spark, root, ("year", "month", *extra))
+
+
 def enriched_stock(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrich_stock(trusted_stock(spark, root), trusted_products(spark, root),
                                trusted_sites(spark, root))

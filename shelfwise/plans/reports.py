@@ -8,19 +8,24 @@ from shelfwise.operators import insights, summaries
 from shelfwise.plans import inputs
 
 
+# Sum-only reports start from sales pre-aggregated per site, SKU and month
+# (``enrich_sales_totals``): exact for sums, and the dimension joins then see
+# one row per site, SKU and month instead of every raw row.
+
 def summary_sales_month(spark: SparkSession, root: str) -> DataFrame:
     """Items sold per calendar month, year and brand."""
-    return summaries.sales_by_month(inputs.enriched_sales(spark, root))
+    return summaries.sales_by_month(inputs.enriched_sales_by_month(spark, root))
 
 
 def summary_sales_per_weekday(spark: SparkSession, root: str) -> DataFrame:
     """Total items sold per weekday name, month, year and brand."""
-    return summaries.sales_by_weekday(inputs.enriched_sales(spark, root))
+    return summaries.sales_by_weekday(
+        inputs.enriched_sales_by_month(spark, root, ("weekday_name",)))
 
 
 def monthly_units_by_brand(spark: SparkSession, root: str) -> DataFrame:
     """Units sold per month, year and brand."""
-    return summaries.units_by_month(inputs.enriched_sales(spark, root))
+    return summaries.units_by_month(inputs.enriched_sales_by_month(spark, root))
 
 
 def monthly_brand_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +40,7 @@ def monthly_popularity_score(spark: SparkSession, root: str) -> DataFrame:
 
 def popularity_score_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Each brand scored against its peers in the same country and month."""
-    return insights.popularity_by_country(inputs.enriched_sales(spark, root))
+    return insights.popularity_by_country(inputs.enriched_sales_by_month(spark, root))
 
 
 def daily_sales_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -65,7 +70,7 @@ def summary_no_stock_days(spark: SparkSession, root: str) -> DataFrame:
 
 def sales_by_country_month(spark: SparkSession, root: str) -> DataFrame:
     """Items, units and active sites per country and month."""
-    return summaries.sales_by_country_month(inputs.enriched_sales(spark, root))
+    return summaries.sales_by_country_month(inputs.enriched_sales_by_month(spark, root))
 
 
 def sales_by_channel_month(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +80,7 @@ def sales_by_channel_month(spark: SparkSession, root: str) -> DataFrame:
 
 def weekday_share_by_brand(spark: SparkSession, root: str) -> DataFrame:
     """Share of each brand's items sold on each weekday."""
-    return summaries.weekday_share(inputs.enriched_sales(spark, root))
+    return summaries.weekday_share(inputs.enriched_sales_summed(spark, root, ("weekday_name",)))
 
 
 # Reference SQL (DuckDB dialect) of these jobs over the raw tables; see inputs.

@@ -42,7 +42,7 @@ def top_brands_per_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_sites_per_brand(spark: SparkSession, root: str) -> DataFrame:
-    return trends.top_sites_per_brand(inputs.enriched_sales(spark, root))
+    return trends.top_sites_per_brand(inputs.enriched_sales_summed(spark, root))
 
 
 # Reference SQL (DuckDB dialect) of these jobs over the raw tables; see inputs.
