@@ -49,6 +49,24 @@ def stockout_counts(enriched_stock: DataFrame) -> DataFrame:
             .groupBy("product_name", "country_name").count())
 
 
+def stockout_counts_before_join(stock: DataFrame, products: DataFrame,
+                                sites: DataFrame) -> DataFrame:
+    """``stockout_counts`` with the zero-stock rows counted per site and SKU first.
+
+    A (site, SKU) count meeting k product rows and m site rows contributes
+    k x m copies of itself, exactly as its rows would, so summing the counts
+    after the joins equals counting joined rows; the joins see one row per
+    stocked-out pair instead of one per stock-out day.
+    """
+    zero = (stock.where(F.col("quantity") == 0)
+            .groupBy("site_code", "sku").agg(F.count(F.lit(1)).alias("_n")))
+    joined = (zero.join(products.select("sku", F.col("brand_name").alias("product_name")),
+                        "sku", "left")
+              .join(sites.select("site_code", "country_name"), "site_code", "left"))
+    return (joined.groupBy("product_name", "country_name")
+            .agg(F.sum("_n").alias("count")))
+
+
 def sales_by_country_month(enriched_sales: DataFrame) -> DataFrame:
     """Items and units sold and distinct selling sites per country and month."""
     return (enriched_sales.groupBy("country_name", "year", "month")

@@ -65,7 +65,9 @@ def special_days_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_no_stock_days(spark: SparkSession, root: str) -> DataFrame:
     """Zero-stock site-SKU-day rows per brand and country."""
-    return summaries.stockout_counts(inputs.enriched_stock(spark, root))
+    return summaries.stockout_counts_before_join(inputs.trusted_stock(spark, root),
+                                                 inputs.trusted_products(spark, root),
+                                                 inputs.trusted_sites(spark, root))
 
 
 def sales_by_country_month(spark: SparkSession, root: str) -> DataFrame:
