@@ -96,12 +96,16 @@ def calendar_days(spark: SparkSession, start: dt.date, end: dt.date) -> DataFram
 def dense_grid(pairs: DataFrame, sales: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     """Items sold for every pair and every day of [start, end], zero-filled.
 
-    Pairs are expanded to their days with ``explode(sequence)`` (a generator,
-    not a cross join), then left-joined to the final keyed sales.
+    Pairs and sales are both hash-partitioned by (site, SKU) first; the pairs
+    are then expanded to their days with ``explode(sequence)`` (a generator,
+    not a cross join) after that shuffle, and the join on (site, SKU, date)
+    needs no further exchange, so the dense grid itself is never shuffled.
     """
-    days = pairs.select(*PAIR, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("sale_date"))
-    s = sales.where(F.col("sale_date").between(F.lit(start), F.lit(end))) \
-        .select(*PAIR, "sale_date", F.col("quantity").alias("_q"))
+    days = (pairs.repartition(*PAIR)
+            .select(*PAIR, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("sale_date")))
+    s = (sales.where(F.col("sale_date").between(F.lit(start), F.lit(end)))
+         .select(*PAIR, "sale_date", F.col("quantity").alias("_q"))
+         .repartition(*PAIR))
     return (days.join(s, [*PAIR, "sale_date"], "left")
             .select(*PAIR, "sale_date",
                     F.coalesce(F.col("_q"), F.lit(0)).cast("bigint").alias("items_sold")))
