@@ -65,13 +65,17 @@ def ledger_inputs(movements: DataFrame, opening: DataFrame, start: dt.date,
     """Every pair of ``movements`` and every day of [start, end] with its movements.
 
     Missing days or fields take demand 0, retention 1.0 and receipts 0; the
-    opening level of a pair without one is 0.
+    opening level of a pair without one is 0.  Every input is hash-partitioned
+    by (site, SKU) before the day grid is generated, so the joins and the
+    per-pair grouping that follows need no further shuffle of the grid.
     """
-    pairs = movements.select(*PAIR).distinct()
+    pairs = movements.select(*PAIR).distinct().repartition(*PAIR)
     days = pairs.select(*PAIR, F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
-    mv = movements.select(*PAIR, "date", "demand", "retention", "receipts").distinct()
+    mv = (movements.select(*PAIR, "date", "demand", "retention", "receipts").distinct()
+          .repartition(*PAIR))
+    op = opening.select(*PAIR, F.col("level").alias("opening")).repartition(*PAIR)
     return (days.join(mv, [*PAIR, "date"], "left")
-            .join(opening.select(*PAIR, F.col("level").alias("opening")), PAIR, "left")
+            .join(op, PAIR, "left")
             .select(*PAIR, "date",
                     F.coalesce("demand", F.lit(0)).cast("bigint").alias("demand"),
                     F.coalesce("retention", F.lit(1.0)).cast("double").alias("retention"),
