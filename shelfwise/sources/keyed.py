@@ -10,15 +10,16 @@ whole table.
 Crash safety.  Each run has an id (the last source batch, or a stream's
 epoch) and goes through three recorded steps::
 
-    1. write the merged months to ``_staging``        then mark ``_ready/run=<id>``
+    1. write the merged months to ``_staging``, then mark ``_ready/run_id=<id>``
     2. replace the touched partitions from ``_staging``
-    3. mark ``_commits/run=<id>``
+    3. mark ``_commits/run_id=<id>``
 
 A rerun of a committed id changes nothing.  A rerun of a ready but
 uncommitted id repeats step 2 from ``_staging`` (the partitions may be half
 replaced, so they are not read again).  Any other rerun starts over, and
 since the winner of a key is a maximum, re-merging rows that already made it
-into the table yields the same table.
+into the table yields the same table.  One writer at a time is assumed (a
+scheduled job or a single streaming query per table).
 """
 
 from __future__ import annotations
