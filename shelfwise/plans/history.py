@@ -12,14 +12,17 @@ from shelfwise.plans.params import AS_OF, HORIZON_START, TARGET_MONTH, TARGET_YE
 
 
 def sales_history_by_year(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Items per brand and year up to the cutoff."""
     return history.history_by_year(inputs.refined_sales(spark, root), as_of)
 
 
 def sales_history_by_month(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per brand and calendar month: statistics of that month's totals across years up to the cutoff."""
     return history.history_by_month(inputs.refined_sales(spark, root), as_of)
 
 
 def sales_history_by_day(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per brand and calendar day: statistics of that day's totals across years up to the cutoff."""
     return history.history_by_day(inputs.refined_sales(spark, root), as_of)
 
 
@@ -29,14 +32,17 @@ def planning_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def popularity_history(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per brand and calendar month: years scored and mean, min and max score up to the cutoff."""
     return history.popularity_history(planning_scores(spark, root), as_of)
 
 
 def popularity_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Every monthly popularity score with its named band."""
     return history.tiers(planning_scores(spark, root))
 
 
 def product_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Brands scoring high (rising star) or low (review) over three calendar months."""
     return history.trend(planning_scores(spark, root))
 
 

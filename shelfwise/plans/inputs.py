@@ -9,26 +9,32 @@ from shelfwise.sources.tables import read_raw
 
 
 def raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One raw extract below ``root``, columns bound by name."""
     return read_raw(spark, root, name)
 
 
 def trusted_products(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue rows with units per package."""
     return standardize.trusted_products(raw(spark, root, "products"))
 
 
 def trusted_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Sites with country code and country name."""
     return standardize.trusted_sites(raw(spark, root, "sites"), raw(spark, root, "country_codes"))
 
 
 def trusted_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Typed sales rows with calendar parts."""
     return standardize.trusted_sales(raw(spark, root, "pos_sales"))
 
 
 def trusted_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Typed stock rows with calendar parts."""
     return standardize.trusted_stock(raw(spark, root, "stock_levels"))
 
 
 def enriched_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Typed sales joined to product and site attributes, with units sold."""
     return enrich.enrich_sales(trusted_sales(spark, root), trusted_products(spark, root),
                                trusted_sites(spark, root))
 
@@ -47,15 +53,18 @@ def enriched_sales_by_month(spark: SparkSession, root: str,
 
 
 def enriched_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Typed stock levels joined to product and site attributes, with units in stock."""
     return enrich.enrich_stock(trusted_stock(spark, root), trusted_products(spark, root),
                                trusted_sites(spark, root))
 
 
 def refined_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Wide serving table of sales."""
     return enrich.refined_sales(enriched_sales(spark, root))
 
 
 def refined_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Wide serving table of stock levels."""
     return enrich.refined_stock(enriched_stock(spark, root))
 
 

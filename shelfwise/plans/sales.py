@@ -17,6 +17,7 @@ def final_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def day_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Known stock level per site, SKU and date (smallest parsed count of the date)."""
     return stock.day_levels(inputs.raw(spark, root, "stock_levels"))
 
 
@@ -84,14 +85,17 @@ def abc_classes_per_site(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_skus_per_site_month(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct SKUs with a positive sale per site and month (HyperLogLog++)."""
     return approx.distinct_skus_per_site_month(final_sales(spark, root))
 
 
 def approx_site_daily_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of SKU-day quantities per site and year."""
     return approx.site_daily_quantiles(final_sales(spark, root))
 
 
 def approx_top_skus_per_country(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty best-selling SKUs of each country by items, with their totals."""
     return approx.top_skus_per_country(final_sales(spark, root),
                                        inputs.trusted_sites(spark, root))
 

@@ -9,26 +9,32 @@ from shelfwise.plans import inputs, reports
 
 
 def brand_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's monthly items next to its previous calendar month."""
     return trends.month_over_month(reports.summary_sales_month(spark, root))
 
 
 def brand_year_over_year(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's monthly items next to the same month one year earlier."""
     return trends.year_over_year(reports.summary_sales_month(spark, root))
 
 
 def brand_seasonality_index(spark: SparkSession, root: str) -> DataFrame:
+    """A brand's mean items per calendar month relative to its average month."""
     return trends.seasonality_index(reports.summary_sales_month(spark, root))
 
 
 def brand_daily_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Items per brand and date from the serving sales."""
     return trends.brand_daily_totals(inputs.refined_sales(spark, root))
 
 
 def rolling_28_day_brand_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's daily items with the trailing 28-day total."""
     return trends.trailing_total(brand_daily_totals(spark, root), 28)
 
 
 def brand_sales_year_to_date(spark: SparkSession, root: str) -> DataFrame:
+    """Each brand's daily items with the running total since January 1."""
     return trends.year_to_date(brand_daily_totals(spark, root))
 
 
@@ -38,10 +44,12 @@ def peak_sales_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_brands_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """The five best-selling brands by units in each month, ties kept."""
     return trends.top_brands_per_month(reports.monthly_units_by_brand(spark, root))
 
 
 def top_sites_per_brand(spark: SparkSession, root: str) -> DataFrame:
+    """The three sites selling the most items of each brand, ties kept."""
     return trends.top_sites_per_brand(inputs.enriched_sales_summed(spark, root))
 
 
