@@ -15,6 +15,10 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 WHOLE_NUMBER_PATTERN = r"^-?[0-9]+$"
 LEADING_DIGITS_PATTERN = r"^([0-9]+)"
 
+# ASCII white space (blank, tab, line feed, vertical tab, form feed, carriage
+# return), spelled out so every engine reads the class the same way.
+WHITESPACE = r"[ \t\n\x0B\f\r]"
+
 _MICROS_PER_DAY = 86_400_000_000
 
 
@@ -23,8 +27,8 @@ def _col(c: Column | str) -> Column:
 
 
 def trim_space(c: Column | str) -> Column:
-    """Strip leading and trailing white space of any kind (not only blanks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Strip leading and trailing ASCII white space (not only blanks)."""
+    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
 
 
 def parse_date(c: Column | str) -> Column:
@@ -65,7 +69,7 @@ def fold_label(c: Column | str) -> Column:
     'self service', 'Self-Service' and ' self-service ' all fold to
     'self-service'; NULL stays NULL.
     """
-    return F.regexp_replace(F.lower(trim_space(c)), r"\s+", "-")
+    return F.regexp_replace(F.lower(trim_space(c)), f"{WHITESPACE}+", "-")
 
 
 def utc_date(ts: Column | str) -> Column:

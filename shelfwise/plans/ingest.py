@@ -89,7 +89,7 @@ SELECT date, site_code, sku, quantity, loaded_at, batch_id, reason FROM (
   SELECT *, CASE
     WHEN NOT coalesce(regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}'), false)
          OR try_strptime(date, '%Y-%m-%d') IS NULL THEN 'bad_date'
-    WHEN NOT coalesce(regexp_full_match(regexp_replace(quantity, '^\\s+|\\s+$', '', 'g'),
+    WHEN NOT coalesce(regexp_full_match(regexp_replace(quantity, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'),
                                          '[0-9]*[1-9][0-9]*'), false) THEN 'bad_quantity'
     WHEN unknown_site THEN 'unknown_site'
     WHEN unknown_sku THEN 'unknown_sku' END AS reason

@@ -78,7 +78,7 @@ def _sql_date(c: str) -> str:
 
 
 def _sql_number(c: str) -> str:
-    t = f"regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+    t = f"regexp_replace({c}, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')"
     return f"CASE WHEN regexp_full_match({t}, '-?[0-9]+') THEN TRY_CAST({t} AS BIGINT) END"
 
 

@@ -186,7 +186,7 @@ SELECT country_name, year, month, sum(items_sold) AS items_sold, sum(units_sold)
 FROM enriched_sales GROUP BY country_name, year, month"""
 
 SALES_BY_CHANNEL_MONTH_SQL = _S + """
-SELECT regexp_replace(lower(regexp_replace(channel, '^\\s+|\\s+$', '', 'g')), '\\s+', '-', 'g')
+SELECT regexp_replace(lower(regexp_replace(channel, '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g')), '[ \\t\\n\\x0B\\f\\r]+', '-', 'g')
          AS channel_key,
        year, month, sum(items_sold) AS items_sold, count(*) AS n_rows
 FROM enriched_sales GROUP BY ALL"""
