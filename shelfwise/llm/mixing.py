@@ -121,7 +121,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
 def mixed_text(text: Column, blocks: Column) -> Column:
     """The words of the given blocks, each as often as it has copies, with the white space after them."""
     words = F.regexp_extract_all(text, F.lit(WORD + r"[\x20\x09-\x0D]*"), F.lit(0))
-    part = lambda b: F.array_repeat(
+    part = lambda words, b: F.array_repeat(
         F.concat(F.rtrim(F.array_join(F.slice(words, (b["first"] + 1).cast("int"), b["words"].cast("int")), "")), F.lit("\n")),
         b["copies"].cast("int"))
-    return F.array_join(F.flatten(F.transform(blocks, part)), "")
+    # The outer list has one element: a lambda's argument is computed once, not again for each block.
+    return F.transform(F.array(words), lambda words: F.array_join(
+        F.flatten(F.transform(blocks, lambda b: part(words, b))), ""))[0]
