@@ -171,8 +171,9 @@ def _neighbours(batches):
         unsettled = other | (followed & new_lead[heads])
         if group is not None:
             unsettled[0] = False
-        tied = np.isin(first, heads[unsettled]) & ~later
-        yield out(joined.take(pa.array(np.flatnonzero(tied))), UNSETTLED)
+        # Rows with the same doc_id may tie with the first; the next step compares them in any case.
+        tied = np.flatnonzero(~later & ~new)
+        yield out(joined.take(pa.array(np.concatenate([heads[unsettled], tied]))), UNSETTLED)
         last = int(heads[-1])
         if new_lead[last] and not (last == 0 and group is not None):
             held = joined.slice(last, 1)

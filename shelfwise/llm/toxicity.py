@@ -63,7 +63,7 @@ def text_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     data[capital] += 32
     inside = np.append(_LETTER[data], np.zeros(8, bool))
     begins = inside[:len(data)].copy()
-    begins[1:] &= ~inside[:len(data) - 1]
+    begins[1:] &= ~inside[:len(begins[1:])]
     first = offsets[:-1][offsets[:-1] < len(data)]
     begins[first] = inside[first]
     starts = np.flatnonzero(begins)
