@@ -66,7 +66,7 @@ def ordered_running_sum(df: DataFrame, group: list[str], order: list[Column], va
     schema = T.StructType(df.schema.fields + [T.StructField("_block", T.IntegerType()),
                                               T.StructField("_local", T.LongType())])
     rows = ranged.mapInPandas(_make_block_sums(group, value), schema).checkpoint(eager=True)
-    totals = rows.groupBy("_block", *group).agg(F.max("_local").alias("_block_total"))
+    totals = rows.groupBy("_block", *group).agg(F.coalesce(F.sum(value), F.lit(0)).alias("_block_total"))
     earlier = (Window.partitionBy(*group).orderBy("_block")
                .rowsBetween(Window.unboundedPreceding, -1))
     offsets = totals.select("_block", *group,

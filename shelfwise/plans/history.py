@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.operators import history, insights, stock
 from shelfwise.plans import inputs, reports
-from shelfwise.plans.params import AS_OF, HORIZON_START, TARGET_MONTH, TARGET_YEAR
+from shelfwise.plans.params import AS_OF, TARGET_MONTH, TARGET_YEAR
 
 
 def sales_history_by_year(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -47,16 +47,26 @@ def product_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_scenarios(spark: SparkSession, root: str, year: int = TARGET_YEAR,
-                       month: int = TARGET_MONTH, as_of: dt.date = AS_OF) -> DataFrame:
-    """Pessimistic, expected and optimistic items per brand for the target month."""
+                       month: int = TARGET_MONTH, as_of: dt.date | None = None) -> DataFrame:
+    """Pessimistic, expected and optimistic items per brand for the target month.
+
+    Uses history up to ``as_of``, by default the day before the target month.
+    """
+    as_of = as_of or dt.date(year, month, 1) - dt.timedelta(days=1)
     totals = history.brand_month_totals(inputs.refined_sales(spark, root), as_of)
     return history.forecast(totals, popularity_history(spark, root, as_of), year, month, as_of)
 
 
 def restock_plan(spark: SparkSession, root: str, year: int = TARGET_YEAR,
-                 month: int = TARGET_MONTH, as_of: dt.date = AS_OF,
-                 stock_date: dt.date = HORIZON_START) -> DataFrame:
-    """Items of each brand to restock at each site for the target month."""
+                 month: int = TARGET_MONTH, as_of: dt.date | None = None,
+                 stock_date: dt.date | None = None) -> DataFrame:
+    """Items of each brand to restock at each site for the target month.
+
+    By default, stock is that of the month's first day, and history ends the
+    day before it.
+    """
+    stock_date = stock_date or dt.date(year, month, 1)
+    as_of = as_of or dt.date(year, month, 1) - dt.timedelta(days=1)
     totals = history.brand_month_totals(inputs.refined_sales(spark, root), as_of,
                                         by=("product_name", "site_code"))
     per_site = history.forecast(totals, popularity_history(spark, root, as_of), year, month,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators import enrich, insights, standardize, summaries
 from shelfwise.plans import inputs
 from shelfwise.schemas import (
-    REFINED_SALES, REFINED_STOCK, TRUSTED_PRODUCTS, TRUSTED_SALES, TRUSTED_SITES, TRUSTED_STOCK,
+    REFINED_SALES, REFINED_STOCK, TRUSTED_PRODUCTS, TRUSTED_SALES, TRUSTED_SITES, TRUSTED_STOCK, TRUSTED_TYPES,
 )
 from shelfwise.session import work_dir
 from shelfwise.sources.tables import layer_path, read_layer, read_raw, write_layer
@@ -37,9 +37,8 @@ _TRUSTED_COLUMNS = {"products": TRUSTED_PRODUCTS, "sites": TRUSTED_SITES,
 def written_counts(spark: SparkSession, root: str, names: list[str],
                    fmt: str = "parquet") -> DataFrame:
     """(table_name, row_count) of tables written below ``root``, read back from storage."""
-    parts = [read_layer(spark, root, n, fmt).select(F.lit(n).alias("table_name"))
-             .groupBy("table_name").agg(F.count(F.lit(1)).alias("row_count"))
-             for n in names]
+    parts = [read_layer(spark, root, n, fmt, schema="year int, month int").agg(F.count(F.lit(1)).alias("row_count"))
+             .select(F.lit(n).alias("table_name"), "row_count") for n in names]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -69,7 +68,8 @@ def raw_to_trusted(spark: SparkSession, raw_root: str, trusted_root: str | None
 
 def read_trusted(spark: SparkSession, trusted_root: str,
                  fmt: str = "parquet") -> dict[str, DataFrame]:
-    return {n: read_layer(spark, trusted_root, n, fmt, _TRUSTED_COLUMNS[n])
+    return {n: read_layer(spark, trusted_root, n, fmt, _TRUSTED_COLUMNS[n],
+                          ", ".join(f"{c} {TRUSTED_TYPES[n][c]}" for c in _TRUSTED_COLUMNS[n]))
             for n in TRUSTED_TABLES}
 
 
@@ -112,24 +112,29 @@ def trusted_to_refined(spark: SparkSession, trusted_root: str, refined_root: str
     trusted = read_trusted(spark, trusted_root, fmt)
     es = enrich.enrich_sales(trusted["sales"], trusted["products"], trusted["sites"])
     est = enrich.enrich_stock(trusted["stock"], trusted["products"], trusted["sites"])
-    write_layer(enrich.refined_sales(es), out, "sales", fmt, FACT_LAYOUT)
-    write_layer(enrich.refined_stock(est), out, "stock", fmt, FACT_LAYOUT)
-    sales = read_layer(spark, out, "sales", fmt, REFINED_SALES)
-    stock = read_layer(spark, out, "stock", fmt, REFINED_STOCK)
+    # Rebalanced by month, so that a month has few files, however many tasks write.
+    by_month = lambda df: df.hint("rebalance", *FACT_LAYOUT)
+    write_layer(by_month(enrich.refined_sales(es)), out, "sales", fmt, FACT_LAYOUT)
+    write_layer(by_month(enrich.refined_stock(est)), out, "stock", fmt, FACT_LAYOUT)
+    sales = read_layer(spark, out, "sales", fmt, REFINED_SALES, _ddl(REFINED_SALES))
+    stock = read_layer(spark, out, "stock", fmt, REFINED_STOCK, _ddl(REFINED_STOCK))
     if fmt == "csv":
-        sales = sales.select(*[F.col(c).try_cast(t).alias(c) for c, t in sales_types(sales)])
-        stock = stock.select(*[F.col(c).try_cast(t).alias(c) for c, t in sales_types(stock)])
+        sales = sales.select(*[F.col(c).try_cast(t).alias(c) for c, t in serving_types(REFINED_SALES)])
+        stock = stock.select(*[F.col(c).try_cast(t).alias(c) for c, t in serving_types(REFINED_STOCK)])
     for name, df in summaries_from_refined(sales, stock).items():
         write_layer(df, out, name, fmt)
     return written_counts(spark, out, REFINED_TABLES, fmt)
 
 
-def sales_types(df: DataFrame) -> list[tuple[str, str]]:
+def serving_types(columns: list[str]) -> list[tuple[str, str]]:
     """Declared types of the refined serving columns (CSV hands back text)."""
     ints = {"year", "month", "day", "units_per_package"}
     longs = {"items_sold", "items_in_stock"}
-    return [(c, "int" if c in ints else "bigint" if c in longs else "string")
-            for c in df.columns]
+    return [(c, "int" if c in ints else "bigint" if c in longs else "string") for c in columns]
+
+
+def _ddl(columns: list[str]) -> str:
+    return ", ".join(f"{c} {t}" for c, t in serving_types(columns))
 
 
 def full_refresh(spark: SparkSession, raw_root: str, trusted_root: str | None = None,

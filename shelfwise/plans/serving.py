@@ -35,7 +35,7 @@ def register_serving_views(spark: SparkSession, tables: dict[str, DataFrame]) ->
 def ask(spark: SparkSession, sql: str, args: dict[str, Any] | None = None) -> DataFrame:
     """Run a read-only query (SELECT or WITH) with named ``:param`` markers bound."""
     statement = sql.strip().rstrip(";")
-    return spark.sql(f"SELECT * FROM ({statement}) AS answer", args=args or {})
+    return spark.sql(f"SELECT * FROM ({statement}\n) AS answer", args=args or {})
 
 
 # A sample retrieval: each brand's best day of a given year, from the serving sales.

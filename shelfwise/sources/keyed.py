@@ -7,19 +7,21 @@ them with the new rows, keeps the winning row of each key (the greatest
 partitions.  Work per run is proportional to the touched months, not to the
 whole table.
 
-Crash safety.  Each run has an id (the last source batch, or a stream's
-epoch) and goes through three recorded steps::
+Crash safety.  Each run has a number that grows with every run of its writer
+(the last source batch, or a stream's micro-batch) and goes through three
+steps::
 
-    1. write the merged months to ``_staging``, then mark ``_ready/run_id=<id>``
+    1. write the merged months to ``_staging``, then record the run as ready
     2. replace the touched partitions from ``_staging``
-    3. mark ``_commits/run_id=<id>``
-
-A rerun of a committed id changes nothing.  A rerun of a ready but
-uncommitted id repeats step 2 from ``_staging`` (the partitions may be half
-replaced, so they are not read again).  Any other rerun starts over, and
-since the winner of a key is a maximum, re-merging rows that already made it
-into the table yields the same table.  One writer at a time is assumed (a
-scheduled job or a single streaming query per table).
+    3. record the run as committed
+
+Opening the table first finishes a run that is ready but not committed, so
+the only good copy of half-replaced months is never overwritten.  A rerun of
+a committed run changes nothing.  Any other rerun starts over, and since the
+winner of a key is a maximum, re-merging rows that already made it into the
+table yields the same table.  The record keeps each writer's last run; it is
+written to two folders in turn, so a stop while writing one leaves the other.
+One job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -31,12 +33,17 @@ from pyspark.sql import functions as F
 PARTITION = "part_month"
 
 
-def _read_markers(spark: SparkSession, path: str) -> set[int]:
-    """Run ids recorded below ``path`` (one tiny file per run)."""
+PROGRESS = "number bigint, writer string, run bigint, ready boolean"
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if the path does not exist yet."""
     try:
-        return {int(r[0]) for r in spark.read.parquet(path).select("run").collect()}
-    except AnalysisException:
-        return set()
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 class KeyedTable:
@@ -49,9 +56,15 @@ class KeyedTable:
         self.schema = schema
         self.columns = [f.strip().split(" ")[0] for f in schema.split(",")]
         self.keys, self.order, self.date_col = keys, order, date_col
-        # Markers are read once; this object records the runs it marks itself.
-        self._markers = {kind: _read_markers(spark, f"{self.path}/{kind}")
-                         for kind in ("_ready", "_commits")}
+        # Read once; this object keeps track of the runs it records itself.
+        records = [r for slot in (0, 1)
+                   for r in read_if_present(spark, f"{self.path}/_progress/{slot}", PROGRESS).collect()]
+        self.number = max((r.number for r in records), default=0)
+        latest = [r for r in records if r.number == self.number]
+        self._runs = {r.writer: r.run for r in latest if not r.ready}
+        for r in latest:
+            if r.ready:
+                self.publish(r.run, r.writer)
 
     @property
     def data_path(self) -> str:
@@ -64,33 +77,35 @@ class KeyedTable:
     def _month(self, c: str) -> Column:
         return (F.year(c) * 100 + F.month(c)).cast("int")
 
-    def committed(self) -> int | None:
-        """Id of the last committed run, or None."""
-        return max(self._markers["_commits"], default=None)
+    def committed(self, writer: str = "batches") -> int | None:
+        """The writer's last committed run, or None."""
+        return self._runs.get(writer)
+
+    def _stored(self) -> DataFrame:
+        return read_if_present(self.spark, self.data_path, f"{self.schema}, {PARTITION} int")
 
     def read(self) -> DataFrame:
         """The current table (empty with no committed run)."""
-        try:
-            return self.spark.read.parquet(self.data_path).select(*self.columns)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
-
-    def _mark(self, kind: str, run_id: int) -> None:
-        (self.spark.range(1).select(F.lit(run_id).cast("bigint").alias("run"))
-         .write.mode("overwrite").parquet(f"{self.path}/{kind}/run_id={run_id}"))
-        self._markers[kind].add(run_id)
-
-    def merge(self, rows: DataFrame, run_id: int) -> None:
-        """Merge ``rows`` (with ``columns``) as run ``run_id``; see module doc."""
-        if run_id in self._markers["_commits"]:
+        return self._stored().select(*self.columns)
+
+    def _record(self, run_id: int, writer: str, ready: bool) -> None:
+        if not ready:
+            self._runs[writer] = run_id
+        self.number += 1
+        rows = [(self.number, w, r, False) for w, r in self._runs.items()] + [(self.number, writer, run_id, True)] * ready
+        (self.spark.createDataFrame(rows, PROGRESS).coalesce(1).write.mode("overwrite")
+         .parquet(f"{self.path}/_progress/{self.number % 2}"))
+
+    def merge(self, rows: DataFrame, run_id: int, writer: str = "batches") -> None:
+        """Merge ``rows`` (with ``columns``) as run ``run_id`` of ``writer``; see module doc."""
+        if run_id <= self._runs.get(writer, run_id - 1):
             return
-        if run_id not in self._markers["_ready"]:
-            if not self.stage(rows, run_id):
-                self._mark("_commits", run_id)  # nothing to merge
-                return
-        self.publish(run_id)
+        if self.stage(rows, run_id, writer):
+            self.publish(run_id, writer)
+        else:
+            self._record(run_id, writer, ready=False)  # nothing to merge
 
-    def stage(self, rows: DataFrame, run_id: int) -> bool:
+    def stage(self, rows: DataFrame, run_id: int, writer: str = "batches") -> bool:
         """Step 1: write the merged touched months to ``_staging`` and mark the run ready.
 
         Returns False (and writes nothing) when ``rows`` is empty.
@@ -100,29 +115,25 @@ class KeyedTable:
         months = [r[0] for r in new.select(PARTITION).distinct().collect()]
         if not months:
             return False
-        try:
-            old = self.spark.read.parquet(self.data_path)
-            known = [m for m in months if m is not None]
-            touched = F.col(PARTITION).isin(known)
-            if len(known) < len(months):
-                touched = touched | F.col(PARTITION).isNull()
-            combined = old.where(touched).select(*self.columns, PARTITION).unionByName(new)
-        except AnalysisException:
-            combined = new
+        known = [m for m in months if m is not None]
+        touched = F.col(PARTITION).isin(known)
+        if len(known) < len(months):
+            touched = touched | F.col(PARTITION).isNull()
+        combined = self._stored().where(touched).select(*self.columns, PARTITION).unionByName(new)
         others = [c for c in self.columns if c not in self.keys]
         rest = [c for c in others if c not in self.order]
         best = F.max(F.struct(*self.order, *rest))
         merged = (combined.groupBy(*self.keys, PARTITION).agg(best.alias("_w"))
                   .select(*self.keys, *[F.col(f"_w.{c}").alias(c) for c in others], PARTITION))
         merged.write.mode("overwrite").partitionBy(PARTITION).parquet(self.staging_path)
-        self._mark("_ready", run_id)
+        self._record(run_id, writer, ready=True)
         return True
 
-    def publish(self, run_id: int) -> None:
+    def publish(self, run_id: int, writer: str = "batches") -> None:
         """Steps 2 and 3: replace the touched partitions from ``_staging``, then commit."""
         staged = (self.spark.read.schema(f"{self.schema}, {PARTITION} int")
                   .parquet(self.staging_path))
         (staged.select(*self.columns, PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.data_path))
-        self._mark("_commits", run_id)
+        self._record(run_id, writer, ready=False)

@@ -9,16 +9,37 @@ is re-typed on read.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.schemas import RAW_COLUMNS, TRUSTED_TYPES
 
 
-# CSV layer tables keep text exactly: no trimming of padded codes, and an empty
-# string stays distinct from NULL (written quoted).
+# CSV layer tables keep text exactly: padded codes are not trimmed, and what a
+# line of CSV can't hold is written as a backslash and a letter.
 CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
-               "ignoreTrailingWhiteSpace": "false"}
+               "ignoreTrailingWhiteSpace": "false", "escape": '"'}
+CSV_MARKS = {"\\": "\\s", "\n": "\\n", "\r": "\\r"}
+CSV_EMPTY = "\\e"
+
+
+def _to_csv_text(df: DataFrame) -> DataFrame:
+    def one(name: str):
+        text = F.col(name)
+        for char, mark in CSV_MARKS.items():
+            text = F.replace(text, F.lit(char), F.lit(mark))
+        return F.when(F.col(name) == "", CSV_EMPTY).otherwise(text)
+    return df.withColumns({name: one(name) for name, kind in df.dtypes if kind == "string"})
+
+
+def _from_csv_text(df: DataFrame) -> DataFrame:
+    def one(name: str):
+        text = F.col(name)
+        for char, mark in reversed(CSV_MARKS.items()):
+            text = F.replace(text, F.lit(mark), F.lit(char))
+        return F.when(F.col(name) == CSV_EMPTY, "").otherwise(text)
+    return df.withColumns({name: one(name) for name, kind in df.dtypes if kind == "string"})
 
 
 def raw_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -53,7 +74,7 @@ def write_layer(df: DataFrame, root: str, name: str, fmt: str = "parquet",
     an interrupted run leaves exactly the table the inputs define.
     """
     path = layer_path(root, name)
-    writer = df.write.mode("overwrite").format(fmt)
+    writer = (_to_csv_text(df) if fmt == "csv" else df).write.mode("overwrite").format(fmt)
     if fmt == "csv":
         writer = writer.options(**CSV_OPTIONS)
     if partition_by:
@@ -65,9 +86,12 @@ def write_layer(df: DataFrame, root: str, name: str, fmt: str = "parquet",
 
 
 def read_layer(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
-               columns: list[str] | None = None) -> DataFrame:
+               columns: list[str] | None = None, schema: str | None = None) -> DataFrame:
     """Read a layer table written by ``write_layer``.
 
+    A partitioned table without rows has no file to tell its columns; with
+    ``schema`` it reads as an empty table.
+
     CSV loses types, so trusted tables read from CSV are cast back to their
     declared types; ``columns`` restores the column order (partition columns
     move to the end on read).
@@ -75,7 +99,14 @@ def read_layer(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
     reader = spark.read.format(fmt)
     if fmt == "csv":
         reader = reader.options(**CSV_OPTIONS)
-    df = reader.load(layer_path(root, name))
+    try:
+        df = reader.load(layer_path(root, name))
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return spark.createDataFrame([], schema)
+    if fmt == "csv":
+        df = _from_csv_text(df)
     types = TRUSTED_TYPES.get(name)
     if fmt == "csv" and types and set(types) <= set(df.columns):
         df = df.select(*[F.col(c).try_cast(t).alias(c) for c, t in types.items()])

@@ -27,6 +27,11 @@ def _trigger(writer, available_now: bool):
     return writer.trigger(availableNow=True) if available_now else writer
 
 
+def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
+    """The id that Spark gave the stream of this checkpoint folder; a new folder has a new one."""
+    return spark.read.json(f"{checkpoint_dir}/metadata").first()["id"]
+
+
 def start_sales_ingest(spark: SparkSession, source_dir: str, table_path: str,
                        checkpoint_dir: str, available_now: bool = True,
                        max_files_per_trigger: int = 1) -> StreamingQuery:
@@ -34,14 +39,15 @@ def start_sales_ingest(spark: SparkSession, source_dir: str, table_path: str,
 
     Rows with an invalid date are skipped; each micro-batch is merged by key,
     the latest ``loaded_at`` (then the greatest quantity) winning, whatever
-    the lateness.  The micro-batch id is the merge's run id, so a replayed
-    micro-batch is recognised and not applied twice.
+    the lateness.  The stream's id and the micro-batch number name the merge,
+    so a replayed micro-batch is not applied twice, and a new checkpoint on an
+    existing table starts with numbers of its own.
     """
     table = sales_table(spark, table_path)
     typed = latest.typed_sales(read_sales_stream(spark, source_dir, max_files_per_trigger))
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch, epoch)
+        table.merge(batch, epoch, stream_id(spark, checkpoint_dir))
 
     writer = (typed.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))
@@ -57,37 +63,28 @@ def brand_totals_table(spark: SparkSession, path: str) -> KeyedTable:
 def start_daily_brand_totals(spark: SparkSession, source_dir: str, products: DataFrame,
                              table_path: str, checkpoint_dir: str,
                              available_now: bool = True,
-                             max_files_per_trigger: int = 1,
-                             max_lateness: str | None = None) -> StreamingQuery:
+                             max_files_per_trigger: int = 1) -> StreamingQuery:
     """Keep items sold per day and brand current while raw sales arrive.
 
-    Every arriving row counts (repeats included).  By default late rows of
-    any age update their day, so no watermark drops them and the stream's
-    state keeps one running sum per day and brand.  ``max_lateness`` (for
-    example ``"90 days"``) bounds that state instead: a watermark on the sale
-    date lets Spark drop the sums of days older than the bound, and rows
-    arriving later than it are ignored (rows without a parsable date keep
-    their own group, whose state is never evicted).  Each
-    micro-batch emits the groups it changed, which replace their rows in the
-    totals table.
+    Every arriving row counts (repeats included).  Late rows of any age update
+    their day, so the stream's state keeps one running sum per day and brand.
+    Each micro-batch emits the groups it changed, which replace their rows in
+    the totals table.
     """
     raw = read_sales_stream(spark, source_dir, max_files_per_trigger)
     brands = products.select("sku", F.col("brand_name").alias("product_name"))
     typed = raw.select(parse_date("date").alias("sale_date"), "sku",
                        parse_whole_number("quantity").alias("quantity"))
-    keys = [F.col("sale_date")]
-    if max_lateness:
-        typed = (typed.withColumn("_event_time", F.col("sale_date").cast("timestamp"))
-                 .withWatermark("_event_time", max_lateness))
-        keys.append(F.col("_event_time"))
     totals = (typed.join(brands, "sku", "left")
-              .groupBy(*keys, "product_name")
+              .groupBy("sale_date", "product_name")
               .agg(F.sum("quantity").alias("items_sold"))
               .select("sale_date", "product_name", "items_sold"))
     table = brand_totals_table(spark, table_path)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch.withColumn("epoch", F.lit(epoch).cast("bigint")), epoch)
+        # The table's own count of runs orders them, also across checkpoints.
+        numbered = batch.withColumn("epoch", F.lit(table.number + 1).cast("bigint"))
+        table.merge(numbered, epoch, stream_id(spark, checkpoint_dir))
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))

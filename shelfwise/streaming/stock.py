@@ -1,14 +1,14 @@
 """Streaming stock-out alerts from arriving stock counts.
 
-The last known level of each (site, SKU) is kept as state; a day whose level
-is 0 while the previous known level was positive raises an alert.  Counts
-must arrive in date order (all rows of a date together), as a stock feed
-does.
+A (site, SKU) pair's level of a day is the smallest count of that day.  A day
+whose level is 0 raises an alert if the level before was positive.  State
+keeps the current day and the one before, so further counts of the current
+day still change its level: they may raise the alert or withdraw it.  Counts
+of days before the current one are set aside (``read_late_counts``).
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +16,12 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shelfwise.functions.parsing import parse_date, parse_whole_number
 from shelfwise.schemas import RAW_STOCK_SCHEMA
+from shelfwise.sources.keyed import read_if_present
 
 ALERT_SCHEMA = ("site_code string, sku string, alert_date date, previous_date date, "
                 "previous_level bigint")
-STATE_SCHEMA = "last_day int, last_level bigint"
+CHANGE_SCHEMA = ALERT_SCHEMA + ", level bigint, status string"
+STATE_SCHEMA = "day int, level bigint, day_before int, level_before bigint"
 
 
 def make_alert_step():
@@ -34,21 +36,26 @@ def make_alert_step():
         known = pdf[pdf["level"].notna()]
         # Day level: the smallest known count of the date.
         levels = known.groupby("date", sort=True)["level"].min()
-        last_day, last_level = (state.get if state.exists else (None, None))
+        day, level, day_before, level_before = state.get if state.exists else (None,) * 4
         out = []
-        for day, level in levels.items():
-            level = int(level)
-            n = (day - epoch).days
-            if last_day is not None and n <= last_day:
+        for date, count in levels.items():
+            n, count = (date - epoch).days, int(count)
+            if day is not None and n < day:
+                out.append((*key, date, None, None, count, "late"))
                 continue
-            if level == 0 and last_level is not None and last_level > 0:
-                out.append((key[0], key[1], day, epoch + dt.timedelta(days=last_day),
-                            last_level))
-            last_day, last_level = n, level
-        if last_day is not None:
-            state.update((last_day, last_level))
-        yield pd.DataFrame(out, columns=["site_code", "sku", "alert_date", "previous_date",
-                                         "previous_level"])
+            if n == day:
+                alerted = level == 0 and (level_before or 0) > 0
+                level = min(level, count)
+            else:
+                alerted = False
+                day, level, day_before, level_before = n, count, day, level
+            if alerted != (level == 0 and (level_before or 0) > 0):
+                out.append((*key, date, epoch + dt.timedelta(days=day_before), level_before, level,
+                            "withdrawn" if alerted else "alert"))
+        if day is not None:
+            state.update((day, level, day_before, level_before))
+        yield pd.DataFrame(out, columns=["site_code", "sku", "alert_date", "previous_date", "previous_level",
+                                         "level", "status"]).astype({"previous_level": "Int64", "level": "Int64"})
 
     return step
 
@@ -67,7 +74,7 @@ def start_stockout_alerts(spark: SparkSession, source_dir: str, alerts_path: str
                       parse_whole_number("stock").alias("level"))
               .where(F.col("date").isNotNull()))
     alerts = counts.groupBy("site_code", "sku").applyInPandasWithState(
-        make_alert_step(), ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        make_alert_step(), CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
     def write(batch: DataFrame, epoch: int) -> None:
         batch.write.mode("overwrite").parquet(f"{alerts_path}/epoch={epoch}")
@@ -77,10 +84,19 @@ def start_stockout_alerts(spark: SparkSession, source_dir: str, alerts_path: str
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _changes(spark: SparkSession, alerts_path: str) -> DataFrame:
+    return read_if_present(spark, alerts_path, CHANGE_SCHEMA + ", epoch bigint")
+
+
 def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
-    """All alerts written so far."""
-    try:
-        return spark.read.parquet(alerts_path).select(
-            "site_code", "sku", "alert_date", "previous_date", "previous_level")
-    except AnalysisException:
-        return spark.createDataFrame([], ALERT_SCHEMA)
+    """All alerts that stand: the last change of each pair and day raised it."""
+    last = F.max_by(F.struct("previous_date", "previous_level", "status"), "epoch").alias("last")
+    return (_changes(spark, alerts_path).where("status <> 'late'").groupBy("site_code", "sku", "alert_date").agg(last)
+            .where("last.status = 'alert'")
+            .select("site_code", "sku", "alert_date", "last.previous_date", "last.previous_level"))
+
+
+def read_late_counts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """Counts (site_code, sku, date, level) that arrived after a later day's and changed no alert."""
+    return _changes(spark, alerts_path).where("status = 'late'").select(
+        "site_code", "sku", F.col("alert_date").alias("date"), "level")

@@ -1,5 +1,6 @@
 """Keyed merges, restarts, streams and layer writes over the smallest test tables."""
 
+import datetime as dt
 import os
 import uuid
 
@@ -212,19 +213,40 @@ def test_alert_and_totals_streams_survive_restart(spark, small, scratch):
     assert rows_of(sales_stream.read_brand_totals(spark, f"{scratch}/t")) == rows_of(expected)
 
 
-def test_brand_totals_with_a_lateness_bound(spark, small, scratch):
+def test_a_stopped_run_is_finished_before_a_newer_batch(spark, scratch):
+    # Made-up sales: batch 1 sold 5, batch 2 adds a day, batch 3 another one in the same month.
+    row = lambda day, n: (dt.date(2024, 1, day), "DE1", "00000001", n, dt.datetime(2024, 1, day, 12))
+    frame = lambda *rows: spark.createDataFrame(rows, ingest.SALES_TABLE_SCHEMA)
+    table = ingest.sales_table(spark, f"{scratch}/t")
+    table.merge(frame(row(1, 5)), 1)
+    table.stage(frame(row(2, 6)), 2)
+    # Stopped while publishing: the month's old files are gone, the new ones not there yet.
+    table._stored().limit(0).coalesce(1).write.mode("overwrite").parquet(table.data_path)
+    later = ingest.sales_table(spark, f"{scratch}/t")
+    later.merge(frame(row(3, 7)), 3)
+    assert sorted(r.quantity for r in later.read().collect()) == [5, 6, 7]
+    assert later.committed() == 3
+
+
+def test_a_new_checkpoint_on_an_existing_table_skips_nothing(spark, small, scratch):
     raw = read_raw(spark, small, "pos_sales")
-    products = read_raw(spark, small, "products")
-    stage_by_year(raw, f"{scratch}/in", F.year("loaded_at"))
-    sales_stream.start_daily_brand_totals(spark, f"{scratch}/in", products, f"{scratch}/t",
-                                          f"{scratch}/c", max_files_per_trigger=2,
-                                          max_lateness="400 days").awaitTermination()
-    got = sales_stream.read_brand_totals(spark, f"{scratch}/t")
-    # Within the bound every row still counts, undated rows in their own group.
-    from shelfwise.operators import standardize
-    expected = (standardize.trusted_sales(raw)
-                .join(products.select("sku", F.col("brand_name").alias("product_name")), "sku",
-                      "left")
-                .groupBy(F.col("full_date").alias("sale_date"), "product_name")
-                .agg(F.sum("quantity").alias("items_sold")))
-    assert rows_of(got) == rows_of(expected)
+    for k, part in enumerate((F.year("loaded_at") < 2023, F.year("loaded_at") >= 2023)):
+        raw.where(part).coalesce(1).write.parquet(f"{scratch}/in{k}")
+        sales_stream.start_sales_ingest(spark, f"{scratch}/in{k}", f"{scratch}/t",
+                                        f"{scratch}/c{k}").awaitTermination()
+    assert rows_of(sales_stream.sales_table(spark, f"{scratch}/t").read()) == rows_of(latest.final_sales(raw))
+
+
+def test_counts_of_one_day_in_two_files_decide_together(spark, scratch):
+    # Made-up counts: the second file lowers S1's day to 0 (alert) and S2's below 0 (no alert).
+    files = [[("S1", "k", "2024-01-01", "4"), ("S2", "k", "2024-01-01", "4"),
+              ("S1", "k", "2024-01-02", "3"), ("S2", "k", "2024-01-02", "0")],
+             [("S1", "k", "2024-01-02", "0"), ("S2", "k", "2024-01-02", "-1"), ("S1", "k", "2024-01-01", "9")]]
+    for rows in files:
+        spark.createDataFrame(rows, "site_code string, sku string, date string, stock string").coalesce(1) \
+            .write.mode("append").parquet(f"{scratch}/in")
+        stock_stream.start_stockout_alerts(spark, f"{scratch}/in", f"{scratch}/a", f"{scratch}/c").awaitTermination()
+    alerts = stock_stream.read_alerts(spark, f"{scratch}/a").collect()
+    assert [tuple(r) for r in alerts] == [("S1", "k", dt.date(2024, 1, 2), dt.date(2024, 1, 1), 4)]
+    late = stock_stream.read_late_counts(spark, f"{scratch}/a").collect()
+    assert [tuple(r) for r in late] == [("S1", "k", dt.date(2024, 1, 1), 9)]

@@ -8,6 +8,8 @@ from shelfwise.functions.parsing import (
     fold_label, parse_date, parse_whole_number, units_per_package, utc_date,
 )
 from shelfwise.operators import enrich, standardize, summaries
+from shelfwise.plans import layers
+from shelfwise.sources.tables import read_layer, write_layer
 from tests.helpers import COUNTRIES, PRODUCTS, SITES
 
 
@@ -115,3 +117,21 @@ def test_repeated_dimension_keys_multiply_facts(spark):
     es = enrich.enrich_sales(sales, products, sites)
     assert es.count() == 6
     assert sorted(r.units_sold for r in es.collect()) == [2, 2, 2, 3, 3, 3]
+
+
+def test_refresh_reports_empty_tables(spark, data_dir, scratch):
+    root = f"{data_dir}/sf0.001"
+    for name in ("products", "sites", "stock_levels", "country_codes", "pos_sales"):
+        df = spark.read.parquet(f"{root}/{name}.parquet")
+        (df.limit(0) if name == "pos_sales" else df).write.parquet(f"{scratch}/{name}.parquet")
+    counts = {(r.layer, r.table_name): r.row_count for r in layers.full_refresh(spark, scratch).collect()}
+    assert len(counts) == 11
+    assert counts["trusted", "sales"] == counts["refined", "special_days_for_sales"] == 0
+    assert counts["trusted", "stock"] > 0
+
+
+def test_csv_layer_keeps_text_exactly(spark, scratch):
+    rows = [("a\nb", 1), ("", 2), (None, 3), (" pad ", 4), ('say "x", \\n', 5), ("\\", 6), ("c\r", 7)]
+    write_layer(spark.createDataFrame(rows, "t string, n int"), scratch, "texts", "csv")
+    got = read_layer(spark, scratch, "texts", "csv").collect()
+    assert sorted((int(r.n), r.t) for r in got) == [(n, t) for t, n in rows]

@@ -27,3 +27,10 @@ def test_running_sum_across_blocks_matches_a_loop(spark):
     result = {(r.g, r.k): r.run for r in got.collect()}
     assert result == expected
     assert got.columns == ["g", "k", "v", "run"]
+
+
+def test_running_sum_with_negative_values_over_many_blocks(spark):
+    values = [(i * 37) % 23 - 11 for i in range(80)]
+    df = spark.createDataFrame([("g", i, v) for i, v in enumerate(values)], "g string, i int, v bigint")
+    got = ordered_running_sum(df, ["g"], [F.col("i")], "v", blocks=6).orderBy("i").collect()
+    assert [r.running for r in got] == [sum(values[:i + 1]) for i in range(80)]
