@@ -64,9 +64,10 @@ def _softmax(z: np.ndarray) -> np.ndarray:
 
 
 def _chosen(z: np.ndarray, index: np.ndarray) -> np.ndarray:
-    z -= z.max(axis=1, keepdims=True)
+    """The log probability of one entry per row; logits are small, so clipping keeps exp in range."""
+    np.clip(z, -60, 60, out=z)
     chosen = z[np.arange(len(z)), index]
-    return chosen - np.log(np.exp(z, out=z).sum(axis=1))
+    return chosen - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], z.dtype))
 
 
 def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,8 +101,8 @@ def log_likelihoods(flat: np.ndarray, classes: int, inputs: np.ndarray, targets:
     out = np.zeros(len(targets))
     for back, chosen in ((0, np.flatnonzero(nth == 0)), (half, np.flatnonzero(nth > 0))):
         asked, seen = np.arange(back, back + half), np.arange(back + half)
-        for at in range(0, len(chosen), 1024):
-            own = chosen[at:at + 1024]
+        for at in range(0, len(chosen), 2048):
+            own = chosen[at:at + 2048]
             x = padded[(begin[own] - back)[:, None] + seen]
             (q, qp), (k, kp), (v, vp), (e, ep) = tables
             a = (q[x[:, back:]] + qp[asked]) @ (k[x] + kp[seen]).transpose(0, 2, 1)
