@@ -57,13 +57,14 @@ def correction_audit(pos_sales: DataFrame) -> DataFrame:
 
     The first row is the earliest arrival; among rows tied on it the greatest
     quantity wins (NULL lowest).  ``bitwise_not`` reverses the order of
-    quantities without the overflow a negation could hit.
+    quantities without the overflow a negation could hit.  Loads are counted
+    from a set, as short as one key's deliveries, so the sales shuffle once.
     """
     q = F.col("quantity")
     first_key = F.struct(F.col("loaded_at"), q.isNull(), F.bitwise_not(q), q.alias("q"))
     return (typed_sales(pos_sales).groupBy(*SALES_KEY)
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.countDistinct("loaded_at").alias("n_loads"),
+                 F.size(F.collect_set("loaded_at")).cast("bigint").alias("n_loads"),
                  F.min(first_key).alias("_first"),
                  F.max(arrival_rank()).alias("_final"))
             .where(F.col("n_loads") >= 2)
