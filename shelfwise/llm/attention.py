@@ -103,21 +103,25 @@ def log_likelihoods(flat: np.ndarray, classes: int, inputs: np.ndarray, targets:
         asked, seen = np.arange(back, back + half), np.arange(back + half)
         for at in range(0, len(chosen), 2048):
             own = chosen[at:at + 2048]
-            x = padded[(begin[own] - back)[:, None] + seen]
+            x = padded.take((begin[own] - back)[:, None] + seen)
+            new = x[:, back:]
             (q, qp), (k, kp), (v, vp), (e, ep) = tables
-            a = (q[x[:, back:]] + qp[asked]) @ (k[x] + kp[seen]).transpose(0, 2, 1)
+            a = (q.take(new, axis=0) + qp[asked]) @ (k.take(x, axis=0) + kp[seen]).transpose(0, 2, 1)
             a += _MASK[back:back + half, :back + half]
             np.exp(np.minimum(a, 60, out=a), out=a)
-            h = e[x[:, back:]] + ep[asked] + a @ (v[x] + vp[seen]) / a.sum(axis=2, keepdims=True)
-            row, place = np.nonzero(np.arange(half) < room[own, None])
-            to = begin[own][row] + place
-            u = np.maximum(h[row, place] @ p["up"] + p["up_bias"], 0)
-            group, member = targets[to] // MEMBERS, targets[to] % MEMBERS
+            h = a @ (v.take(x, axis=0) + vp[seen]) / (a @ np.ones((back + half, 1), a.dtype))
+            h += e.take(new, axis=0) + ep[asked]
+            rows = np.flatnonzero(np.arange(half) < room[own, None])
+            to = (begin[own, None] + np.arange(half)).take(rows)
+            # Places in the order of their targets' groups, so that each group is one slice.
+            order = np.argsort((targets.take(to) // MEMBERS).astype(np.int16), kind="stable")
+            rows, to = rows.take(order), to.take(order)
+            group, member = np.divmod(targets.take(to), MEMBERS)
+            u = np.maximum(h.reshape(-1, WIDTH).take(rows, axis=0) @ p["up"] + p["up_bias"], 0)
             found = _chosen(u @ p["group"] + p["group_bias"], group)
-            order = np.argsort(group, kind="stable")
-            cuts = np.searchsorted(group[order], np.arange(classes // MEMBERS + 1))
+            cuts = np.searchsorted(group, np.arange(classes // MEMBERS + 1))
             for g in np.flatnonzero(np.diff(cuts)):
-                same = order[cuts[g]:cuts[g + 1]]
+                same = slice(cuts[g], cuts[g + 1])
                 found[same] += _chosen(u[same] @ p["member"][g] + p["member_bias"][g], member[same])
             out[to] = found
     return out
