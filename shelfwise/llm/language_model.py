@@ -30,7 +30,6 @@ from shelfwise.llm.storage import stored
 
 CLASSES = 1024
 OWN_CLASS = 991             # tokens with a class of their own; class 0 is the end of a text
-TRAINING_SHARE = 32         # the model trains on one in so many training documents
 ROUNDS = 2
 COMMON = 500_000            # at most so many words have over 1 / COMMON of all tokens
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -109,8 +108,7 @@ def _classes(counts: np.ndarray, words_begin: np.ndarray) -> tuple[np.ndarray, n
 
 
 def train_model(docs: DataFrame, subwords: Subwords) -> SubwordModel:
-    """A model of one in TRAINING_SHARE of ``docs``, chosen by a hash of the text."""
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(TRAINING_SHARE)) == 0).select("text")
+    """A model of all ``docs``; its token counts cover them all, too."""
 
     def encoded(batches):
         for batch in batches:
@@ -118,7 +116,7 @@ def train_model(docs: DataFrame, subwords: Subwords) -> SubwordModel:
             cuts = np.append(0, np.cumsum(sizes)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids))], ["ids"])
 
-    texts = stored(chosen.mapInArrow(encoded, "ids array<int>"), "subwords")
+    texts = stored(docs.select("text").mapInArrow(encoded, "ids array<int>"), "subwords")
     size = max(subwords.ranks.values()) + 1
     counts, begins = np.zeros(size), np.zeros(size, np.int64)
     for row in texts.select(F.explode("ids").alias("id")).groupBy("id").count().collect():
