@@ -2,8 +2,9 @@
 
 Documents are cut into overlapping passages.  A randomised singular value
 decomposition of the passages' TF-IDF matrix, summed over all documents, gives
-a small latent space.  Passages whose cosine with a benchmark item is high
-there are candidates.  A candidate counts if its longest common subsequence
+a small latent space.  Each item is then compared with passages of about its own
+length, so that a short one doesn't drown in other words.  Passages whose cosine
+with an item is high there are candidates.  A candidate counts if its longest common subsequence
 with the item covers most of the item's words and also its answer: the
 ``answer`` column where the benchmark has one, else the item's last words.
 
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.hashing import text_slices, word_hashes
 
 PASSAGE_WORDS = 64      # a passage starts every so many words and is twice as long
+SHORT_HOPS = (1, 2, 3, 4, 6, 8, 12, 16, 24, 32)     # the same for items of up to twice as many words; three times as long
 RANK = 64               # dimensions of the latent space
 COSINE = 0.5
 COVERED = 0.7           # share of an item's words that a passage repeats in order
@@ -61,20 +63,19 @@ class TermIndex:
         return maybe[known], at[known]
 
 
-def passage_terms(words: np.ndarray, counts: np.ndarray, index: TermIndex
+def passage_terms(words: np.ndarray, counts: np.ndarray, index: TermIndex, hop: int = PASSAGE_WORDS, hops: int = 2
                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(passage, term, frequency) triples by passage, and each text's first passage number.
 
-    Passage p of a text covers its words from 64 p up to 64 p + 128.
+    Passage p of a text covers its words from ``hop`` p up to ``hop`` (p + ``hops``).
     """
-    half = -(-counts // PASSAGE_WORDS)
-    first = np.append(0, np.cumsum(half))
+    first = np.append(0, np.cumsum(-(-counts // hop)))
     place, term = index.find(words)
     last = np.cumsum(counts)
     text = np.searchsorted(last, place, "right")
-    own = first[text] + (place - (last - counts)[text]) // PASSAGE_WORDS
-    back = own > first[text]
-    keys = np.concatenate([own, own[back] - 1]) * len(index.terms) + np.concatenate([term, term[back]])
+    own = first[text] + (place - (last - counts)[text]) // hop
+    inside = [own - back >= first[text] for back in range(hops)]
+    keys = np.concatenate([(own[i] - back) * len(index.terms) + term[i] for back, i in enumerate(inside)])
     keys, times = np.unique(keys, return_counts=True)
     return keys // max(len(index.terms), 1), keys % max(len(index.terms), 1), times, first
 
@@ -186,6 +187,13 @@ def latent_space(texts: DataFrame, items: list[np.ndarray], rank: int = RANK) ->
     return LatentSpace(index, weight, left)
 
 
+def _by_length(sizes: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
+    """(hop, hops, items) for each length of passages; a passage of its length holds every short item whole."""
+    kind = np.searchsorted(2 * np.array(SHORT_HOPS), sizes)
+    return [(*((SHORT_HOPS[k], 3) if k < len(SHORT_HOPS) else (PASSAGE_WORDS, 2)), np.flatnonzero(kind == k))
+            for k in np.unique(kind)]
+
+
 def _matches(space: LatentSpace, ids: np.ndarray, items: list[np.ndarray], answers: list[np.ndarray]):
     lists, answer_lists = [w.tolist() for w in items], [w.tolist() for w in answers]
     number, term, times = [], [], []
@@ -197,27 +205,30 @@ def _matches(space: LatentSpace, ids: np.ndarray, items: list[np.ndarray], answe
         times.append(n)
     known, item_vectors = space.place(*map(np.concatenate, (number, term, times)))
     item_vectors = item_vectors.astype(np.float32)
+    groups = [(hop, hops, known[own], item_vectors[own])
+              for hop, hops, own in _by_length(np.array([len(lists[i]) for i in known]))]
 
     def run(batches):
         for batch, row, end, words, counts in _slices(batches):
-            passage, term, times, first = passage_terms(words, counts, space.index)
-            passages, vectors = space.place(passage, term, times)
             begin = np.cumsum(counts) - counts
             best: dict[tuple[int, int], float] = {}
-            for at in range(0, len(passages), 4096):
-                near = vectors[at:at + 4096].astype(np.float32) @ item_vectors.T >= COSINE
-                for p, i in zip(*np.nonzero(near), strict=True):
-                    i, p = int(known[i]), passages[at + p]
-                    text = int(np.searchsorted(first, p, "right")) - 1
-                    start = begin[text] + (p - first[text]) * PASSAGE_WORDS
-                    # An item longer than half a passage may reach beyond it on both sides.
-                    more = max(0, len(lists[i]) - PASSAGE_WORDS)
-                    stop = min(begin[text] + counts[text], start + 2 * PASSAGE_WORDS + more)
-                    start = max(begin[text], start - more)
-                    stretch = words[start:stop].tolist()
-                    covered = common_words(lists[i], stretch) / len(lists[i])
-                    if covered >= COVERED and common_words(answer_lists[i], stretch) >= ANSWER_COVERED * len(answer_lists[i]):
-                        best[text, i] = max(best.get((text, i), 0.0), covered)
+            for hop, hops, own, own_vectors in groups:
+                passage, term, times, first = passage_terms(words, counts, space.index, hop, hops)
+                passages, vectors = space.place(passage, term, times)
+                for at in range(0, len(passages), 4096):
+                    near = vectors[at:at + 4096].astype(np.float32) @ own_vectors.T >= COSINE
+                    for p, i in zip(*np.nonzero(near), strict=True):
+                        i, p = int(own[i]), passages[at + p]
+                        text = int(np.searchsorted(first, p, "right")) - 1
+                        start = begin[text] + (p - first[text]) * hop
+                        # A changed item may reach beyond the passage on both sides.
+                        more = len(lists[i]) if hop < PASSAGE_WORDS else len(lists[i]) - PASSAGE_WORDS
+                        stop = min(begin[text] + counts[text], start + hops * hop + more)
+                        start = max(begin[text], start - more)
+                        stretch = words[start:stop].tolist()
+                        covered = common_words(lists[i], stretch) / len(lists[i])
+                        if covered >= COVERED and common_words(answer_lists[i], stretch) >= ANSWER_COVERED * len(answer_lists[i]):
+                            best[text, i] = max(best.get((text, i), 0.0), covered)
             if best:
                 texts, found = np.array(list(best)).T
                 yield pa.RecordBatch.from_arrays(
