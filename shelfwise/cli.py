@@ -1,9 +1,12 @@
 """Command line: list the jobs, run one into a Parquet folder, or refresh the layers.
 
     python -m shelfwise list
-    python -m shelfwise run JOB RAW_ROOT OUT_DIR [--master local[8]]
+    python -m shelfwise run JOB RAW_ROOT OUT_DIR [--set year=2025 --set month=6]
+    python -m shelfwise ask REFINED_ROOT "SELECT ... WHERE year = :year" --set year=2025
     python -m shelfwise refresh RAW_ROOT TRUSTED_ROOT REFINED_ROOT [--format csv]
 
+``--set`` gives a job's parameters by name (dates as yyyy-mm-dd), or binds the
+parameters of a question asked in SQL over stored refined tables.
 On a cluster, submit the same module with ``spark-submit``; the session then
 comes from the cluster's configuration (``--master`` is only for local runs).
 """
@@ -11,6 +14,7 @@ comes from the cluster's configuration (``--master`` is only for local runs).
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 from collections.abc import Callable
 
@@ -42,6 +46,21 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     return dict(sorted(found.items()))
 
 
+def value_of(text: str) -> int | float | dt.date | str:
+    """A parameter from the command line: a whole number, a number, a date, or else text."""
+    for read in (int, float, dt.date.fromisoformat):
+        try:
+            return read(text)
+        except ValueError:
+            continue
+    return text
+
+
+def parameters(pairs: list[str]) -> dict[str, int | float | dt.date | str]:
+    """{name: value} of ``name=value`` pairs."""
+    return {name: value_of(text) for name, _, text in (pair.partition("=") for pair in pairs)}
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m shelfwise", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -52,6 +71,11 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("raw_root")
     run.add_argument("out_dir")
+    ask = sub.add_parser("ask", help="answer a read-only SQL question over stored refined tables")
+    ask.add_argument("refined_root")
+    ask.add_argument("sql")
+    for command in (run, ask):
+        command.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="values")
     refresh = sub.add_parser("refresh", help="raw to trusted to refined, eleven tables")
     refresh.add_argument("raw_root")
     refresh.add_argument("trusted_root")
@@ -69,7 +93,13 @@ def main(argv: list[str] | None = None) -> int:
         table = jobs().get(args.job)
         if table is None:
             parser.error(f"unknown job {args.job!r}; see 'list'")
-        table(spark, args.raw_root).write.mode("overwrite").parquet(args.out_dir)
+        values = parameters(args.values)
+        if unknown := set(values) - set(inspect.signature(table).parameters):
+            parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
+        table(spark, args.raw_root, **values).write.mode("overwrite").parquet(args.out_dir)
+    elif args.command == "ask":
+        serving.register_stored_views(spark, args.refined_root)
+        serving.ask(spark, args.sql, parameters(args.values)).show(truncate=False)
     else:
         layers.full_refresh(spark, args.raw_root, args.trusted_root, args.refined_root,
                             args.format).show(truncate=False)

@@ -19,7 +19,7 @@ LEADING_DIGITS_PATTERN = r"^([0-9]+)"
 # return), spelled out so every engine reads the class the same way.
 WHITESPACE = r"[ \t\n\x0B\f\r]"
 
-_MICROS_PER_DAY = 86_400_000_000
+MICROS_PER_DAY = 86_400_000_000
 
 
 def _col(c: Column | str) -> Column:
@@ -74,5 +74,5 @@ def fold_label(c: Column | str) -> Column:
 
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(_MICROS_PER_DAY))
+    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY))
     return F.date_from_unix_date(days.cast("int"))

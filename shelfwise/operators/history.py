@@ -16,6 +16,13 @@ from shelfwise.functions.calendar import month_end
 from shelfwise.functions.scoring import popularity_tier
 
 
+def month_totals(enriched_by_month: DataFrame, by: tuple[str, ...] = ("product_name",)) -> DataFrame:
+    """Items per ``by`` keys, year and month from monthly enriched sales; NULL totals dropped."""
+    return (enriched_by_month.where(F.col("product_name").isNotNull() & F.col("year").isNotNull())
+            .groupBy(*by, "year", "month").agg(F.sum("items_sold").alias("items_sold"))
+            .where(F.col("items_sold").isNotNull()))
+
+
 def dated_brand_rows(refined_sales: DataFrame, as_of: dt.date) -> DataFrame:
     """Serving rows with a full date and a brand, dated on or before ``as_of``."""
     return (refined_sales
@@ -121,31 +128,54 @@ def forecast(month_totals: DataFrame, pop_history: DataFrame, year: int, month:
                  F.max("items_sold").alias("optimistic")))
     score = (pop_history.where(F.col("month") == month)
              .select("product_name", "mean_score"))
+    return _scenarios(hist.join(score, "product_name", "left")
+                      .withColumns({"year": F.lit(year), "month": F.lit(month)}), by, default_score)
+
+
+def _scenarios(spread: DataFrame, by: tuple[str, ...], default_score: float) -> DataFrame:
+    """The three forecasts from past totals and the brand's mean score."""
     ms = F.coalesce(F.col("mean_score"), F.lit(float(default_score)))
     lo, hi = F.col("pessimistic"), F.col("optimistic")
-    return (hist.join(score, "product_name", "left")
-            .select(*by, F.lit(year).alias("year"), F.lit(month).alias("month"), "n_years",
-                    "pessimistic", (lo + (hi - lo) * ms / F.lit(100.0)).alias("expected"),
-                    "optimistic", ms.alias("mean_score")))
+    return spread.select(*by, "year", "month", "n_years",
+                         "pessimistic", (lo + (hi - lo) * ms / F.lit(100.0)).alias("expected"),
+                         "optimistic", ms.alias("mean_score"))
+
+
+def forecast_months(month_totals: DataFrame, scores: DataFrame, months: DataFrame,
+                    by: tuple[str, ...] = ("product_name",), default_score: float = 50.0) -> DataFrame:
+    """``forecast`` for every row (year, month) of ``months`` at once.
+
+    Each target month sees the same calendar month of earlier years only.
+    ``scores`` are monthly popularity scores; ``months`` is a short list.
+    """
+    past = lambda df: (df.withColumnRenamed("year", "_past")
+                       .join(F.broadcast(months.select("year", "month")), "month").where("_past < year"))
+    spread = (past(month_totals).groupBy("year", "month", *by)
+              .agg(F.count(F.lit(1)).alias("n_years"), F.min("items_sold").alias("pessimistic"),
+                   F.max("items_sold").alias("optimistic")))
+    mean = past(scores).groupBy("year", "month", "product_name").agg(F.avg("popularity_score").alias("mean_score"))
+    return _scenarios(spread.join(mean, ["year", "month", "product_name"], "left"), by, default_score)
 
 
-def restock(site_forecast: DataFrame, on_hand: DataFrame) -> DataFrame:
+def restock(site_forecast: DataFrame, on_hand: DataFrame,
+            by: tuple[str, ...] = ("product_name", "site_code")) -> DataFrame:
     """Items to restock per brand and site under each scenario, net of stock on hand."""
     oh = F.coalesce(F.col("on_hand"), F.lit(0)).cast("bigint")
 
     def need(c: str):
         return F.greatest(F.lit(0), F.ceil(F.col(c)).cast("bigint") - oh).cast("bigint")
 
-    return (site_forecast.join(on_hand, ["product_name", "site_code"], "left")
-            .select("product_name", "site_code", oh.alias("on_hand"),
+    return (site_forecast.join(on_hand, list(by), "left")
+            .select(*by, oh.alias("on_hand"),
                     need("pessimistic").alias("restock_pessimistic"),
                     need("expected").alias("restock_expected"),
                     need("optimistic").alias("restock_optimistic")))
 
 
-def brand_on_hand(products: DataFrame, latest_levels: DataFrame) -> DataFrame:
+def brand_on_hand(products: DataFrame, latest_levels: DataFrame,
+                  by: tuple[str, ...] = ("product_name", "site_code")) -> DataFrame:
     """Per brand and site: the latest levels of the brand's distinct SKUs, summed."""
     brand_skus = (products.where(F.col("brand_name").isNotNull())
                   .select(F.col("brand_name").alias("product_name"), "sku").distinct())
     return (brand_skus.join(latest_levels, "sku")
-            .groupBy("product_name", "site_code").agg(F.sum("level").alias("on_hand")))
+            .groupBy(*by).agg(F.sum("level").alias("on_hand")))

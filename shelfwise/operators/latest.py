@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.parsing import parse_date, parse_whole_number
+from shelfwise.functions.parsing import MICROS_PER_DAY, parse_date, parse_whole_number
 
 SALES_KEY = ["sale_date", "site_code", "sku"]
 FINAL_SALES = ["sale_date", "site_code", "sku", "quantity", "loaded_at"]
@@ -71,3 +71,23 @@ def correction_audit(pos_sales: DataFrame) -> DataFrame:
             .select(*SALES_KEY, "n_rows", "n_loads",
                     F.col("_first.q").alias("first_quantity"),
                     F.col("_final.quantity").alias("final_quantity")))
+
+
+def month_close_restatement(pos_sales: DataFrame, close_day: int = 4) -> DataFrame:
+    """Monthly items per site as known when the month closed, and as known now.
+
+    A month closes at 00:00 UTC on ``close_day`` of the next month.  Both
+    states of the keyed table come from one aggregation over the arrivals: the
+    latest arrival of a key, and the latest one before the close.
+    """
+    close = F.date_add(F.last_day("sale_date"), close_day)
+    in_time = F.unix_micros("loaded_at") < F.unix_date(close).cast("bigint") * MICROS_PER_DAY
+    keys = (typed_sales(pos_sales).groupBy(*SALES_KEY)
+            .agg(F.max(arrival_rank()).alias("_final"), F.max(F.when(in_time, arrival_rank())).alias("_closed")))
+    closed, final = F.col("_closed.quantity"), F.col("_final.quantity")
+    known = F.col("_closed").isNotNull()
+    return (keys.groupBy("site_code", F.year("sale_date").alias("year"), F.month("sale_date").alias("month"))
+            .agg(F.coalesce(F.sum(closed), F.lit(0)).alias("closed_items"),
+                 F.coalesce(F.sum(final), F.lit(0)).alias("final_items"),
+                 F.count(F.when(~known, 1)).alias("added_keys"),
+                 F.count(F.when(known & ~closed.eqNullSafe(final), 1)).alias("changed_keys")))

@@ -95,3 +95,28 @@ def late_arrivals(pos_sales: DataFrame, late_after_days: int = 2) -> DataFrame:
                  F.count(F.when(parse_date("date").isNull(), True)).alias("n_bad_date"),
                  F.count(F.when(F.col("_lag") > late_after_days, True)).alias("n_late"),
                  F.max("_lag").cast("int").alias("max_lag_days")))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
+    """One row per column of ``df``: rows, NULLs, distinct values and characters.
+
+    Values compare exactly.  ``n_chars`` counts the code points of a text
+    column (0 if it has no value) and is NULL for other columns.  Equal values
+    are counted before they are shuffled, so a value that most rows share
+    costs one row per task.
+    """
+    text = {name: kind == "string" for name, kind in df.dtypes}
+    as_text = {name: F.unix_micros(name).cast("string") if kind == "timestamp" else F.col(name).cast("string")
+               for name, kind in df.dtypes}
+    values = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("column"), as_text[name].alias("value")) for i, name in enumerate(df.columns)])).alias("_c"))
+    counts = values.groupBy("_c.column", "_c.value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("column").agg(
+        F.sum("n").alias("n_rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("n_null"),
+        F.count("value").alias("n_distinct"), F.sum(F.length("value") * F.col("n")).alias("n_chars"))
+    names = df.sparkSession.createDataFrame(
+        [(i, name, text[name]) for i, name in enumerate(df.columns)], "column int, column_name string, is_text boolean")
+    count = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+    return names.join(found, "column", "left").select(
+        "column_name", count("n_rows"), count("n_null"), count("n_distinct"),
+        F.when(F.col("is_text"), F.coalesce("n_chars", F.lit(0))).cast("bigint").alias("n_chars"))

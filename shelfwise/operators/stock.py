@@ -81,6 +81,23 @@ def latest_level_by(levels: DataFrame, as_of: dt.date) -> DataFrame:
             .groupBy(*PAIR).agg(F.max_by("level", "date").alias("level")))
 
 
+def latest_levels_by_each(levels: DataFrame, dates: list[dt.date]) -> DataFrame:
+    """(site_code, sku, stock_date, level): ``latest_level_by`` for each of ``dates`` in one pass.
+
+    A level is good from the first date it can serve until a newer one takes
+    over, so only one row per pair and period is kept before they are spread
+    over the dates.
+    """
+    dates = sorted(set(dates))
+    period = F.array_size(F.filter(F.array(*[F.lit(d) for d in dates]), lambda d: d < F.col("date")))
+    newest = (levels.where(F.col("date") <= F.lit(dates[-1]))
+              .groupBy(*PAIR, period.alias("_from")).agg(F.max_by("level", "date").alias("level")))
+    until = F.coalesce(F.lead("_from").over(Window.partitionBy(*PAIR).orderBy("_from")), F.lit(len(dates)))
+    return newest.withColumn("_until", until).select(
+        *PAIR, F.explode(F.slice(F.array(*[F.lit(d) for d in dates]), F.col("_from") + 1, F.col("_until") - F.col("_from")))
+        .alias("stock_date"), "level")
+
+
 def dead_stock(levels: DataFrame, sales: DataFrame, as_of: dt.date,
                quiet_days: int = 30) -> DataFrame:
     """Pairs holding stock on ``as_of`` with no positive sale in the last ``quiet_days``.

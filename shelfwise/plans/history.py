@@ -5,10 +5,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwise.operators import history, insights, stock
+from shelfwise.operators import history, insights, stock, summaries
 from shelfwise.plans import inputs, reports
-from shelfwise.plans.params import AS_OF, TARGET_MONTH, TARGET_YEAR
+from shelfwise.plans.params import AS_OF, REPLAY_FIRST, REPLAY_LAST, TARGET_MONTH, TARGET_YEAR
+from shelfwise.session import work_dir
 
 
 def sales_history_by_year(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -46,15 +48,28 @@ def product_trend(spark: SparkSession, root: str) -> DataFrame:
     return history.trend(planning_scores(spark, root))
 
 
+def stored_sales_months(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched sales per site, SKU and month, written once for the jobs that need them several times."""
+    path = work_dir(spark, "sales-months")
+    months = inputs.enriched_sales_by_month(spark, root)
+    months.write.parquet(path)
+    return spark.read.schema(months.schema).parquet(path)
+
+
+def _scores(months: DataFrame) -> DataFrame:
+    return insights.popularity(summaries.units_by_month(months), flat_top=100.0)
+
+
 def forecast_scenarios(spark: SparkSession, root: str, year: int = TARGET_YEAR,
                        month: int = TARGET_MONTH, as_of: dt.date | None = None) -> DataFrame:
     """Pessimistic, expected and optimistic items per brand for the target month.
 
-    Uses history up to ``as_of``, by default the day before the target month.
+    Uses the months that ended by ``as_of``, by default the day before the target month.
     """
     as_of = as_of or dt.date(year, month, 1) - dt.timedelta(days=1)
-    totals = history.brand_month_totals(inputs.refined_sales(spark, root), as_of)
-    return history.forecast(totals, popularity_history(spark, root, as_of), year, month, as_of)
+    months = stored_sales_months(spark, root)
+    return history.forecast(history.month_totals(months), history.popularity_history(_scores(months), as_of),
+                            year, month, as_of)
 
 
 def restock_plan(spark: SparkSession, root: str, year: int = TARGET_YEAR,
@@ -67,16 +82,41 @@ def restock_plan(spark: SparkSession, root: str, year: int = TARGET_YEAR,
     """
     stock_date = stock_date or dt.date(year, month, 1)
     as_of = as_of or dt.date(year, month, 1) - dt.timedelta(days=1)
-    totals = history.brand_month_totals(inputs.refined_sales(spark, root), as_of,
-                                        by=("product_name", "site_code"))
-    per_site = history.forecast(totals, popularity_history(spark, root, as_of), year, month,
-                                as_of, by=("product_name", "site_code"))
+    by = ("product_name", "site_code")
+    months = stored_sales_months(spark, root)
+    per_site = history.forecast(history.month_totals(months, by),
+                                history.popularity_history(_scores(months), as_of), year, month, as_of, by=by)
     latest = stock.latest_level_by(stock.day_levels(inputs.raw(spark, root, "stock_levels")),
                                    stock_date)
     on_hand = history.brand_on_hand(inputs.raw(spark, root, "products"), latest)
     return history.restock(per_site, on_hand)
 
 
+def restock_plan_replay(spark: SparkSession, root: str, first: dt.date = REPLAY_FIRST,
+                        last: dt.date = REPLAY_LAST) -> DataFrame:
+    """The restock plan of each month from ``first`` to ``last``, held against what was then sold.
+
+    Every month is planned from earlier years and the stock of its first day,
+    as ``restock_plan`` would have done then.  All months share one pass over
+    sales and one over stock.
+    """
+    starts = [dt.date(n // 12, n % 12 + 1, 1)
+              for n in range(first.year * 12 + first.month - 1, last.year * 12 + last.month)]
+    targets = spark.createDataFrame([(d.year, d.month, d) for d in starts], "year int, month int, stock_date date")
+    by = ("product_name", "site_code")
+    months = stored_sales_months(spark, root)
+    totals = history.month_totals(months, by)
+    levels = stock.latest_levels_by_each(stock.day_levels(inputs.raw(spark, root, "stock_levels")), starts)
+    on_hand = (history.brand_on_hand(inputs.raw(spark, root, "products"), levels, ("stock_date", *by))
+               .join(F.broadcast(targets), "stock_date").drop("stock_date"))
+    keys = ("year", "month", *by)
+    plan = history.restock(history.forecast_months(totals, _scores(months), targets, by), on_hand, keys)
+    sold = F.coalesce("items_sold", F.lit(0))
+    return (plan.join(totals, list(keys), "left")
+            .select(*plan.columns, sold.alias("items_sold"),
+                    F.greatest(sold - F.col("on_hand") - F.col("restock_expected"), F.lit(0)).alias("short_items")))
+
+
 # Reference SQL (DuckDB dialect) of these jobs over the raw tables; see inputs.
 _S = inputs.SHARED_CTES_SQL
 _DATED = """,
@@ -171,3 +211,31 @@ SELECT product_name, site_code, on_hand,
        CAST(greatest(0, CAST(ceil(e) AS BIGINT) - on_hand) AS BIGINT) AS restock_expected,
        CAST(greatest(0, CAST(ceil(o) AS BIGINT) - on_hand) AS BIGINT) AS restock_optimistic
 FROM f"""
+
+
+# One month's plan after the other, each from the rows of its own history.
+RESTOCK_PLAN_REPLAY_SQL = _S + _SCORES + """,
+targets AS (SELECT 2025 AS ty, CAST(range AS INTEGER) AS tm, make_date(2025, CAST(range AS INTEGER), 1) AS day1
+            FROM range(1, 13)),
+bm AS (SELECT product_name, site_code, year, month, sum(items_sold) AS items FROM refined_sales
+       WHERE product_name IS NOT NULL AND year IS NOT NULL GROUP BY ALL HAVING sum(items_sold) IS NOT NULL),
+fc AS (SELECT ty, tm, product_name, site_code, min(items) AS p, max(items) AS o
+       FROM targets JOIN bm ON month = tm AND year < ty GROUP BY ALL),
+ms AS (SELECT ty, tm, product_name, avg(popularity_score) AS score
+       FROM targets JOIN scores ON month = tm AND year < ty GROUP BY ALL),
+latest AS (SELECT ty, tm, site_code, sku, arg_max(level, date) AS level
+           FROM targets JOIN day_levels ON date <= day1 GROUP BY ALL),
+brand_skus AS (SELECT DISTINCT brand_name AS product_name, sku FROM products WHERE brand_name IS NOT NULL),
+oh AS (SELECT ty, tm, product_name, site_code, sum(level) AS on_hand
+       FROM brand_skus JOIN latest USING (sku) GROUP BY ALL),
+f AS (SELECT fc.*, CAST(coalesce(oh.on_hand, 0) AS BIGINT) AS on_hand,
+             p + (o - p) * coalesce(ms.score, 50.0) / 100.0 AS e, CAST(coalesce(bm.items, 0) AS BIGINT) AS items_sold
+      FROM fc LEFT JOIN ms USING (ty, tm, product_name) LEFT JOIN oh USING (ty, tm, product_name, site_code)
+      LEFT JOIN bm ON bm.product_name = fc.product_name AND bm.site_code = fc.site_code AND year = ty AND month = tm),
+r AS (SELECT *, CAST(greatest(0, p - on_hand) AS BIGINT) AS rp,
+             CAST(greatest(0, CAST(ceil(e) AS BIGINT) - on_hand) AS BIGINT) AS re,
+             CAST(greatest(0, o - on_hand) AS BIGINT) AS ro FROM f)
+SELECT ty AS year, tm AS month, product_name, site_code, on_hand, rp AS restock_pessimistic,
+       re AS restock_expected, ro AS restock_optimistic, items_sold,
+       CAST(greatest(0, items_sold - on_hand - re) AS BIGINT) AS short_items
+FROM r"""

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import latest, quality
+from shelfwise.operators import codes, latest, quality
 from shelfwise.plans import inputs
+from shelfwise.schemas import RAW_COLUMNS
 from shelfwise.session import work_dir
 from shelfwise.sources.keyed import KeyedTable
+from shelfwise.sources.tables import read_raw, write_extract
 
 SALES_TABLE_SCHEMA = ("sale_date date, site_code string, sku string, quantity bigint, "
                       "loaded_at timestamp")
@@ -32,7 +36,7 @@ def upsert_sales_batches(spark: SparkSession, pos_sales: DataFrame, table_path:
     committed batch is never applied twice.  The table does not depend on how
     batches are grouped into runs.  Returns the table after the merge.
     """
-    table = sales_table(spark, table_path)
+    table = sales_table(spark, table_path).resume()
     done = table.committed()
     typed = latest.typed_sales(pos_sales)
     pending = typed if done is None else typed.where(F.col("batch_id") > done)
@@ -81,6 +85,49 @@ def sales_quarantine(spark: SparkSession, root: str, out_root: str | None = None
     return spark.read.parquet(quarantine_path)
 
 
+def sales_code_repair(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Recover sales with mangled site or SKU codes, and set aside those that stay unknown.
+
+    One write below ``out_root`` makes two tables whose rows add up to the
+    input: ``resolved=true`` has all sales with two known codes, given as
+    listed, and ``resolved=false`` the others, unchanged.  The codes as
+    delivered and as repaired stand beside them.  Returns the raw rows having
+    a code that isn't listed, with the repaired codes (NULL if unknown).
+    """
+    path = f"{(out_root or work_dir(spark, 'sales-codes')).rstrip('/')}/sales"
+    raw = inputs.raw(spark, root, "pos_sales")
+    found = codes.with_listed_codes(raw, inputs.raw(spark, root, "sites"), inputs.raw(spark, root, "products"))
+    both = F.col("fixed_site_code").isNotNull() & F.col("fixed_sku").isNotNull()
+    served = {c: F.when(both, F.col(f"fixed_{c}")).otherwise(F.col(c)).alias(c) for c in ("site_code", "sku")}
+    (found.select(*[served.get(c, F.col(c)) for c in raw.columns],
+                  F.col("site_code").alias("delivered_site_code"), F.col("sku").alias("delivered_sku"),
+                  "fixed_site_code", "fixed_sku", both.alias("resolved"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("resolved").parquet(path))
+    written = spark.read.parquet(path)
+    exact = (F.col("delivered_site_code").eqNullSafe(F.col("fixed_site_code"))
+             & F.col("delivered_sku").eqNullSafe(F.col("fixed_sku")) & F.col("resolved"))
+    return written.where(~exact).select(
+        "date", F.col("delivered_site_code").alias("site_code"), F.col("delivered_sku").alias("sku"),
+        "quantity", "loaded_at", "batch_id", "fixed_site_code", "fixed_sku")
+
+
+EXTRACTS = ("products", "sites", "pos_sales", "stock_levels")
+
+
+def csv_extract_intake(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
+    """Store the raw tables as CSV extracts, load them back and profile every column.
+
+    The folder written is a raw root of its own: every job takes it as input.
+    """
+    out = out_root or work_dir(spark, "extracts")
+    profiles = []
+    for name in EXTRACTS:
+        write_extract(inputs.raw(spark, root, name), out, name)
+        profiles.append(quality.column_profile(read_raw(spark, out, name, "lines.csv"))
+                        .select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, profiles)
+
+
 # Reference SQL (DuckDB dialect) of these jobs over the raw tables; see inputs.
 INCREMENTAL_SALES_UPSERT_SQL = inputs.SHARED_CTES_SQL + "SELECT * FROM final_sales"
 
@@ -96,3 +143,27 @@ SELECT date, site_code, sku, quantity, loaded_at, batch_id, reason FROM (
   FROM flagged)
 WHERE reason IS NOT NULL"""
 
+
+
+CSV_EXTRACT_INTAKE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null, "
+    f"count(DISTINCT {c}) AS n_distinct, "
+    + ("CAST(NULL AS BIGINT)" if c in ("loaded_at", "batch_id") else f"CAST(coalesce(sum(length({c})), 0) AS BIGINT)")
+    + f" AS n_chars FROM {t}" for t in EXTRACTS for c in RAW_COLUMNS[t])
+
+SALES_CODE_REPAIR_SQL = """
+WITH site_forms AS (
+  SELECT upper(trim(site_code, ' ' || chr(9) || chr(10) || chr(13))) AS form, min(site_code) AS code
+  FROM sites WHERE site_code IS NOT NULL GROUP BY 1 HAVING count(DISTINCT site_code) = 1),
+sku_forms AS (
+  SELECT ltrim(trim(sku, ' ' || chr(9) || chr(10) || chr(13)), '0') AS form, min(sku) AS code
+  FROM products WHERE sku IS NOT NULL GROUP BY 1 HAVING count(DISTINCT sku) = 1),
+fixed AS (
+  SELECT p.*,
+         CASE WHEN p.site_code IN (SELECT site_code FROM sites) THEN p.site_code ELSE s.code END AS fixed_site_code,
+         CASE WHEN p.sku IN (SELECT sku FROM products) THEN p.sku ELSE k.code END AS fixed_sku
+  FROM pos_sales p
+  LEFT JOIN site_forms s ON upper(trim(p.site_code, ' ' || chr(9) || chr(10) || chr(13))) = s.form
+  LEFT JOIN sku_forms k ON ltrim(trim(p.sku, ' ' || chr(9) || chr(10) || chr(13)), '0') = k.form)
+SELECT date, site_code, sku, quantity, loaded_at, batch_id, fixed_site_code, fixed_sku FROM fixed
+WHERE fixed_site_code IS DISTINCT FROM site_code OR fixed_sku IS DISTINCT FROM sku"""

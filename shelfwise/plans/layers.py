@@ -53,7 +53,7 @@ def build_trusted(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def raw_to_trusted(spark: SparkSession, raw_root: str, trusted_root: str | None = None,
-                   fmt: str = "parquet", raw_fmt: str = "parquet") -> DataFrame:
+                   fmt: str = "parquet", raw_fmt: str | None = None) -> DataFrame:
     """Standardise the raw extracts and write the four trusted tables.
 
     Returns (table_name, row_count) of the written tables.
@@ -126,6 +126,30 @@ def trusted_to_refined(spark: SparkSession, trusted_root: str, refined_root: str
     return written_counts(spark, out, REFINED_TABLES, fmt)
 
 
+REFINED_TYPES = {
+    "summary_sales_month": "month int, year int, product_name string, items_sold bigint",
+    "summary_sales_per_weekday": "weekday_name string, month int, year int, product_name string, items_sold bigint",
+    "monthly_popularity_score": ("month int, year int, product_name string, total_units_sold bigint, "
+                                 "min_sold bigint, max_sold bigint, popularity_score double"),
+    "special_days_for_sales": ("year int, month int, day int, daily_sales bigint, "
+                               "monthly_lower_bound double, monthly_upper_bound double"),
+    "summary_no_stock_days": "product_name string, country_name string, count bigint",
+}
+
+
+def read_refined(spark: SparkSession, refined_root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The refined tables stored below ``refined_root``, typed also when stored as CSV."""
+    tables = {}
+    for name in REFINED_TABLES:
+        columns = {"sales": REFINED_SALES, "stock": REFINED_STOCK}.get(name)
+        ddl = _ddl(columns) if columns else REFINED_TYPES[name]
+        df = read_layer(spark, refined_root, name, fmt, columns, ddl)
+        if fmt == "csv":
+            df = df.select(*[F.col(c).try_cast(t).alias(c) for c, t in (part.split(" ") for part in ddl.split(", "))])
+        tables[name] = df
+    return tables
+
+
 def serving_types(columns: list[str]) -> list[tuple[str, str]]:
     """Declared types of the refined serving columns (CSV hands back text)."""
     ints = {"year", "month", "day", "units_per_package"}

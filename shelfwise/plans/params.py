@@ -8,6 +8,8 @@ HISTORY_END = dt.date(2025, 12, 31)
 # Cutoff of history-based answers and the month they plan for.
 AS_OF = dt.date(2025, 12, 31)
 TARGET_YEAR, TARGET_MONTH = 2026, 1
+# Months whose restock plan is replayed.
+REPLAY_FIRST, REPLAY_LAST = dt.date(2025, 1, 1), dt.date(2025, 12, 1)
 # Planning horizon of the demand plan and the stock ledger.
 HORIZON_START = dt.date(2026, 1, 1)
 HORIZON_END = dt.date(2026, 3, 31)

@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators import approx, latest, quality, stock, trends
+from shelfwise.operators import approx, latest, movements, quality, stock, trends
 from shelfwise.plans import inputs
-from shelfwise.plans.params import AS_OF
+from shelfwise.plans.params import AS_OF, HISTORY_END, HISTORY_START
 
 
 def final_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -61,6 +61,32 @@ def stockout_alerts(spark: SparkSession, root: str) -> DataFrame:
     return stock.stockout_alerts(day_levels(spark, root))
 
 
+def pair_days(spark: SparkSession, root: str) -> DataFrame:
+    """Known stock level and items sold per site, SKU and day."""
+    return movements.pair_days(inputs.raw(spark, root, "stock_levels"), inputs.raw(spark, root, "pos_sales"))
+
+
+def stockout_lost_sales(spark: SparkSession, root: str, start: dt.date = HISTORY_START,
+                        end: dt.date = HISTORY_END) -> DataFrame:
+    """Items each site failed to sell for lack of stock, from the same weekdays before."""
+    return movements.stockout_lost_sales(pair_days(spark, root), start, end)
+
+
+def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Items that arrived or vanished unexplained, per site, SKU and month."""
+    return movements.stock_reconciliation(pair_days(spark, root))
+
+
+def stock_transfer_plan(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Transfers of each SKU from sites with spare stock to sites that will run short."""
+    return movements.stock_transfers(day_levels(spark, root), final_sales(spark, root), as_of)
+
+
+def month_close_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly items per site at the month's close and now, with the keys that made the difference."""
+    return latest.month_close_restatement(inputs.raw(spark, root, "pos_sales"))
+
+
 def sales_orphans(spark: SparkSession, root: str) -> DataFrame:
     """Raw sales rows whose site or SKU matches no dimension row."""
     return quality.sales_orphans(inputs.raw(spark, root, "pos_sales"),
@@ -201,3 +227,63 @@ SELECT site_code, sku, date AS alert_date, previous_date, previous_level FROM (
   SELECT *, lag(date) OVER w AS previous_date, lag(level) OVER w AS previous_level
   FROM day_levels WINDOW w AS (PARTITION BY site_code, sku ORDER BY date))
 WHERE level = 0 AND previous_level > 0"""
+
+
+_PAIR_DAYS = """,
+pair_days AS (
+  SELECT d.site_code, d.sku, d.date, d.level, coalesce(f.quantity, 0) AS sold
+  FROM day_levels d LEFT JOIN final_sales f
+    ON d.site_code = f.site_code AND d.sku = f.sku AND d.date = f.sale_date)"""
+
+STOCKOUT_LOST_SALES_SQL = _S + _PAIR_DAYS + """,
+outs AS (SELECT * FROM pair_days WHERE level = 0 AND date BETWEEN DATE '2021-01-01' AND DATE '2025-12-31'),
+usual AS (
+  SELECT o.site_code, o.sku, o.date, greatest(0, avg(c.sold) - any_value(o.sold)) AS lost
+  FROM outs o JOIN pair_days c ON o.site_code = c.site_code AND o.sku = c.sku AND c.level > 0
+   AND o.date - c.date IN (7, 14, 21, 28, 35, 42, 49, 56)
+  GROUP BY o.site_code, o.sku, o.date)
+SELECT o.site_code, o.sku, CAST(year(o.date) AS INTEGER) AS year, count(*) AS stockout_days,
+       count(u.date) AS estimated_days, sum(u.lost) AS lost_items
+FROM outs o LEFT JOIN usual u ON o.site_code = u.site_code AND o.sku = u.sku AND o.date = u.date
+GROUP BY o.site_code, o.sku, year(o.date)"""
+
+STOCK_RECONCILIATION_SQL = _S + _PAIR_DAYS + """,
+gaps AS (
+  SELECT a.site_code, a.sku, a.date, a.sold, greatest(b.level, 0) - greatest(a.level, 0) + a.sold AS gap
+  FROM pair_days a JOIN pair_days b ON a.site_code = b.site_code AND a.sku = b.sku AND b.date = a.date + 1)
+SELECT site_code, sku, CAST(year(date) AS INTEGER) AS year, CAST(month(date) AS INTEGER) AS month,
+       count(*) AS n_days, sum(sold) AS items_sold, sum(greatest(gap, 0)) AS net_receipts,
+       sum(greatest(-gap, 0)) AS net_losses
+FROM gaps GROUP BY site_code, sku, year(date), month(date)"""
+
+# The overlap of a sender's and a receiver's stretch, found by comparing all pairs of a SKU.
+STOCK_TRANSFER_PLAN_SQL = _S + """,
+recent AS (SELECT site_code, sku, greatest(sum(quantity), 0) AS sold FROM final_sales
+           WHERE sale_date BETWEEN DATE '2025-12-04' AND DATE '2025-12-31' GROUP BY site_code, sku),
+balance AS (
+  SELECT d.site_code, d.sku, greatest(d.level, 0) - CAST(ceil(coalesce(r.sold, 0) / 2) AS BIGINT) AS b
+  FROM day_levels d LEFT JOIN recent r ON d.site_code = r.site_code AND d.sku = r.sku
+  WHERE d.date = DATE '2025-12-31'),
+line AS (
+  SELECT site_code, sku, b > 0 AS gives, abs(b) AS amount,
+         sum(abs(b)) OVER (PARTITION BY sku, b > 0 ORDER BY abs(b) DESC, site_code ROWS UNBOUNDED PRECEDING) AS up_to
+  FROM balance WHERE b <> 0)
+SELECT g.sku, g.site_code AS from_site, t.site_code AS to_site,
+       CAST(least(g.up_to, t.up_to) - greatest(g.up_to - g.amount, t.up_to - t.amount) AS BIGINT) AS items
+FROM line g JOIN line t ON g.sku = t.sku AND g.gives AND NOT t.gives
+WHERE least(g.up_to, t.up_to) > greatest(g.up_to - g.amount, t.up_to - t.amount)"""
+
+MONTH_CLOSE_RESTATEMENT_SQL = _S + """,
+closed AS (
+  SELECT sale_date, site_code, sku, quantity FROM (
+    SELECT *, row_number() OVER (PARTITION BY sale_date, site_code, sku
+                                 ORDER BY loaded_at DESC, quantity DESC NULLS LAST) AS rn
+    FROM typed_sales
+    WHERE sale_date IS NOT NULL AND timezone('UTC', loaded_at) < last_day(sale_date) + 4) WHERE rn = 1)
+SELECT f.site_code, CAST(year(f.sale_date) AS INTEGER) AS year, CAST(month(f.sale_date) AS INTEGER) AS month,
+       coalesce(sum(c.quantity), 0) AS closed_items, coalesce(sum(f.quantity), 0) AS final_items,
+       count(*) FILTER (WHERE c.sale_date IS NULL) AS added_keys,
+       count(*) FILTER (WHERE c.sale_date IS NOT NULL AND c.quantity IS DISTINCT FROM f.quantity) AS changed_keys
+FROM final_sales f LEFT JOIN closed c
+  ON f.sale_date = c.sale_date AND f.site_code = c.site_code AND f.sku = c.sku
+GROUP BY f.site_code, year(f.sale_date), month(f.sale_date)"""

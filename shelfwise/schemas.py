@@ -20,6 +20,19 @@ RAW_COLUMNS: dict[str, list[str]] = {
     "stock_movements": ["site_code", "sku", "date", "demand", "retention", "receipts"],
 }
 
+# Raw columns that aren't text; extracts stored as text get these types back.
+RAW_TYPES: dict[str, dict[str, str]] = {
+    "pos_sales": {"loaded_at": "timestamp", "batch_id": "bigint"},
+    "calendar_events": {"priority": "bigint", "event_date": "date", "factor": "double"},
+    "weekday_factors": {"weekday": "int", "factor": "double"},
+    "season_factors": {"month": "int", "factor": "double"},
+    "product_factors": {"factor": "double"},
+    "site_factors": {"factor": "double"},
+    "base_demand": {"date": "date", "base": "double", "adjustment": "double"},
+    "stock_movements": {"date": "date", "demand": "bigint", "retention": "double",
+                        "receipts": "bigint"},
+}
+
 RAW_SALES_SCHEMA = T.StructType([
     T.StructField("date", T.StringType()),
     T.StructField("site_code", T.StringType()),

@@ -1,5 +1,5 @@
 """Readers and writers: raw extracts, layer tables, lookups and JDBC."""
 
-from shelfwise.sources.tables import read_raw, read_layer, write_layer, load_raw_tables
+from shelfwise.sources.tables import read_layer, read_raw, write_extract, write_layer
 
-__all__ = ["read_raw", "read_layer", "write_layer", "load_raw_tables"]
+__all__ = ["read_layer", "read_raw", "write_extract", "write_layer"]

@@ -15,8 +15,10 @@ steps::
     2. replace the touched partitions from ``_staging``
     3. record the run as committed
 
-Opening the table first finishes a run that is ready but not committed, so
-the only good copy of half-replaced months is never overwritten.  A rerun of
+A writer first finishes a run that is ready but not committed, so the only
+good copy of half-replaced months is never overwritten.  A reader writes
+nothing: it takes the months of such a run from ``_staging`` and all others
+from the table.  A rerun of
 a committed run changes nothing.  Any other rerun starts over, and since the
 winner of a key is a maximum, re-merging rows that already made it into the
 table yields the same table.  The record keeps each writer's last run; it is
@@ -56,15 +58,22 @@ class KeyedTable:
         self.schema = schema
         self.columns = [f.strip().split(" ")[0] for f in schema.split(",")]
         self.keys, self.order, self.date_col = keys, order, date_col
-        # Read once; this object keeps track of the runs it records itself.
+        self._load()
+
+    def _load(self) -> None:
+        """Take over the recorded progress: the last run of each writer, and a run that is ready."""
         records = [r for slot in (0, 1)
-                   for r in read_if_present(spark, f"{self.path}/_progress/{slot}", PROGRESS).collect()]
+                   for r in read_if_present(self.spark, f"{self.path}/_progress/{slot}", PROGRESS).collect()]
         self.number = max((r.number for r in records), default=0)
         latest = [r for r in records if r.number == self.number]
         self._runs = {r.writer: r.run for r in latest if not r.ready}
-        for r in latest:
-            if r.ready:
-                self.publish(r.run, r.writer)
+        self._ready = next(((r.run, r.writer) for r in latest if r.ready), None)
+
+    def resume(self) -> KeyedTable:
+        """Finish a run that stopped between its steps; for writers only."""
+        if self._ready:
+            self.publish(*self._ready)
+        return self
 
     @property
     def data_path(self) -> str:
@@ -85,12 +94,23 @@ class KeyedTable:
         return read_if_present(self.spark, self.data_path, f"{self.schema}, {PARTITION} int")
 
     def read(self) -> DataFrame:
-        """The current table (empty with no committed run)."""
-        return self._stored().select(*self.columns)
+        """The current table (empty without any run), with the months of a ready run."""
+        self._load()
+        if not self._ready:
+            return self._stored().select(*self.columns)
+        staged = self._staged()
+        # At most one value for each calendar month.
+        months = [r[0] for r in staged.select(PARTITION).distinct().collect()]
+        replaced = F.coalesce(F.col(PARTITION).isin([m for m in months if m is not None]), F.lit(None in months))
+        return self._stored().where(~replaced).unionByName(staged).select(*self.columns)
+
+    def _staged(self) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {PARTITION} int").parquet(self.staging_path)
 
     def _record(self, run_id: int, writer: str, ready: bool) -> None:
         if not ready:
             self._runs[writer] = run_id
+        self._ready = (run_id, writer) if ready else None
         self.number += 1
         rows = [(self.number, w, r, False) for w, r in self._runs.items()] + [(self.number, writer, run_id, True)] * ready
         (self.spark.createDataFrame(rows, PROGRESS).coalesce(1).write.mode("overwrite")
@@ -98,6 +118,7 @@ class KeyedTable:
 
     def merge(self, rows: DataFrame, run_id: int, writer: str = "batches") -> None:
         """Merge ``rows`` (with ``columns``) as run ``run_id`` of ``writer``; see module doc."""
+        self.resume()
         if run_id <= self._runs.get(writer, run_id - 1):
             return
         if self.stage(rows, run_id, writer):
@@ -131,9 +152,7 @@ class KeyedTable:
 
     def publish(self, run_id: int, writer: str = "batches") -> None:
         """Steps 2 and 3: replace the touched partitions from ``_staging``, then commit."""
-        staged = (self.spark.read.schema(f"{self.schema}, {PARTITION} int")
-                  .parquet(self.staging_path))
-        (staged.select(*self.columns, PARTITION).write.mode("overwrite")
+        (self._staged().select(*self.columns, PARTITION).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(self.data_path))
         self._record(run_id, writer, ready=False)

@@ -10,10 +10,11 @@ is re-typed on read.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.schemas import RAW_COLUMNS, TRUSTED_TYPES
+from shelfwise.functions.parsing import ISO_DATE_PATTERN
+from shelfwise.schemas import RAW_COLUMNS, RAW_TYPES, TRUSTED_TYPES
 
 
 # CSV layer tables keep text exactly: padded codes are not trimmed, and what a
@@ -42,24 +43,69 @@ def _from_csv_text(df: DataFrame) -> DataFrame:
     return df.withColumns({name: one(name) for name, kind in df.dtypes if kind == "string"})
 
 
+# Extracts may be stored as Parquet, as line-safe CSV (written by
+# ``write_extract``) or as the CSV that other tools export, looked for in this
+# order.  The format is also the file name's ending.
+EXTRACT_FORMATS = ("parquet", "lines.csv", "csv")
+# Plain CSV: values in quotes may hold commas, doubled quotes and line breaks.
+# A file with line breaks inside values can't be split, so one task reads it.
+# An empty value is NULL, and a pair of quotes is an empty text.
+PLAIN_CSV_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "nullValue": "\\N"}
+TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def raw_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one raw extract ``<root>/<name>.<fmt>`` with its columns bound by name."""
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", True).option("inferSchema", False)
-    df = reader.load(raw_path(root, name, fmt))
-    columns = RAW_COLUMNS.get(name)
-    return df.select(*columns) if columns else df
+def _typed(column: str, kind: str) -> Column:
+    """Extract text as ``kind``; a time without a zone is UTC whatever the session's zone."""
+    text = F.col(column)
+    if kind == "timestamp":
+        text = (F.when(text.rlike(r"[ T][0-9:.]+$"), F.concat(text, F.lit("Z")))
+                .when(text.rlike(ISO_DATE_PATTERN), F.concat(text, F.lit("T00:00:00Z"))).otherwise(text))
+    return text.try_cast(kind).alias(column)
 
 
-def load_raw_tables(spark: SparkSession, root: str, names: list[str] | None = None,
-                    fmt: str = "parquet") -> dict[str, DataFrame]:
-    """Lazily bind several raw extracts, keyed by table name."""
-    return {n: read_raw(spark, root, n, fmt) for n in (names or list(RAW_COLUMNS))}
+def read_raw(spark: SparkSession, root: str, name: str, fmt: str | None = None) -> DataFrame:
+    """Read one raw extract ``<root>/<name>.<fmt>`` with its columns bound by name.
+
+    ``fmt`` is one of EXTRACT_FORMATS; by default the first that exists.  In
+    CSV, files of one extract must agree on their header; another order of
+    columns in a later file is an error, never a silent shift.
+    """
+    if fmt is None:
+        for fmt in EXTRACT_FORMATS[:-1]:
+            try:
+                return read_raw(spark, root, name, fmt)
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+        fmt = EXTRACT_FORMATS[-1]
+    path, columns = raw_path(root, name, fmt), RAW_COLUMNS.get(name)
+    if fmt == "parquet":
+        df = spark.read.parquet(path)
+        return df.select(*columns) if columns else df
+    if fmt == "lines.csv":
+        df = _from_csv_text(spark.read.options(**CSV_OPTIONS, enforceSchema="false").csv(path))
+    else:
+        df = spark.read.options(**PLAIN_CSV_OPTIONS, enforceSchema="false").csv(path)
+    types = RAW_TYPES.get(name, {})
+    return df.select(*[_typed(c, types[c]) if c in types else F.col(c) for c in columns or df.columns])
+
+
+def write_extract(df: DataFrame, root: str, name: str) -> str:
+    """Write ``df`` as the line-safe CSV extract ``<root>/<name>.lines.csv``; nothing is lost.
+
+    The files have a header and one record per line, so Spark splits large
+    ones.  Line breaks and backslashes inside a text are written as a
+    backslash and a letter, and so is an empty text, which tells it from NULL.
+    Timestamps keep their microseconds and are in UTC.
+    """
+    path = raw_path(root, name, "lines.csv")
+    (_to_csv_text(df).write.mode("overwrite").options(**CSV_OPTIONS, timestampFormat=TIMESTAMP_TEXT, timeZone="UTC")
+     .csv(path))
+    return path
 
 
 def layer_path(root: str, name: str) -> str:

@@ -43,7 +43,7 @@ def start_sales_ingest(spark: SparkSession, source_dir: str, table_path: str,
     so a replayed micro-batch is not applied twice, and a new checkpoint on an
     existing table starts with numbers of its own.
     """
-    table = sales_table(spark, table_path)
+    table = sales_table(spark, table_path).resume()
     typed = latest.typed_sales(read_sales_stream(spark, source_dir, max_files_per_trigger))
 
     def merge(batch: DataFrame, epoch: int) -> None:
@@ -79,7 +79,7 @@ def start_daily_brand_totals(spark: SparkSession, source_dir: str, products: Dat
               .groupBy("sale_date", "product_name")
               .agg(F.sum("quantity").alias("items_sold"))
               .select("sale_date", "product_name", "items_sold"))
-    table = brand_totals_table(spark, table_path)
+    table = brand_totals_table(spark, table_path).resume()
 
     def merge(batch: DataFrame, epoch: int) -> None:
         # The table's own count of runs orders them, also across checkpoints.

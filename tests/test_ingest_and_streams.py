@@ -250,3 +250,18 @@ def test_counts_of_one_day_in_two_files_decide_together(spark, scratch):
     assert [tuple(r) for r in alerts] == [("S1", "k", dt.date(2024, 1, 2), dt.date(2024, 1, 1), 4)]
     late = stock_stream.read_late_counts(spark, f"{scratch}/a").collect()
     assert [tuple(r) for r in late] == [("S1", "k", dt.date(2024, 1, 1), 9)]
+
+
+def test_readers_of_a_stopped_run_write_nothing(spark, scratch):
+    # Made-up sales: run 2 stopped after its months were staged.
+    row = lambda month, n: (dt.date(2024, month, 1), "DE1", "00000001", n, dt.datetime(2024, month, 2, 12))
+    frame = lambda *rows: spark.createDataFrame(rows, ingest.SALES_TABLE_SCHEMA)
+    table = ingest.sales_table(spark, f"{scratch}/t")
+    table.merge(frame(row(1, 5), row(2, 5)), 1)
+    table.stage(frame(row(2, 6)), 2)
+    files = lambda: sorted((d, f, os.stat(os.path.join(d, f)).st_mtime_ns) for d, _, fs in os.walk(scratch) for f in fs)
+    before = files()
+    reader = ingest.sales_table(spark, f"{scratch}/t")
+    assert sorted(r.quantity for r in reader.read().collect()) == [5, 6]
+    assert files() == before
+    assert sorted(r.quantity for r in reader.resume().read().collect()) == [5, 6] and reader.committed() == 2
