@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm import (
-    decontamination, fingerprints, language_model, mixing, near_duplicates, repeated_passages, secret_scan,
-    token_counts, toxicity, warc,
+    decontamination, fingerprints, language_model, mixing, near_duplicates, nearest, ranked_search, repeated_passages,
+    secret_scan, token_counts, toxicity, vectors, warc, whitening,
 )
 from shelfwise.session import work_dir
 
@@ -84,3 +84,35 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """One row (doc_id, item_id, covered) for each benchmark item that a document repeats."""
     found = decontamination.benchmark_matches(table(spark, root, "documents"), table(spark, root, "benchmark"))
     return found.select(F.col("row").alias("doc_id"), F.col("item").alias("item_id"), "covered")
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best documents for each benchmark item."""
+    index = ranked_search.build_index(table(spark, root, "documents"))
+    return ranked_search.search(index, table(spark, root, "benchmark").select("item_id", "text").distinct())
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth one."""
+    rows = table(spark, root, "embeddings")
+    return nearest.nearest(rows, rows.where("vec_id % 20 = 0"), 20)
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector on the first 16 principal components, one row for each component.
+
+    Entries are rounded down to 64ths and moved to positive whole numbers, which
+    makes counts and sums exact.
+    """
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("bigint") + 1_000_000)
+    rows = table(spark, root, "embeddings").select("vec_id", F.when(vectors.finite("embedding"), whole).alias("x"))
+    fit = whitening.fit_whitening(rows, "x", 16)
+    schema = ("vec_id bigint, component int, n bigint, deviation bigint, whitened double, explained double, "
+              "identity_error double")
+    if fit is None or not len(fit.eigenvalues):
+        return spark.createDataFrame([], schema)
+    shares = F.array(*[F.lit(float(e / fit.total)) for e in fit.eigenvalues])
+    return (whitening.with_whitened(rows, "x", fit, "vec_id")
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(fit.n).cast("bigint").alias("n"), "deviation",
+                    "whitened", shares[F.col("at")].alias("explained"), F.lit(fit.identity_error).alias("identity_error")))
