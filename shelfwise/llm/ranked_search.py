@@ -37,7 +37,9 @@ _VALUE = np.random.default_rng(20240611).integers(1, 1 << 63, 256, dtype=np.uint
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 # Text that one block of the index covers, and terms of the searches that are answered together.
-BLOCK_BYTES, SEARCH_TERMS = 1 << 23, 1 << 20
+BLOCK_BYTES, SEARCH_TERMS = 1 << 22, 1 << 20
+# Cells, terms times documents, that are searched at a time within a block.
+SEARCH_CELLS = 1 << 20
 # Ranges that each search opens first; every further round opens twice as many.
 OPENED = 32
 
@@ -175,6 +177,21 @@ def best_columns(grid: Grid, rows: np.ndarray, weights: np.ndarray, bounds: np.n
     return search[good], column[good], score[good]
 
 
+def _in_parts(grid: Grid, rows: np.ndarray, weights: np.ndarray, bounds: np.ndarray, k: int, least: np.ndarray,
+              terms: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``best_columns`` for a few searches at a time, with about ``terms`` terms together."""
+    found, first = [], 0
+    while first < len(least):
+        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + terms, "right")) - 1)
+        end = min(end, len(least))
+        mine = slice(bounds[first], bounds[end])
+        search, column, score = best_columns(grid, rows[mine], weights[mine], bounds[first:end + 1] - bounds[first], k,
+                                             least[first:end])
+        found.append((search + first, column, score))
+        first = end
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def _sums(values: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Sums of consecutive stretches of ``values`` with the given sizes."""
     running = np.append(0, np.cumsum(values))
@@ -374,7 +391,8 @@ def _search_group(index: SearchIndex, names: list, item_terms: list[np.ndarray],
                 mine = np.flatnonzero(rows[term] >= 0)
                 bounds = np.searchsorted(owner[mine], np.arange(len(names) + 1))
                 grid = Grid.unpack(block["bits"].as_py(), block["falls"].as_py())
-                item, column, score = best_columns(grid, rows[term[mine]], weight[term[mine]], bounds, k, least)
+                item, column, score = _in_parts(grid, rows[term[mine]], weight[term[mine]], bounds, k, least,
+                                                SEARCH_CELLS // len(block["ids"]))
                 ids = block["ids"].values
                 new = (item, score, ids.is_null().to_numpy(zero_copy_only=False)[column].astype(np.int64),
                        ids.fill_null(0).to_numpy()[column])
