@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,15 +90,20 @@ class Grid:
         return cls(quarters[::-1], maxima[::-1])
 
     def pack(self) -> tuple[bytes, bytes]:
-        """One bit for each quarter of each node, and the maxima as what they fall below their parent's."""
+        """One bit for each quarter of each node, and the maxima as what they fall below their parent's.
+
+        Most of these are 0, so both compress well, the numbers byte by byte.
+        """
         bits = np.packbits(np.concatenate([q.ravel() for q in self.quarters]))
         falls = [self.maxima[0]] + [np.repeat(up, q.sum(1)) - low
                                     for up, low, q in zip(self.maxima, self.maxima[1:], self.quarters)]
-        return bits.tobytes(), np.concatenate(falls).astype(np.int32).tobytes()
+        falls = np.concatenate(falls).astype(np.int32).view(np.uint8).reshape(-1, 4)
+        return zstandard.compress(bits.tobytes(), 1), zstandard.compress(falls.T.tobytes(), 1)
 
     @classmethod
     def unpack(cls, bits: bytes, falls: bytes) -> Grid:
-        flags, falls = np.unpackbits(np.frombuffer(bits, np.uint8)).view(bool), np.frombuffer(falls, np.int32)
+        flags = np.unpackbits(np.frombuffer(zstandard.decompress(bits), np.uint8)).view(bool)
+        falls = np.frombuffer(zstandard.decompress(falls), np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
         quarters, maxima, at, seen = [], [falls[:1].astype(np.int64)], 0, 1
         while seen < len(falls):
             q = flags[at:at + 4 * len(maxima[-1])].reshape(-1, 4)
