@@ -23,14 +23,6 @@ def month_totals(enriched_by_month: DataFrame, by: tuple[str, ...] = ("product_n
             .where(F.col("items_sold").isNotNull()))
 
 
-def dated_brand_rows(refined_sales: DataFrame, as_of: dt.date) -> DataFrame:
-    """Serving rows with a full date and a brand, dated on or before ``as_of``."""
-    return (refined_sales
-            .where(F.col("year").isNotNull() & F.col("month").isNotNull()
-                   & F.col("day").isNotNull() & F.col("product_name").isNotNull())
-            .where(F.make_date("year", "month", "day") <= F.lit(as_of)))
-
-
 def _spread(df: DataFrame, keys: list[str], value: str) -> DataFrame:
     return (df.groupBy(*keys)
             .agg(F.count(F.lit(1)).alias("n_years"), F.sum(value).alias("total"),
@@ -38,29 +30,20 @@ def _spread(df: DataFrame, keys: list[str], value: str) -> DataFrame:
                  F.min(value).alias("min"), F.max(value).alias("max")))
 
 
-def history_by_year(refined_sales: DataFrame, as_of: dt.date) -> DataFrame:
-    """Items per brand and year up to ``as_of``; a year of only NULL items gives NULL."""
-    return (dated_brand_rows(refined_sales, as_of)
+def history_by_year(enriched: DataFrame) -> DataFrame:
+    """Items per brand and year; a year of only NULL items gives NULL."""
+    return (enriched.where(F.col("product_name").isNotNull())
             .groupBy("product_name", "year").agg(F.sum("items_sold").alias("items_sold")))
 
 
-def brand_month_totals(refined_sales: DataFrame, as_of: dt.date,
-                       by: tuple[str, ...] = ("product_name",)) -> DataFrame:
-    """Items per ``by`` keys, year and month up to ``as_of``; NULL totals dropped."""
-    return (dated_brand_rows(refined_sales, as_of)
-            .groupBy(*by, "year", "month").agg(F.sum("items_sold").alias("items_sold"))
-            .where(F.col("items_sold").isNotNull()))
-
-
-def history_by_month(refined_sales: DataFrame, as_of: dt.date) -> DataFrame:
+def history_by_month(enriched: DataFrame) -> DataFrame:
     """Per brand and calendar month: count, sum, mean, median, min, max across years."""
-    return _spread(brand_month_totals(refined_sales, as_of), ["product_name", "month"],
-                   "items_sold")
+    return _spread(month_totals(enriched), ["product_name", "month"], "items_sold")
 
 
-def history_by_day(refined_sales: DataFrame, as_of: dt.date) -> DataFrame:
+def history_by_day(enriched: DataFrame) -> DataFrame:
     """Per brand and calendar day (month, day): the same statistics across years."""
-    daily = (dated_brand_rows(refined_sales, as_of)
+    daily = (enriched.where(F.col("product_name").isNotNull())
              .groupBy("product_name", "year", "month", "day")
              .agg(F.sum("items_sold").alias("items_sold"))
              .where(F.col("items_sold").isNotNull()))

@@ -7,57 +7,38 @@ be a window aggregate::
     next_stock[t] = max(0, floor((stock[t] - sold[t]) * retention[t]) + receipts[t])
     stock[t + 1]  = next_stock[t]
 
-Work is spread over (site, SKU) pairs: one shuffle groups each pair's days,
-then a grouped-map Pandas function scans them in date order.  A group holds
-one row per day of the horizon, so its size is bounded by the calendar, not
-by the data volume.
+Each pair's days are gathered in one array, in date order, and Spark's
+``aggregate`` carries the level along it.  An array has one entry per day of
+the horizon, so its size is bounded by the calendar, not by the data volume.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PAIR = ["site_code", "sku"]
-LEDGER_SCHEMA = ("site_code string, sku string, date date, stock bigint, demand bigint, "
-                 "sold bigint, next_stock bigint")
+_LEDGER_DAY = "struct<date: date, stock: bigint, demand: bigint, sold: bigint, received: bigint, next_stock: bigint>"
+# What is left of the morning's level after the day's sales and the night.
+_LEFT = "cast(floor((past.level - least(past.level, day.demand)) * day.retention) AS bigint)"
 
 
-def make_roll_forward():
-    """Build the per-pair scan as a closure.
+def roll_forward(days: str, opening: str, receipts: str = "day.receipts") -> Column:
+    """The ledger of one pair as an array, from its ``days`` in date order and its ``opening`` level.
 
-    Closures are shipped to executors by value, so workers need only numpy
-    and pandas, not this package.
+    ``receipts`` is a SQL expression of ``day`` and of ``past.level``, that day's morning level.
     """
-    def roll_forward(pdf: pd.DataFrame) -> pd.DataFrame:
-        import numpy as np
-        import pandas as pd
-
-        pdf = pdf.sort_values("date", kind="stable")
-        demand = pdf["demand"].to_numpy(dtype=np.int64)
-        retention = pdf["retention"].to_numpy(dtype=np.float64)
-        receipts = pdf["receipts"].to_numpy(dtype=np.int64)
-        n = len(pdf)
-        stock = np.empty(n, dtype=np.int64)
-        sold = np.empty(n, dtype=np.int64)
-        nxt = np.empty(n, dtype=np.int64)
-        level = int(pdf["opening"].iloc[0]) if n else 0
-        for i in range(n):
-            stock[i] = level
-            s = min(level, int(demand[i]))
-            sold[i] = s
-            level = max(0, int(np.floor(float(level - s) * float(retention[i])))
-                        + int(receipts[i]))
-            nxt[i] = level
-        return pd.DataFrame({"site_code": pdf["site_code"].to_numpy(),
-                             "sku": pdf["sku"].to_numpy(), "date": pdf["date"].to_numpy(),
-                             "stock": stock, "demand": demand, "sold": sold,
-                             "next_stock": nxt})
-
-    return roll_forward
+    following = f"greatest(0L, {_LEFT} + {receipts})"
+    return F.expr(f"""
+        aggregate({days}, struct({opening} AS level, cast(array() AS array<{_LEDGER_DAY}>) AS days),
+          (past, day) -> struct(
+            {following} AS level,
+            array_append(past.days, struct(
+              day.date AS date, past.level AS stock, day.demand AS demand, least(past.level, day.demand) AS sold,
+              {receipts} AS received, {following} AS next_stock)) AS days),
+          past -> past.days)""")
 
 
 def ledger_inputs(movements: DataFrame, opening: DataFrame, start: dt.date,
@@ -92,5 +73,43 @@ def opening_levels(levels: DataFrame, on: dt.date) -> DataFrame:
 def inventory_ledger(movements: DataFrame, opening: DataFrame, start: dt.date,
                      end: dt.date) -> DataFrame:
     """One row per pair and day: start stock, demand, sold and next day's stock."""
-    return (ledger_inputs(movements, opening, start, end)
-            .groupBy(*PAIR).applyInPandas(make_roll_forward(), LEDGER_SCHEMA))
+    return (_pairs(ledger_inputs(movements, opening, start, end), "receipts")
+            .select(*PAIR, F.inline(roll_forward("days", "opening"))).drop("received"))
+
+
+def _pairs(days: DataFrame, *extra: str) -> DataFrame:
+    """One row per pair, with its opening level and its days in date order."""
+    day = F.struct("date", "demand", "retention", *extra)
+    return days.groupBy(*PAIR).agg(F.array_sort(F.collect_list(day)).alias("days"), F.first("opening").alias("opening"))
+
+
+# The fewest items of which enough survive the night: rounding may put the quotient one off.
+_KEEP = """
+CASE WHEN {need} = 0 THEN 0L
+     WHEN floor((ceil({need} / day.retention) - 1) * day.retention) >= {need} THEN ceil({need} / day.retention) - 1
+     WHEN floor(ceil({need} / day.retention) * day.retention) >= {need} THEN ceil({need} / day.retention)
+     ELSE ceil({need} / day.retention) + 1 END"""
+
+
+def weekly_deliveries(days: DataFrame) -> DataFrame:
+    """(site_code, sku, delivery_date, items): what must arrive on Sunday evenings so that no demand is unmet.
+
+    ``days`` has a row for each pair and day, with demand, retention and the
+    pair's opening level.  Going backwards, each morning needs its own demand
+    and enough left over for the next morning's need, except on Sundays, when a
+    delivery comes.  Going forwards, the delivery fills what is left on Sunday
+    night up to Monday's need.
+    """
+    needs = F.expr(f"""
+        aggregate(reverse(days),
+          struct(0L AS need, cast(array() AS array<struct<date: date, demand: bigint, retention: double, due: bigint>>) AS days),
+          (later, day) -> struct(
+            day.demand + {_KEEP.format(need="if(weekday(day.date) = 6, 0L, later.need)")} AS need,
+            array_prepend(later.days, struct(
+              day.date AS date, day.demand AS demand, day.retention AS retention,
+              if(weekday(day.date) = 6, later.need, 0L) AS due)) AS days),
+          later -> later.days)""")
+    return (_pairs(days).withColumn("days", needs)
+            .select(*PAIR, F.inline(roll_forward("days", "opening", f"greatest(0L, day.due - {_LEFT})")))
+            .where("received > 0")
+            .select(*PAIR, F.col("date").alias("delivery_date"), F.col("received").alias("items")))

@@ -73,6 +73,31 @@ def correction_audit(pos_sales: DataFrame) -> DataFrame:
                     F.col("_final.quantity").alias("final_quantity")))
 
 
+def refined_sales_bridge(pos_sales: DataFrame, products: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per month, what leads from the items sold to those in the refined sales table.
+
+    ``final_items`` counts each key's latest delivery.  Earlier deliveries add
+    ``resent_items``, SKUs on several catalogue rows ``catalogue_items``, and
+    sites listed several times ``site_items``.  Both kinds of sums are taken per
+    site, SKU and month before the lists are joined.
+    """
+    months = [F.year("sale_date").alias("year"), F.month("sale_date").alias("month")]
+    sums = (typed_sales(pos_sales).groupBy(*SALES_KEY)
+            .agg(F.sum("quantity").alias("_sent"), F.max(arrival_rank()).alias("_best"))
+            .groupBy("site_code", "sku", *months)
+            .agg(F.coalesce(F.sum("_sent"), F.lit(0)).alias("_sent"),
+                 F.coalesce(F.sum("_best.quantity"), F.lit(0)).alias("_final")))
+    listed = lambda rows, key, n: rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias(n))
+    times = lambda n: F.coalesce(F.col(n), F.lit(1))
+    joined = (sums.join(listed(products, "sku", "_k"), "sku", "left")
+              .join(listed(sites, "site_code", "_m"), "site_code", "left"))
+    return (joined.groupBy("year", "month")
+            .agg(F.sum("_final").alias("final_items"), F.sum(F.col("_sent") - F.col("_final")).alias("resent_items"),
+                 F.sum(F.col("_sent") * (times("_k") - 1)).alias("catalogue_items"),
+                 F.sum(F.col("_sent") * times("_k") * (times("_m") - 1)).alias("site_items"),
+                 F.sum(F.col("_sent") * times("_k") * times("_m")).alias("refined_items")))
+
+
 def month_close_restatement(pos_sales: DataFrame, close_day: int = 4) -> DataFrame:
     """Monthly items per site as known when the month closed, and as known now.
 

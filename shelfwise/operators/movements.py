@@ -74,6 +74,30 @@ def stock_reconciliation(days: DataFrame) -> DataFrame:
                  F.sum(F.greatest(-F.col("_gap"), F.lit(0))).alias("net_losses")))
 
 
+def reorder_points(days: DataFrame, as_of: dt.date, lead_days: int = 7, percent: int = 95,
+                   history_days: int = 365) -> DataFrame:
+    """The stock level at which each pair with a known level on ``as_of`` must be reordered.
+
+    It covers the sales of ``lead_days`` days in ``percent`` of the cases seen
+    in the last ``history_days``.  A case is a run of consecutive days with
+    stock on every one, since a stock-out hides demand; runs overlap.
+    """
+    start = as_of - dt.timedelta(days=history_days - 1)
+    run = Window.partitionBy(*PAIR).orderBy(F.unix_date("date")).rangeBetween(1 - lead_days, 0)
+    stocked = F.col("level") > 0
+    total = F.when(F.count(F.when(stocked, 1)).over(run) == lead_days, F.sum("sold").over(run))
+    # At most one total for each day of the history, so a pair's list stays short.
+    pairs = (days.where(F.col("date").between(F.lit(start), F.lit(as_of))).withColumn("_total", total)
+             .groupBy(*PAIR).agg(F.max(F.when(F.col("date") == F.lit(as_of), F.col("level"))).alias("on_hand"),
+                                 F.sort_array(F.collect_list("_total")).alias("_totals"))
+             .where(F.col("on_hand").isNotNull()))
+    n = F.size("_totals")
+    rank = F.floor((n * percent + 99) / 100).cast("int")
+    return (pairs.withColumn("reorder_point", F.when(n > 0, F.get("_totals", rank - 1)))
+            .select(*PAIR, "on_hand", n.cast("bigint").alias("n_windows"), "reorder_point",
+                    (F.col("on_hand") <= F.col("reorder_point")).alias("order_now")))
+
+
 def stock_transfers(levels: DataFrame, sales: DataFrame, as_of: dt.date, window_days: int = 28,
                     cover_days: int = 14) -> DataFrame:
     """Which site sends how many items of a SKU to which other site.

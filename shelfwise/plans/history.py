@@ -7,25 +7,31 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import history, insights, stock, summaries
+from shelfwise.operators import enrich, history, insights, stock, summaries
 from shelfwise.plans import inputs, reports
 from shelfwise.plans.params import AS_OF, REPLAY_FIRST, REPLAY_LAST, TARGET_MONTH, TARGET_YEAR
 from shelfwise.session import work_dir
 
 
+def _dated(spark: SparkSession, root: str, as_of: dt.date, *keys: str) -> DataFrame:
+    """Sales dated up to ``as_of``, summed per site, SKU and ``keys`` before the dimensions are joined."""
+    dated = inputs.trusted_sales(spark, root).where(F.col("full_date") <= F.lit(as_of))
+    return enrich.enrich_sales_totals(dated, inputs.trusted_products(spark, root), inputs.trusted_sites(spark, root), keys)
+
+
 def sales_history_by_year(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Items per brand and year up to the cutoff."""
-    return history.history_by_year(inputs.refined_sales(spark, root), as_of)
+    return history.history_by_year(_dated(spark, root, as_of, "year"))
 
 
 def sales_history_by_month(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per brand and calendar month: statistics of that month's totals across years up to the cutoff."""
-    return history.history_by_month(inputs.refined_sales(spark, root), as_of)
+    return history.history_by_month(_dated(spark, root, as_of, "year", "month"))
 
 
 def sales_history_by_day(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Per brand and calendar day: statistics of that day's totals across years up to the cutoff."""
-    return history.history_by_day(inputs.refined_sales(spark, root), as_of)
+    return history.history_by_day(_dated(spark, root, as_of, "year", "month", "day"))
 
 
 def planning_scores(spark: SparkSession, root: str) -> DataFrame:

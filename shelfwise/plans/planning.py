@@ -38,6 +38,23 @@ def inventory_ledger(spark: SparkSession, root: str, start: dt.date = HORIZON_ST
                                       inventory.opening_levels(levels, start), start, end)
 
 
+def weekly_delivery_plan(spark: SparkSession, root: str, start: dt.date = HORIZON_START,
+                         end: dt.date = HORIZON_END) -> DataFrame:
+    """Items to deliver to each site every Sunday so that the planned demand of the week is met.
+
+    Stock keeps as the planned movements say; a share outside 0.97 to 1 is taken for 1.
+    """
+    plan = inputs.raw(spark, root, "base_demand").select("site_code", "sku").distinct()
+    wanted = adjusted_demand(spark, root).select("site_code", "sku", "date", "demand")
+    kept = (inputs.raw(spark, root, "stock_movements").where(F.col("retention").between(0.97, 1.0))
+            .groupBy("site_code", "sku", "date").agg(F.min("retention").alias("retention")))
+    movements = (wanted.join(kept, ["site_code", "sku", "date"], "full")
+                 .join(plan, ["site_code", "sku"], "right").withColumn("receipts", F.lit(0)))
+    levels = stock.day_levels(inputs.raw(spark, root, "stock_levels"))
+    return inventory.weekly_deliveries(
+        inventory.ledger_inputs(movements, inventory.opening_levels(levels, start), start, end))
+
+
 def fulfilled_demand(spark: SparkSession, root: str) -> DataFrame:
     """Planned demand capped by projected start-of-day stock."""
     return demand.fulfil(adjusted_demand(spark, root), inventory_ledger(spark, root))

@@ -77,6 +77,17 @@ def stock_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return movements.stock_reconciliation(pair_days(spark, root))
 
 
+def reorder_points(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Stock level at which each site must reorder each SKU, and whether it is there now."""
+    return movements.reorder_points(pair_days(spark, root), as_of)
+
+
+def refined_sales_bridge(spark: SparkSession, root: str) -> DataFrame:
+    """Why monthly refined sales totals differ from what was sold."""
+    return latest.refined_sales_bridge(inputs.raw(spark, root, "pos_sales"), inputs.raw(spark, root, "products"),
+                                       inputs.raw(spark, root, "sites"))
+
+
 def stock_transfer_plan(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Transfers of each SKU from sites with spare stock to sites that will run short."""
     return movements.stock_transfers(day_levels(spark, root), final_sales(spark, root), as_of)
@@ -287,3 +298,28 @@ SELECT f.site_code, CAST(year(f.sale_date) AS INTEGER) AS year, CAST(month(f.sal
 FROM final_sales f LEFT JOIN closed c
   ON f.sale_date = c.sale_date AND f.site_code = c.site_code AND f.sku = c.sku
 GROUP BY f.site_code, year(f.sale_date), month(f.sale_date)"""
+
+REORDER_POINTS_SQL = _S + _PAIR_DAYS + """,
+runs AS (
+  SELECT a.site_code, a.sku, a.date, sum(b.sold) AS total
+  FROM pair_days a JOIN pair_days b ON a.site_code = b.site_code AND a.sku = b.sku
+   AND b.date BETWEEN a.date - 6 AND a.date AND b.level > 0
+  WHERE a.date BETWEEN DATE '2025-01-07' AND DATE '2025-12-31'
+  GROUP BY a.site_code, a.sku, a.date HAVING count(*) = 7),
+points AS (
+  SELECT site_code, sku, count(*) AS n, quantile_disc(total, 0.95) AS point FROM runs GROUP BY site_code, sku)
+SELECT d.site_code, d.sku, d.level AS on_hand, coalesce(n, 0) AS n_windows, CAST(point AS BIGINT) AS reorder_point,
+       d.level <= point AS order_now
+FROM day_levels d LEFT JOIN points p ON d.site_code = p.site_code AND d.sku = p.sku
+WHERE d.date = DATE '2025-12-31'"""
+
+REFINED_SALES_BRIDGE_SQL = _S + """,
+final AS (SELECT year(sale_date) AS y, month(sale_date) AS m, sum(quantity) AS n FROM final_sales GROUP BY ALL),
+sent AS (SELECT year AS y, month AS m, sum(quantity) AS n FROM trusted_sales WHERE year IS NOT NULL GROUP BY ALL),
+listed AS (SELECT t.year AS y, t.month AS m, sum(t.quantity) AS n
+           FROM trusted_sales t LEFT JOIN products p ON t.sku = p.sku WHERE t.year IS NOT NULL GROUP BY ALL),
+refined AS (SELECT year AS y, month AS m, sum(items_sold) AS n FROM refined_sales WHERE year IS NOT NULL GROUP BY ALL)
+SELECT s.y AS year, s.m AS month, coalesce(f.n, 0) AS final_items, coalesce(s.n, 0) - coalesce(f.n, 0) AS resent_items,
+       coalesce(l.n, 0) - coalesce(s.n, 0) AS catalogue_items, coalesce(r.n, 0) - coalesce(l.n, 0) AS site_items,
+       coalesce(r.n, 0) AS refined_items
+FROM sent s JOIN final f USING (y, m) JOIN listed l USING (y, m) JOIN refined r USING (y, m)"""

@@ -87,3 +87,21 @@ def test_pair_jobs_shuffle_the_facts_once(spark, capsys):
     frame = movements.stock_reconciliation(movements.pair_days(stock, spark.createDataFrame([sale(0, "1")], RAW_SALES)))
     frame.explain("formatted")
     assert capsys.readouterr().out.count("Exchange\n") == 1
+
+
+def test_reorder_point_covers_95_percent_of_the_weeks(spark):
+    # Day n sells n items, so the week ending on day n sells 7n - 21; 26 days hold 20 weeks.
+    stock, sales = [(n, "99") for n in range(26)], [sale(n, str(n)) for n in range(26)]
+    as_of = dt.date(2024, 1, 26)
+    got = movements.reorder_points(days(spark, stock, sales), as_of).collect()
+    assert [tuple(r) for r in got] == [("S", "k", 99, 20, 7 * 24 - 21, True)]
+    broken = [(n, "0" if n % 7 == 3 else "500") for n in range(26)]
+    assert [tuple(r) for r in movements.reorder_points(days(spark, broken, sales), as_of).collect()] == [("S", "k", 500, 0, None, None)]
+
+
+def test_bridge_from_sold_to_refined_items(spark):
+    # 5 items corrected to 4; the SKU is listed twice, the site once.
+    sales = spark.createDataFrame([sale(0, "5"), sale(0, "4", 9), sale(40, None)], RAW_SALES)
+    codes = lambda column, *values: spark.createDataFrame([(v,) for v in values], f"{column} string")
+    got = latest.refined_sales_bridge(sales, codes("sku", "k", "k", None), codes("site_code", "S")).collect()
+    assert sorted(map(tuple, got)) == [(2024, 1, 4, 5, 9, 0, 18), (2024, 2, 0, 0, 0, 0, 0)]

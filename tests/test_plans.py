@@ -1,5 +1,5 @@
-"""Physical-plan properties of the jobs: no cartesian joins, Python only where
-needed, pruned and pushed-down Parquet scans."""
+"""Physical-plan properties of the jobs: no cartesian joins, no Python, pruned and
+pushed-down Parquet scans."""
 
 import os
 
@@ -29,7 +29,6 @@ LAZY_JOBS = [
     (planning, ["event_windows", "adjusted_demand", "inventory_ledger", "fulfilled_demand",
                 "lost_sales_by_category", "event_uplift", "dense_sales_grid"]),
 ]
-PYTHON_JOBS = {"inventory_ledger", "fulfilled_demand", "lost_sales_by_category"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas",
                 "MapInPandas", "FlatMapCoGroupsInPandas")
 
@@ -45,8 +44,7 @@ def test_plan_shape(spark, data_dir, capsys, mod, name):
     plan = plan_text(getattr(mod, name)(spark, os.path.join(data_dir, "sf0.001")), capsys)
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
-    uses_python = any(node in plan for node in PYTHON_NODES)
-    assert uses_python == (name in PYTHON_JOBS)
+    assert not any(node in plan for node in PYTHON_NODES)
 
 
 def test_scan_reads_only_needed_columns(spark, data_dir, capsys):

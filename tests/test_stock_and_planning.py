@@ -1,6 +1,7 @@
 """Stock analytics, demand planning and the stock ledger on small hand-made tables."""
 
 import datetime as dt
+import math
 import random
 
 from shelfwise.operators import demand, inventory, latest, stock
@@ -162,3 +163,37 @@ def test_dense_grid_zero_fills(spark):
     got = [r.items_sold for r in demand.dense_grid(pairs, sales, D(2024, 1, 1), D(2024, 1, 4))
            .orderBy("sale_date").collect()]
     assert got == [0, 5, 0, 0]
+
+
+def test_weekly_deliveries_meet_all_demand_with_the_least(spark):
+    """Made-up demand; a plain loop finds each Sunday's delivery by trying every number."""
+    rnd = random.Random(4)
+    start, end = dt.date(2026, 1, 1), dt.date(2026, 1, 27)
+    days = [start + dt.timedelta(i) for i in range((end - start).days + 1)]
+    rows = [("S", f"k{k}", d, rnd.choice([0, 0, 3, 9, 40]) if k else 0, rnd.choice([1.0, 0.97, 0.985]), 0, k * 12)
+            for k in range(5) for d in days]
+
+    def left(level, row):
+        return math.floor((level - min(level, row[3])) * row[4])
+
+    expected = []
+    for k in range(5):
+        mine = [r for r in rows if r[1] == f"k{k}"]
+        level = mine[0][6]
+        for i, row in enumerate(mine):
+            level = left(level, row)
+            if row[2].weekday() == 6:
+                def enough(extra, level=level, week=mine[i + 1:i + 8]):
+                    level += extra
+                    for r in week:
+                        if level < r[3]:
+                            return False
+                        level = left(level, r)
+                    return True
+                extra = next(n for n in range(10_000) if enough(n))
+                level += extra
+                if extra:
+                    expected.append(("S", f"k{k}", row[2], extra))
+    df = spark.createDataFrame(rows, "site_code string, sku string, date date, demand bigint, retention double, receipts bigint, opening bigint")
+    got = inventory.weekly_deliveries(df.repartition(3)).collect()
+    assert sorted(map(tuple, got)) == sorted(expected) and len(expected) > 8
