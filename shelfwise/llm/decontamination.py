@@ -5,8 +5,11 @@ decomposition of the passages' TF-IDF matrix, summed over all documents, gives
 a small latent space.  Each item is then compared with passages of about its own
 length, so that a short one doesn't drown in other words.  Passages whose cosine
 with an item is high there are candidates.  A candidate counts if its longest common subsequence
-with the item covers most of the item's words and also its answer: the
-``answer`` column where the benchmark has one, else the item's last words.
+with the item covers most of the item's words and, where the benchmark has an
+``answer`` column, also half of the answer.
+
+A text's known words are placed in the latent space once.  Running sums of
+their vectors then give the vector of any passage as a difference.
 
 Terms are the benchmark's own telling words, so the matrix has a bounded
 width; its rows are never stored.  Benchmarks larger than ``BLOCK_ITEMS`` are
@@ -16,6 +19,7 @@ searched in blocks.
 from __future__ import annotations
 
 import functools
+import operator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,9 +35,8 @@ RANK = 64               # dimensions of the latent space
 COSINE = 0.5
 COVERED = 0.7           # share of an item's words that a passage repeats in order
 ANSWER_COVERED = 0.5
-ANSWER_WORDS = 5
 BLOCK_ITEMS = 20_000
-COMMON_SHARE = 0.01     # terms in more passages than this don't tell items apart
+COMMON_SHARE, COMMON = 0.01, 20     # terms in more passages than this share and number don't tell items apart
 
 
 def hashed_words(texts) -> list[np.ndarray]:
@@ -80,16 +83,26 @@ def passage_terms(words: np.ndarray, counts: np.ndarray, index: TermIndex, hop:
     return keys // max(len(index.terms), 1), keys % max(len(index.terms), 1), times, first
 
 
-def common_words(a: list[int], b: list[int]) -> int:
-    """Length of the longest common subsequence, with a bit for each word of ``a``."""
-    places: dict[int, int] = {}
-    for i, word in enumerate(a):
-        places[word] = places.get(word, 0) | 1 << i
-    row, full = (1 << len(a)) - 1, (1 << len(a)) - 1
-    for word in b:
-        if hit := places.get(word, 0) & row:
+class Sequence:
+    """A list of words whose longest common subsequence with others is asked for often."""
+
+    def __init__(self, words: list[int]):
+        self.size = len(words)
+        self.places: dict[int, int] = {}
+        for i, word in enumerate(words):
+            self.places[word] = self.places.get(word, 0) | 1 << i
+
+    def covered(self, words: list[int], least: float = 0.0) -> float:
+        """The share of this list's words in the longest common subsequence; 0 if it can't reach ``least``."""
+        hits = list(filter(None, map(self.places.get, words)))
+        present = functools.reduce(operator.or_, hits, 0).bit_count()
+        if not present or present < least * self.size:
+            return 0.0
+        row = full = (1 << self.size) - 1
+        for hit in hits:
+            hit &= row
             row = ((row + hit) | (row - hit)) & full
-    return len(a) - row.bit_count()
+        return (self.size - row.bit_count()) / self.size
 
 
 @dataclass
@@ -98,14 +111,9 @@ class LatentSpace:
     weight: np.ndarray      # inverse passage frequency of each term
     axes: np.ndarray        # terms x dimensions
 
-    def place(self, passage: np.ndarray, term: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(distinct passages, their unit vectors)."""
-        if not len(passage):
-            return passage, np.zeros((0, self.axes.shape[1]))
-        values = ((1 + np.log(times)) * self.weight[term])[:, None] * self.axes[term]
-        new = np.flatnonzero(np.append(True, passage[1:] != passage[:-1]))
-        vectors = np.add.reduceat(values, new)
-        return passage[new], vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+    def vectors(self, term: np.ndarray) -> np.ndarray:
+        """The weighted place of each term."""
+        return self.weight[term][:, None] * self.axes[term]
 
 
 def _slices(batches):
@@ -150,19 +158,23 @@ def _range_sketch(index: TermIndex, weight: np.ndarray, test: np.ndarray):
     return run
 
 
-def latent_space(texts: DataFrame, items: list[np.ndarray], rank: int = RANK) -> LatentSpace:
-    """The leading right singular space of the texts' TF-IDF passages, over the items' telling words."""
+def latent_space(texts: DataFrame, items: list[np.ndarray], rank: int = RANK) -> LatentSpace | None:
+    """The leading right singular space of the texts' TF-IDF passages, over the items' telling words; None if no text has any."""
     candidates = TermIndex(np.concatenate(items))
     seen = {r.term: r.n for r in texts.mapInArrow(_frequencies(candidates), "term bigint, n bigint")
             .groupBy("term").agg(F.sum("n").alias("n")).collect()}
     passages = seen.pop(-1, 0)
     often = np.zeros(len(candidates.terms))
     often[list(seen)] = list(seen.values())
-    telling = often <= COMMON_SHARE * passages
+    # Words that no text has can't be found, and would only blur an item.
+    telling = (often > 0) & (often <= max(COMMON_SHARE * passages, COMMON))
     for words in items:     # an item without telling words keeps its rarest
         at = np.searchsorted(candidates.terms, np.unique(words))
+        at = at[often[at] > 0]
         if telling[at].sum() < 8:
             telling[at[np.argsort(often[at], kind="stable")[:8]]] = True
+    if not telling.any():
+        return None
     index = TermIndex(candidates.terms[telling])
     weight = np.log((passages + 1) / (often[telling] + 1)) + 1
 
@@ -195,40 +207,40 @@ def _by_length(sizes: np.ndarray) -> list[tuple[int, int, np.ndarray]]:
 
 
 def _matches(space: LatentSpace, ids: np.ndarray, items: list[np.ndarray], answers: list[np.ndarray]):
-    lists, answer_lists = [w.tolist() for w in items], [w.tolist() for w in answers]
-    number, term, times = [], [], []
-    for i, words in enumerate(items):
-        _, found = space.index.find(words)
-        found, n = np.unique(found, return_counts=True)
-        number.append(np.full(len(found), i))
-        term.append(found)
-        times.append(n)
-    known, item_vectors = space.place(*map(np.concatenate, (number, term, times)))
-    item_vectors = item_vectors.astype(np.float32)
-    groups = [(hop, hops, known[own], item_vectors[own])
-              for hop, hops, own in _by_length(np.array([len(lists[i]) for i in known]))]
+    sequences, answer_sequences = [Sequence(w.tolist()) for w in items], [Sequence(w.tolist()) for w in answers]
+    item_vectors = np.stack([space.vectors(space.index.find(words)[1]).sum(0) for words in items])
+    length = np.linalg.norm(item_vectors, axis=1)
+    item_vectors = (item_vectors / np.maximum(length, 1e-12)[:, None]).astype(np.float32)
+    groups = [(hop, hops, own[length[own] > 0]) for hop, hops, own in _by_length(np.array([len(w) for w in items]))]
 
     def run(batches):
         for batch, row, end, words, counts in _slices(batches):
             begin = np.cumsum(counts) - counts
+            place, term = space.index.find(words)
+            if not len(place):
+                continue
+            sums = np.concatenate([np.zeros((1, space.axes.shape[1])), np.cumsum(space.vectors(term), axis=0)])
+            known = np.searchsorted(place, np.arange(len(words) + 1))
             best: dict[tuple[int, int], float] = {}
-            for hop, hops, own, own_vectors in groups:
-                passage, term, times, first = passage_terms(words, counts, space.index, hop, hops)
-                passages, vectors = space.place(passage, term, times)
-                for at in range(0, len(passages), 4096):
-                    near = vectors[at:at + 4096].astype(np.float32) @ own_vectors.T >= COSINE
-                    for p, i in zip(*np.nonzero(near), strict=True):
-                        i, p = int(own[i]), passages[at + p]
-                        text = int(np.searchsorted(first, p, "right")) - 1
-                        start = begin[text] + (p - first[text]) * hop
-                        # A changed item may reach beyond the passage on both sides.
-                        more = len(lists[i]) if hop < PASSAGE_WORDS else len(lists[i]) - PASSAGE_WORDS
-                        stop = min(begin[text] + counts[text], start + hops * hop + more)
-                        start = max(begin[text], start - more)
-                        stretch = words[start:stop].tolist()
-                        covered = common_words(lists[i], stretch) / len(lists[i])
-                        if covered >= COVERED and common_words(answer_lists[i], stretch) >= ANSWER_COVERED * len(answer_lists[i]):
-                            best[text, i] = max(best.get((text, i), 0.0), covered)
+            for hop, hops, own in groups:
+                text = np.repeat(np.arange(len(counts)), -(-counts // hop))
+                first = np.searchsorted(text, np.arange(len(counts)))
+                start = begin[text] + (np.arange(len(text)) - first[text]) * hop
+                low, high = known[start], known[np.minimum(start + hops * hop, (begin + counts)[text])]
+                some = np.flatnonzero(high > low)
+                vectors = (sums[high[some]] - sums[low[some]]).astype(np.float32)
+                near = vectors @ item_vectors[own].T >= COSINE * np.linalg.norm(vectors, axis=1)[:, None]
+                for p, i in zip(*np.nonzero(near), strict=True):
+                    i, at = int(own[i]), some[p]
+                    in_text = int(text[at])
+                    # A changed item may reach beyond the passage on both sides.
+                    more = sequences[i].size - (PASSAGE_WORDS if hop == PASSAGE_WORDS else 0)
+                    stretch = words[max(begin[in_text], start[at] - more):
+                                    min(begin[in_text] + counts[in_text], start[at] + hops * hop + more)].tolist()
+                    covered = sequences[i].covered(stretch, COVERED)
+                    if covered >= COVERED and (not answer_sequences[i].size
+                                               or answer_sequences[i].covered(stretch) >= ANSWER_COVERED):
+                        best[in_text, i] = max(best.get((in_text, i), 0.0), covered)
             if best:
                 texts, found = np.array(list(best)).T
                 yield pa.RecordBatch.from_arrays(
@@ -241,7 +253,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, row: str = "doc_id"
     """(row, item, covered) for each document that repeats a benchmark item.
 
     ``row`` names the column of ``docs`` that identifies its rows; ``item`` is
-    the benchmark's item_id.  Null and empty texts match nothing, on either
+    the benchmark's item_id.  An item whose ``answer`` is null or empty, or that
+    has none, is judged by its own words alone.  Null and empty texts match nothing, on either
     side.  Without items or documents there are no matches.
     """
     texts = docs.select(F.col(row).alias("row"), "text")
@@ -255,8 +268,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, row: str = "doc_id"
         if part.empty:
             continue
         words = hashed_words(part["text"])
-        last = [w[-ANSWER_WORDS:] for w in words]
-        answers = [a if len(a) else w for a, w in zip(hashed_words(part["answer"].astype(object)), last, strict=True)]
+        answers = hashed_words(part["answer"].astype(object))
         space = latent_space(texts, words)
+        if space is None:
+            continue
         found.append(texts.mapInArrow(_matches(space, part["item_id"].to_numpy(), words, answers), schema))
     return functools.reduce(DataFrame.unionAll, found) if found else docs.sparkSession.createDataFrame([], schema)

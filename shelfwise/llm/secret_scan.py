@@ -3,9 +3,10 @@
 Three patterns find assignments to credential names, access key ids and long
 hexadecimal strings.  Further values beside a credential name are judged by
 how many guesses an attacker would need: dynamic programming finds the
-cheapest way to build the value from common words, dates, repeats, keyboard
-walks and single characters.  Placeholders such as ``password1234`` are
-cheap; a generated key is not.
+cheapest way to build the value from words, dates, repeats, keyboard walks and
+single characters.  Ordinary words and placeholders such as ``password1234``
+are cheap; a generated key is not.  Expressions of program code that only name
+where a secret is kept aren't judged.
 """
 
 from __future__ import annotations
@@ -46,6 +47,13 @@ LONGEST = max(map(len, WORD_COST))
 KEY_ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 KEY_AT = {key: (x, y) for y, row in enumerate(KEY_ROWS) for x, key in enumerate(row)}
 DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?|(?:0[1-9]|[12]\d|3[01])([-/.]?)(?:0[1-9]|1[0-2])\2(?:19|20)\d\d")
+# Stretches of letters written like one word.  Those that can be spoken cost as much as a word of any language.
+WORD = re.compile(r"[A-Z]?[a-z]{3,}|[A-Z]{4,}|[^\W\d_A-Za-z]+(?:[^\W\d_])*")
+UNSPOKEN = re.compile(r"[bcdfghjklmnpqrstvwxz]{5}", re.IGNORECASE)
+WORD_GUESSES = 4.0
+CLOSING = ".,;:!?)]}>*`\u2026\u201d\u2019"
+# A call, a subscript, a placeholder, or names joined by dots.
+CODE = re.compile(r"[A-Za-z_][\w.]*[\[({]|[$%{]|[A-Za-z_]+(?:\.[A-Za-z_]+)+(?:\(|$)", re.ASCII)
 LEET = str.maketrans("@013457$", "aoieastS".lower())
 
 
@@ -63,6 +71,12 @@ def _runs(value: str) -> tuple[list[int], list[int]]:
     return repeat, walk
 
 
+def _spoken(word: str) -> bool:
+    """Whether letters look like a word: enough vowels, no long run of consonants; other scripts always do."""
+    vowels = sum(c in "aeiouyAEIOUY" or c > "\x7f" for c in word)
+    return 4 * vowels >= len(word) and not UNSPOKEN.search(word)
+
+
 def parts_from(value: str) -> list[list[tuple[int, float]]]:
     """For each place, the (end, cost) of every part that can start there."""
     small = value.lower()
@@ -85,6 +99,9 @@ def parts_from(value: str) -> list[list[tuple[int, float]]]:
         if date := DATE.match(value, i):
             parts.append((date.end(), 2.0 if date.end() - i == 4 else 4.5))
         out.append(parts)
+    for word in WORD.finditer(value):
+        if _spoken(word[0]):
+            out[word.start()].append((word.end(), WORD_GUESSES))
     return out
 
 
@@ -113,10 +130,11 @@ def find_secrets(text: str | None) -> list[tuple[int, int, int]]:
         known = sorted(spans)
         at, reach = 0, 0
         for m in CONTEXT.finditer(text):
-            start, end = m.span(1)
+            value = m[1].rstrip(CLOSING)
+            start, end = m.start(1), m.start(1) + len(value)
             while at < len(known) and known[at][0] < end:
                 reach, at = max(reach, known[at][2]), at + 1
-            if reach <= start and guess_cost(m[1]) >= MIN_GUESSES:
+            if reach <= start and len(value) >= 8 and not CODE.match(value) and guess_cost(value) >= MIN_GUESSES:
                 spans.append((start, 3, end))
     return sorted(spans)
 
