@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.columns import with_rest_apart
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -78,8 +80,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
     document without words takes none; equal rows are interchangeable.
     Reruns agree, however the input is partitioned.
     """
-    added = ["source_size", "target", "taken", "blocks"]
-    docs = docs.select([c for c in docs.columns if c not in added])
+    return with_rest_apart(
+        docs, ["doc_id", "source", "size"],
+        lambda docs: _mixed(docs, weights, share, repeats, block_words, shard_words, seed),
+        ("source_size", "target", "taken", "blocks"))
+
+
+def _mixed(docs: DataFrame, weights: tuple[int, ...], share: float, repeats: int, block_words: int, shard_words: int,
+           seed: int) -> DataFrame:
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     shards = F.greatest(F.ceil(F.col("source_size") / shard_words), F.lit(1))
     sources = source_targets(sizes, weights, share, repeats).withColumn("_shards", shards)
@@ -115,7 +123,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: fl
         lambda b: b["copies"] > 0)).otherwise(F.array().cast("array<struct<first:bigint,words:bigint,copies:bigint>>"))
     rows = rows.withColumn("blocks", blocks).withColumn("taken", F.aggregate(
         "blocks", F.lit(0).cast("bigint"), lambda sum, b: sum + b["words"] * b["copies"]))
-    return rows.select(*docs.columns, *added)
+    return rows
 
 
 def mixed_text(text: Column, blocks: Column) -> Column:
