@@ -21,11 +21,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.plans import (
-    history, ingest, inputs, layers, planning, reports, sales, serving, trends,
+    history, ingest, inputs, layers, planning, refresh, reports, sales, serving, trends,
 )
 from shelfwise.session import builder
 
-_JOB_MODULES = [inputs, reports, trends, history, sales, planning, ingest, layers, serving]
+_JOB_MODULES = [inputs, reports, trends, history, sales, planning, ingest, layers, refresh, serving]
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

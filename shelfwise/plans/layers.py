@@ -87,6 +87,11 @@ def summaries_from_refined(sales: DataFrame, stock: DataFrame) -> dict[str, Data
     The serving tables keep items and pack size, so units are rebuilt as
     items x units_per_package, exactly as enrichment defines them.
     """
+    return {**sales_summaries(sales), "summary_no_stock_days": summaries.stockout_counts(stock)}
+
+
+def sales_summaries(sales: DataFrame) -> dict[str, DataFrame]:
+    """The four refined summaries of sales; each row depends on the sales of its own month only."""
     es = sales.withColumn("units_sold", F.try_multiply(
         F.col("items_sold"), F.col("units_per_package").cast("bigint")))
     return {
@@ -94,7 +99,6 @@ def summaries_from_refined(sales: DataFrame, stock: DataFrame) -> dict[str, Data
         "summary_sales_per_weekday": summaries.sales_by_weekday(es),
         "monthly_popularity_score": insights.popularity(summaries.units_by_month(es)),
         "special_days_for_sales": insights.special_days(summaries.sales_by_day(es)),
-        "summary_no_stock_days": summaries.stockout_counts(stock),
     }
 
 
@@ -116,8 +120,8 @@ def trusted_to_refined(spark: SparkSession, trusted_root: str, refined_root: str
     by_month = lambda df: df.hint("rebalance", *FACT_LAYOUT)
     write_layer(by_month(enrich.refined_sales(es)), out, "sales", fmt, FACT_LAYOUT)
     write_layer(by_month(enrich.refined_stock(est)), out, "stock", fmt, FACT_LAYOUT)
-    sales = read_layer(spark, out, "sales", fmt, REFINED_SALES, _ddl(REFINED_SALES))
-    stock = read_layer(spark, out, "stock", fmt, REFINED_STOCK, _ddl(REFINED_STOCK))
+    sales = read_layer(spark, out, "sales", fmt, REFINED_SALES, serving_ddl(REFINED_SALES))
+    stock = read_layer(spark, out, "stock", fmt, REFINED_STOCK, serving_ddl(REFINED_STOCK))
     if fmt == "csv":
         sales = sales.select(*[F.col(c).try_cast(t).alias(c) for c, t in serving_types(REFINED_SALES)])
         stock = stock.select(*[F.col(c).try_cast(t).alias(c) for c, t in serving_types(REFINED_STOCK)])
@@ -142,7 +146,7 @@ def read_refined(spark: SparkSession, refined_root: str, fmt: str = "parquet") -
     tables = {}
     for name in REFINED_TABLES:
         columns = {"sales": REFINED_SALES, "stock": REFINED_STOCK}.get(name)
-        ddl = _ddl(columns) if columns else REFINED_TYPES[name]
+        ddl = serving_ddl(columns) if columns else REFINED_TYPES[name]
         df = read_layer(spark, refined_root, name, fmt, columns, ddl)
         if fmt == "csv":
             df = df.select(*[F.col(c).try_cast(t).alias(c) for c, t in (part.split(" ") for part in ddl.split(", "))])
@@ -157,7 +161,7 @@ def serving_types(columns: list[str]) -> list[tuple[str, str]]:
     return [(c, "int" if c in ints else "bigint" if c in longs else "string") for c in columns]
 
 
-def _ddl(columns: list[str]) -> str:
+def serving_ddl(columns: list[str]) -> str:
     return ", ".join(f"{c} {t}" for c, t in serving_types(columns))
 
 

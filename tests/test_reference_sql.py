@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from shelfwise.plans import (
-    history, ingest, inputs, layers, planning, reports, sales, serving, trends,
+    history, ingest, inputs, layers, planning, refresh, reports, sales, serving, trends,
 )
 from tests.helpers import plain_rows, rows_of
 
@@ -14,7 +14,7 @@ RAW_TABLES = ["products", "sites", "pos_sales", "stock_levels", "country_codes",
               "calendar_events", "weekday_factors", "season_factors", "product_factors",
               "site_factors", "base_demand", "stock_movements"]
 
-MODULES = [inputs, reports, trends, history, sales, planning, ingest, layers, serving]
+MODULES = [inputs, reports, trends, history, sales, planning, ingest, layers, refresh, serving]
 SHARED = {"SHARED_CTES_SQL", "RECURSIVE_SHARED_CTES_SQL"}
 
 
