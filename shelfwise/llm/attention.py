@@ -1,10 +1,11 @@
 """A small causal self-attention model in numpy: one head, one hidden layer.
 
-It predicts the class of the next token from the classes of up to ``WINDOW``
-earlier ones.  Windows overlap by half; a token is scored in the window that
-shows most of its past, so each token is scored once.  Classes come in groups
-of ``MEMBERS``: the model predicts the group and then the member, so that a
-score needs two short sums instead of one over all classes.
+It reads tokens as fixed feature vectors and predicts the class of the next
+token from up to ``WINDOW`` earlier ones.  When texts are scored, windows
+overlap by half; a token is scored in the window that shows most of its past,
+so each token is scored once.  Classes come in groups of ``MEMBERS``: the model
+predicts the group and then the member, so that a score needs two short sums
+instead of one over all classes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ _MASK = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
 
 
 def shapes(classes: int) -> dict[str, tuple[int, ...]]:
-    return {"embed": (classes, WIDTH), "place": (WINDOW, WIDTH), "qkv": (WIDTH, 3 * WIDTH), "mix": (WIDTH, WIDTH),
+    return {"place": (WINDOW, WIDTH), "qkv": (WIDTH, 3 * WIDTH), "mix": (WIDTH, WIDTH),
             "up": (WIDTH, HIDDEN), "up_bias": (HIDDEN,), "group": (HIDDEN, classes // MEMBERS),
             "group_bias": (classes // MEMBERS,), "member": (classes // MEMBERS, HIDDEN, MEMBERS),
             "member_bias": (classes // MEMBERS, MEMBERS)}
@@ -46,53 +47,39 @@ def initial(classes: int, frequency: np.ndarray) -> np.ndarray:
     return flat
 
 
-def _forward(p: dict, x: np.ndarray) -> tuple:
-    e = p["embed"][x] + p["place"]
-    q, k, v = np.split(e @ p["qkv"], 3, axis=2)
-    a = q @ k.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + _MASK
-    a -= a.max(axis=2, keepdims=True)
-    np.exp(a, out=a)
-    a /= a.sum(axis=2, keepdims=True)
-    c = a @ v
-    h = e + c @ p["mix"]
-    return e, q, k, v, a, c, h
-
-
 def _softmax(z: np.ndarray) -> np.ndarray:
-    z = np.exp(z - z.max(axis=-1, keepdims=True))
-    return z / z.sum(axis=-1, keepdims=True)
+    """In place; logits are small, so clipping keeps exp in range."""
+    np.exp(np.clip(z, -60, 60, out=z), out=z)
+    z /= (z @ np.ones(z.shape[-1], z.dtype))[..., None]
+    return z
 
 
 def _chosen(z: np.ndarray, index: np.ndarray) -> np.ndarray:
-    """The log probability of one entry per row; logits are small, so clipping keeps exp in range."""
+    """The log probability of one entry per row."""
     np.clip(z, -60, 60, out=z)
     chosen = z[np.arange(len(z)), index]
     return chosen - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], z.dtype))
 
 
-def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start in the joined sequences, length, first place to score) of each window."""
-    half = WINDOW // 2
-    count = np.where(lengths > 0, 1 + np.maximum(0, -(-(lengths - WINDOW) // half)), 0)
-    first = np.cumsum(lengths) - lengths
-    nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    start = nth * half
-    return (np.repeat(first, count) + start, np.minimum(np.repeat(lengths, count) - start, WINDOW),
-            np.where(nth > 0, half, 0))
+def _by_group(group: np.ndarray, groups: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order that puts equal groups together, and each group's slice of it."""
+    order = np.argsort(group.astype(np.int16), kind="stable")
+    cuts = np.append(0, np.cumsum(np.bincount(group, minlength=groups)))
+    return order, [(g, slice(cuts[g], cuts[g + 1])) for g in np.flatnonzero(np.diff(cuts))]
 
 
-def log_likelihoods(flat: np.ndarray, classes: int, inputs: np.ndarray, targets: np.ndarray,
+def log_likelihoods(flat: np.ndarray, classes: int, features: np.ndarray, inputs: np.ndarray, targets: np.ndarray,
                     lengths: np.ndarray) -> np.ndarray:
     """The natural log probability of each target class; sequences lie end to end.
 
-    What depends on one class or one place alone is computed once, as tables.
+    What depends on one token or one place alone is computed once, as tables.
     Half windows are scored: a text's first from itself, the others from
     themselves and the half before.
     """
     p, half = unpack(flat, classes), WINDOW // 2
     wq, wk, wv = np.split(p["qkv"], 3, axis=1)
     wq, wv = wq * np.float32(WIDTH**-0.5), wv @ p["mix"]
-    tables = [(p["embed"] @ w, p["place"] @ w) for w in (wq, wk, wv)] + [(p["embed"], p["place"])]
+    (q, qp), (k, kp), (v, vp) = [(features @ w, p["place"] @ w) for w in (wq, wk, wv)]
     halves = -(-lengths // half)
     nth = np.arange(halves.sum()) - np.repeat(np.cumsum(halves) - halves, halves)
     begin = np.repeat(np.cumsum(lengths) - lengths, halves) + nth * half
@@ -101,82 +88,113 @@ def log_likelihoods(flat: np.ndarray, classes: int, inputs: np.ndarray, targets:
     out = np.zeros(len(targets))
     for back, chosen in ((0, np.flatnonzero(nth == 0)), (half, np.flatnonzero(nth > 0))):
         asked, seen = np.arange(back, back + half), np.arange(back + half)
-        for at in range(0, len(chosen), 2048):
-            own = chosen[at:at + 2048]
+        for at in range(0, len(chosen), 512):
+            own = chosen[at:at + 512]
             x = padded[(begin[own] - back)[:, None] + seen]
-            (q, qp), (k, kp), (v, vp), (e, ep) = tables
             a = (q[x[:, back:]] + qp[asked]) @ (k[x] + kp[seen]).transpose(0, 2, 1)
             a += _MASK[back:back + half, :back + half]
-            np.exp(np.minimum(a, 60, out=a), out=a)
-            h = e[x[:, back:]] + ep[asked] + a @ (v[x] + vp[seen]) / a.sum(axis=2, keepdims=True)
+            h = features[x[:, back:]] + p["place"][asked] + _softmax(a) @ (v[x] + vp[seen])
             row, place = np.nonzero(np.arange(half) < room[own, None])
             to = begin[own][row] + place
-            u = np.maximum(h[row, place] @ p["up"] + p["up_bias"], 0)
-            group, member = targets[to] // MEMBERS, targets[to] % MEMBERS
-            found = _chosen(u @ p["group"] + p["group_bias"], group)
-            order = np.argsort(group, kind="stable")
-            cuts = np.searchsorted(group[order], np.arange(classes // MEMBERS + 1))
-            for g in np.flatnonzero(np.diff(cuts)):
-                same = order[cuts[g]:cuts[g + 1]]
-                found[same] += _chosen(u[same] @ p["member"][g] + p["member_bias"][g], member[same])
-            out[to] = found
+            order, slices = _by_group(targets[to] // MEMBERS, classes // MEMBERS)
+            to = to[order]
+            group, member = np.divmod(targets[to], MEMBERS)
+            u = np.maximum(h[row[order], place[order]] @ p["up"] + p["up_bias"], 0)
+            z = np.empty((len(to), MEMBERS), u.dtype)
+            for g, same in slices:
+                np.matmul(u[same], p["member"][g], out=z[same])
+            z += p["member_bias"][group]
+            out[to] = _chosen(u @ p["group"] + p["group_bias"], group) + _chosen(z, member)
     return out
 
 
-def gradient(flat: np.ndarray, classes: int, x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Gradient of the mean loss over the places of windows ``x`` that ``counts`` marks."""
+def gradient(flat: np.ndarray, classes: int, e: np.ndarray, y: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Gradient of the mean loss over the places that ``counts`` marks.
+
+    ``e`` holds the features of whole windows, ``y`` the classes that follow.
+    """
     p = unpack(flat, classes)
     out = np.zeros_like(flat)
     g = unpack(out, classes)
-    e, q, k, v, a, c, h = _forward(p, x)
-    # Only the marked places count; they form one row each from here on.
     flatly = lambda m: m.reshape(-1, m.shape[-1])
+    scale = np.float32(WIDTH**-0.5)
+    e = e + p["place"]
+    q, k, v = np.split((flatly(e) @ p["qkv"]).reshape(*e.shape[:2], -1), 3, axis=2)
+    a = q @ k.transpose(0, 2, 1)
+    a *= scale
+    a += _MASK
+    _softmax(a)
+    c = a @ v
+    h = flatly(e) + flatly(c) @ p["mix"]
+    # Only the marked places count; they form one row each from here on, sorted by group.
     rows = np.flatnonzero(counts)
+    order, slices = _by_group(y.ravel()[rows] // MEMBERS, classes // MEMBERS)
+    rows = rows[order]
     group, member = np.divmod(y.ravel()[rows], MEMBERS)
-    hr = flatly(h)[rows]
+    each, share = np.arange(len(rows)), np.float32(1 / max(len(rows), 1))
+    hr = h[rows]
     u = np.maximum(hr @ p["up"] + p["up_bias"], 0)
-    each = np.arange(len(rows))
     zg = _softmax(u @ p["group"] + p["group_bias"])
-    own = p["member"][group]
-    zm = _softmax((u[:, None] @ own)[:, 0] + p["member_bias"][group])
+    zm = np.empty((len(rows), MEMBERS), u.dtype)
+    for one, same in slices:
+        np.matmul(u[same], p["member"][one], out=zm[same])
+    zm += p["member_bias"][group]
+    _softmax(zm)
     zg[each, group] -= 1
     zm[each, member] -= 1
-    zg /= max(len(rows), 1)
-    zm /= max(len(rows), 1)
+    zg *= share
+    zm *= share
     g["group"][:], g["group_bias"][:] = u.T @ zg, zg.sum(axis=0)
-    for one in np.unique(group):
-        same = group == one
+    du = zg @ p["group"].T
+    for one, same in slices:
         g["member"][one], g["member_bias"][one] = u[same].T @ zm[same], zm[same].sum(axis=0)
-    du = (zg @ p["group"].T + (own @ zm[..., None])[..., 0]) * (u > 0)
+        du[same] += zm[same] @ p["member"][one].T
+    du *= u > 0
     g["up"][:], g["up_bias"][:] = hr.T @ du, du.sum(axis=0)
     dh = np.zeros_like(h)
-    flatly(dh)[rows] = du @ p["up"].T
-    g["mix"][:] = flatly(c).T @ flatly(dh)
-    dc = dh @ p["mix"].T
-    da = dc @ v.transpose(0, 2, 1)
-    ds = a * (da - (da * a).sum(axis=2, keepdims=True)) * np.float32(WIDTH**-0.5)
+    dh[rows] = du @ p["up"].T
+    g["mix"][:] = flatly(c).T @ dh
+    dc = (dh @ p["mix"].T).reshape(c.shape)
+    ds = dc @ v.transpose(0, 2, 1)
+    ds -= np.einsum("bij,bij->bi", ds, a)[..., None]
+    ds *= a
+    ds *= scale
     dqkv = np.concatenate([ds @ k, ds.transpose(0, 2, 1) @ q, a.transpose(0, 2, 1) @ dc], axis=2)
     g["qkv"][:] = flatly(e).T @ flatly(dqkv)
-    de = dh + dqkv @ p["qkv"].T
-    g["place"][:] = de.sum(axis=0)
-    np.add.at(g["embed"], x, de)
+    g["place"][:] = dh.reshape(e.shape).sum(axis=0) + dqkv.sum(axis=0) @ p["qkv"].T
     return out
 
 
-def train(flat: np.ndarray, classes: int, inputs: np.ndarray, targets: np.ndarray, lengths: np.ndarray,
-          seed: int, rate: float = 0.01, batch: int = 64) -> np.ndarray:
-    """One Adam pass over all windows in seeded order; returns new parameters."""
-    flat = flat.copy()
-    padded, after = (np.append(s, np.zeros(WINDOW, s.dtype)) for s in (inputs, targets))
-    start, size, skip = windows(lengths)
-    order = np.random.default_rng(seed).permutation(len(start))
-    m, v, places = np.zeros_like(flat), np.zeros_like(flat), np.arange(WINDOW)
-    for step, at in enumerate(range(0, len(order), batch), 1):
-        own = order[at:at + batch]
-        index = start[own, None] + places
-        counts = (places >= skip[own, None]) & (places < size[own, None])
-        slope = gradient(flat, classes, padded[index], after[index], counts)
-        m, v = 0.9 * m + 0.1 * slope, 0.99 * v + 0.01 * slope * slope
-        decay = np.float32(rate * (1 - 0.9 * at / len(order)))
-        flat -= decay * (m / np.float32(1 - 0.9**step)) / (np.sqrt(v / np.float32(1 - 0.99**step)) + np.float32(1e-6))
-    return flat
+class Trainer:
+    """Adam steps over the windows of one batch of texts after the other."""
+
+    def __init__(self, flat: np.ndarray, classes: int, features: np.ndarray, seed: int, rate: float = 0.015,
+                 batch: int = 256):
+        self.flat, self.classes, self.features = flat.copy(), classes, features
+        self.rate, self.batch, self.steps = rate, batch, 0
+        self.order = np.random.default_rng(seed)
+        self.mean, self.square = np.zeros_like(flat), np.zeros_like(flat)
+
+    def learn(self, inputs: np.ndarray, targets: np.ndarray, lengths: np.ndarray) -> None:
+        """One pass over all sequences, cut into windows end to end and taken in seeded order."""
+        padded, after = (np.append(s, np.zeros(WINDOW, s.dtype)) for s in (inputs, targets))
+        count = -(-lengths // WINDOW)
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        start = np.repeat(np.cumsum(lengths) - lengths, count) + nth * WINDOW
+        size = np.repeat(lengths, count) - nth * WINDOW
+        order, places = self.order.permutation(len(start)), np.arange(WINDOW)
+        for at in range(0, len(order), self.batch):
+            own = order[at:at + self.batch]
+            index = start[own, None] + places
+            slope = gradient(self.flat, self.classes, self.features[padded[index]], after[index], places < size[own, None])
+            self._step(slope)
+
+    def _step(self, slope: np.ndarray) -> None:
+        self.steps += 1
+        self.mean += np.float32(0.1) * (slope - self.mean)
+        slope *= slope
+        self.square += np.float32(0.01) * (slope - self.square)
+        rate = self.rate * min(1.0, (200 / self.steps) ** 0.5) / (1 - 0.9**self.steps)
+        root = np.sqrt(self.square * np.float32(1 / (1 - 0.99**self.steps)))
+        root += np.float32(1e-6)
+        self.flat -= np.float32(rate) * self.mean / root

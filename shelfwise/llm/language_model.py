@@ -4,8 +4,9 @@ Word frequencies come from all training documents.  Words common enough that
 only a bounded number can be so common are looked up in a broadcast table;
 the rest are joined, which spreads them over the cluster.
 
-The model reads subword tokens.  It predicts a token's class; the classes are
-the most frequent tokens, and bands of rarer ones that share their chance by
+The model reads subword tokens.  Every subword is described by what follows it
+in all training texts.  The model predicts a token's class; the classes are the
+most frequent tokens, and bands of rarer ones that share their chance by
 frequency.  Training is distributed: every task improves the same start values
 on its share of the texts, and the results are averaged.
 """
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,7 +32,8 @@ from shelfwise.llm.storage import stored
 
 CLASSES = 1024
 OWN_CLASS = 991             # tokens with a class of their own; class 0 is the end of a text
-ROUNDS = 2
+FIRST_SHARE = 16            # one text in so many gives all tasks a common start; the others follow
+PROJECTED = 64              # numbers that sum up what follows a subword, before the model's are chosen
 COMMON = 500_000            # at most so many words have over 1 / COMMON of all tokens
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -76,24 +79,25 @@ class SubwordModel:
     subwords: Subwords
     token_class: np.ndarray     # by subword id
     within: np.ndarray          # natural log of a token's chance in its class
+    features: np.ndarray        # by subword id; the last row stands for a text's beginning
     weights: np.ndarray
 
-    def sequences(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(input classes, target classes, lengths): each text between two ends."""
-        ends = np.cumsum(sizes)
-        kinds = self.token_class[ids]
-        return np.insert(kinds, ends - sizes, 0), np.insert(kinds, ends, 0), sizes + 1
-
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The log10 probability of each text, its end included."""
         ids, sizes = self.subwords.encode(texts)
-        inputs, targets, lengths = self.sequences(ids, sizes)
-        each = attention.log_likelihoods(self.weights, CLASSES, inputs, targets, lengths)
+        inputs, targets, lengths = _sequences(self.token_class, ids, sizes)
+        each = attention.log_likelihoods(self.weights, CLASSES, self.features, inputs, targets, lengths)
         text = np.arange(len(sizes))
         return (np.bincount(np.repeat(text, lengths), each, len(sizes))
                 + np.bincount(np.repeat(text, sizes), self.within[ids], len(sizes))) / np.log(10)
 
 
+def _sequences(kind: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(subwords, classes that follow them, lengths) of texts; each begins with an extra id and ends with class 0."""
+    ends = np.cumsum(sizes)
+    return np.insert(ids.astype(np.int64), ends - sizes, len(kind)), np.insert(kind[ids], ends, 0), sizes + 1
+
+
 def _classes(counts: np.ndarray, words_begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each token's class and the log of its chance within the class."""
     order = np.argsort(-counts, kind="stable")
@@ -107,46 +111,109 @@ def _classes(counts: np.ndarray, words_begin: np.ndarray) -> tuple[np.ndarray, n
     return kind, np.log(smooth / np.bincount(kind, smooth, CLASSES)[kind])
 
 
+def _id_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(ids end to end, ids per text)."""
+    return column.flatten().to_numpy(), column.value_lengths().to_numpy().astype(np.int64)
+
+
+def _tally(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """How often each key occurs (key, n), where ``keys`` gives those of a batch of texts."""
+    def counted(batches):
+        for batch in batches:
+            found, n = np.unique(keys(*_id_lists(batch.column("ids"))), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["key", "n"])
+
+    return texts.select("ids").mapInArrow(counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _features(texts: DataFrame, kind: np.ndarray) -> np.ndarray:
+    """``attention.WIDTH`` numbers for each subword id, and for a text's beginning.
+
+    They are the principal components, over all training tokens, of the square
+    roots of the chances of each class to follow.  Before that, a seeded random
+    projection brings the classes down to ``PROJECTED`` numbers.
+    """
+    def pairs(ids, sizes):
+        inputs, targets, _ = _sequences(kind, ids, sizes)
+        return inputs * CLASSES + targets
+
+    axes = np.random.default_rng(5).standard_normal((CLASSES, PROJECTED)) / PROJECTED**0.5
+
+    def projected(batches):
+        for batch in batches:
+            lists = batch.column("followers")
+            each, starts = lists.flatten(), np.cumsum(lists.value_lengths().to_numpy()) - lists.value_lengths().to_numpy()
+            roots = np.sqrt(each.field("n").to_numpy())[:, None] * axes[each.field("kind").to_numpy()]
+            sums = np.add.reduceat(roots, starts) if len(starts) else roots
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), batch.column("n"),
+                 pa.FixedSizeListArray.from_arrays(pa.array(sums.ravel()), PROJECTED).cast(pa.list_(pa.float64()))],
+                ["id", "n", "sums"])
+
+    # A subword has at most CLASSES followers, and there is one row for each subword.
+    followers = F.sort_array(F.collect_list(F.struct((F.col("key") % CLASSES).alias("kind"), "n"))).alias("followers")
+    rows = (_tally(texts, pairs).groupBy(F.floor(F.col("key") / CLASSES).alias("id")).agg(F.sum("n").alias("n"), followers)
+            .mapInArrow(projected, "id bigint, n bigint, sums array<double>").toArrow().sort_by("id"))
+    features = np.zeros((len(kind) + 1, attention.WIDTH), np.float32)
+    if rows.num_rows:
+        n = rows.column("n").to_numpy().astype(float)
+        chances = rows.column("sums").combine_chunks().flatten().to_numpy().reshape(-1, PROJECTED) / np.sqrt(n)[:, None]
+        share = n / n.sum()
+        chances = (chances - share @ chances) * (n / (n + 5))[:, None]
+        spread, turned = np.linalg.eigh(chances.T @ (chances * share[:, None]))
+        spread, turned = spread[::-1][:attention.WIDTH], turned[:, ::-1][:, :attention.WIDTH]
+        features[rows.column("id").to_numpy()] = chances @ turned / np.sqrt(np.maximum(spread, 0) + 0.01 * spread[0] + 1e-9)
+    return features
+
+
 def train_model(docs: DataFrame, subwords: Subwords) -> SubwordModel:
-    """A model of all ``docs``; its token counts cover them all, too."""
+    """A model of all ``docs``; each text is learned from once, and all count in the statistics."""
 
     def encoded(batches):
+        seen = 0
         for batch in batches:
             ids, sizes = subwords.encode(batch.column("text"))
             cuts = np.append(0, np.cumsum(sizes)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids))], ["ids"])
+            first = (seen + np.arange(len(sizes))) % FIRST_SHARE == 0
+            seen += len(sizes)
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids)), pa.array(first)],
+                                             ["ids", "first"])
 
-    texts = stored(docs.select("text").mapInArrow(encoded, "ids array<int>"), "subwords")
+    texts = stored(docs.select("text").mapInArrow(encoded, "ids array<int>, first boolean"), "subwords")
     size = max(subwords.ranks.values()) + 1
     counts, begins = np.zeros(size), np.zeros(size, np.int64)
-    for row in texts.select(F.explode("ids").alias("id")).groupBy("id").count().collect():
-        counts[row[0]] = row[1]
+    seen = _tally(texts, lambda ids, sizes: ids).toArrow()
+    counts[seen.column("key").to_numpy()] = seen.column("n").to_numpy()
     for piece, rank in subwords.ranks.items():
         begins[rank] = piece[:1] == b" "
     kind, within = _classes(counts, begins)
     frequency = np.bincount(kind, counts, CLASSES) + 1
-    model = SubwordModel(subwords, kind, within, attention.initial(CLASSES, frequency / frequency.sum()))
-    for turn in range(ROUNDS):
-        start, sequences = model.weights, SubwordModel(None, kind, within, None).sequences
-
-        def improved(batches):
-            weights, tokens = start, 0
-            for batch in batches:
-                lists = batch.column("ids")
-                sizes = lists.value_lengths().to_numpy().astype(np.int64)
-                inputs, targets, lengths = sequences(lists.flatten().to_numpy(), sizes)
-                weights = attention.train(weights, CLASSES, inputs, targets, lengths, TaskContext.get().partitionId() + 1000 * turn)
-                tokens += int(lengths.sum())
-            if tokens:
-                yield pa.RecordBatch.from_pydict({"place": np.arange(len(weights)), "value": weights.astype(float) * tokens,
-                                                  "tokens": np.full(len(weights), tokens)})
-
-        means = (texts.mapInArrow(improved, "place bigint, value double, tokens bigint")
-                 .groupBy("place").agg((F.sum("value") / F.sum("tokens")).alias("value")).collect())
-        if means:
-            model.weights = np.zeros(len(start), np.float32)
-            model.weights[[r.place for r in means]] = [r.value for r in means]
-    return model
+    features = _features(texts, kind)
+    weights = attention.initial(CLASSES, frequency / frequency.sum())
+    for share in (F.col("first"), ~F.col("first")):
+        weights = _improved(texts.where(share).select("ids"), weights, features, kind)
+    return SubwordModel(subwords, kind, within, features, weights)
+
+
+def _improved(texts: DataFrame, start: np.ndarray, features: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """The mean of what the tasks make of ``start`` on their texts, weighted by their tokens."""
+    def trained(batches):
+        trainer, tokens = attention.Trainer(start, CLASSES, features, TaskContext.get().partitionId()), 0
+        for batch in batches:
+            sequences = _sequences(kind, *_id_lists(batch.column("ids")))
+            trainer.learn(*sequences)
+            tokens += int(sequences[2].sum())
+        if tokens:
+            yield pa.RecordBatch.from_pydict({"place": np.arange(len(start)), "value": trainer.flat.astype(float) * tokens,
+                                              "tokens": np.full(len(start), tokens)})
+
+    means = (texts.mapInArrow(trained, "place bigint, value double, tokens bigint")
+             .groupBy("place").agg((F.sum("value") / F.sum("tokens")).alias("value")).toArrow())
+    if not means.num_rows:
+        return start
+    weights = np.zeros(len(start), np.float32)
+    weights[means.column("place").to_numpy()] = means.column("value").to_numpy()
+    return weights
 
 
 def _word_counts(batches):
