@@ -21,9 +21,8 @@ _MASK = np.where(np.tri(WINDOW, dtype=bool), 0, -1e9).astype(np.float32)
 
 def shapes(classes: int) -> dict[str, tuple[int, ...]]:
     return {"place": (WINDOW, WIDTH), "qkv": (WIDTH, 3 * WIDTH), "mix": (WIDTH, WIDTH),
-            "up": (WIDTH, HIDDEN), "up_bias": (HIDDEN,), "group": (HIDDEN, classes // MEMBERS),
-            "group_bias": (classes // MEMBERS,), "member": (classes // MEMBERS, HIDDEN, MEMBERS),
-            "member_bias": (classes // MEMBERS, MEMBERS)}
+            "up": (WIDTH, HIDDEN), "up_bias": (HIDDEN,), "group": (HIDDEN + 1, classes // MEMBERS),
+            "member": (classes // MEMBERS, HIDDEN + 1, MEMBERS)}
 
 
 def unpack(flat: np.ndarray, classes: int) -> dict[str, np.ndarray]:
@@ -37,13 +36,16 @@ def unpack(flat: np.ndarray, classes: int) -> dict[str, np.ndarray]:
 
 
 def initial(classes: int, frequency: np.ndarray) -> np.ndarray:
-    """Seeded start values; the output begins at the classes' overall frequency."""
+    """Seeded start values; the output begins at the classes' overall frequency.
+
+    The last row of an output's weights belongs to a constant 1.
+    """
     size = sum(int(np.prod(s)) for s in shapes(classes).values())
     flat = np.random.default_rng(3).standard_normal(size).astype(np.float32) * np.float32(0.2)
     parts = unpack(flat, classes)
     parts["up_bias"][:] = 0
-    parts["member_bias"][:] = np.log(frequency + 1e-9).reshape(-1, MEMBERS)
-    parts["group_bias"][:] = np.log(frequency.reshape(-1, MEMBERS).sum(axis=1) + 1e-9)
+    parts["member"][:, -1] = np.log(frequency + 1e-9).reshape(-1, MEMBERS)
+    parts["group"][-1] = np.log(frequency.reshape(-1, MEMBERS).sum(axis=1) + 1e-9)
     return flat
 
 
@@ -61,6 +63,15 @@ def _chosen(z: np.ndarray, index: np.ndarray) -> np.ndarray:
     return chosen - np.log(np.exp(z, out=z) @ np.ones(z.shape[1], z.dtype))
 
 
+def _hidden(p: dict, h: np.ndarray) -> np.ndarray:
+    """The hidden layer, and a constant 1 as its last column."""
+    u = np.empty((len(h), HIDDEN + 1), h.dtype)
+    np.matmul(h, p["up"], out=u[:, :-1])
+    u[:, :-1] += p["up_bias"]
+    u[:, -1] = 1
+    return np.maximum(u, 0, out=u)
+
+
 def _by_group(group: np.ndarray, groups: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
     """An order that puts equal groups together, and each group's slice of it."""
     order = np.argsort(group.astype(np.int16), kind="stable")
@@ -99,12 +110,11 @@ def log_likelihoods(flat: np.ndarray, classes: int, features: np.ndarray, inputs
             order, slices = _by_group(targets[to] // MEMBERS, classes // MEMBERS)
             to = to[order]
             group, member = np.divmod(targets[to], MEMBERS)
-            u = np.maximum(h[row[order], place[order]] @ p["up"] + p["up_bias"], 0)
+            u = _hidden(p, h[row[order], place[order]])
             z = np.empty((len(to), MEMBERS), u.dtype)
             for g, same in slices:
                 np.matmul(u[same], p["member"][g], out=z[same])
-            z += p["member_bias"][group]
-            out[to] = _chosen(u @ p["group"] + p["group_bias"], group) + _chosen(z, member)
+            out[to] = _chosen(u @ p["group"], group) + _chosen(z, member)
     return out
 
 
@@ -133,23 +143,22 @@ def gradient(flat: np.ndarray, classes: int, e: np.ndarray, y: np.ndarray, count
     group, member = np.divmod(y.ravel()[rows], MEMBERS)
     each, share = np.arange(len(rows)), np.float32(1 / max(len(rows), 1))
     hr = h[rows]
-    u = np.maximum(hr @ p["up"] + p["up_bias"], 0)
-    zg = _softmax(u @ p["group"] + p["group_bias"])
+    u = _hidden(p, hr)
+    zg = _softmax(u @ p["group"])
     zm = np.empty((len(rows), MEMBERS), u.dtype)
     for one, same in slices:
         np.matmul(u[same], p["member"][one], out=zm[same])
-    zm += p["member_bias"][group]
     _softmax(zm)
     zg[each, group] -= 1
     zm[each, member] -= 1
     zg *= share
     zm *= share
-    g["group"][:], g["group_bias"][:] = u.T @ zg, zg.sum(axis=0)
+    g["group"][:] = u.T @ zg
     du = zg @ p["group"].T
     for one, same in slices:
-        g["member"][one], g["member_bias"][one] = u[same].T @ zm[same], zm[same].sum(axis=0)
+        np.matmul(u[same].T, zm[same], out=g["member"][one])
         du[same] += zm[same] @ p["member"][one].T
-    du *= u > 0
+    du = du[:, :-1] * (u[:, :-1] > 0)
     g["up"][:], g["up_bias"][:] = hr.T @ du, du.sum(axis=0)
     dh = np.zeros_like(h)
     dh[rows] = du @ p["up"].T
@@ -168,8 +177,8 @@ def gradient(flat: np.ndarray, classes: int, e: np.ndarray, y: np.ndarray, count
 class Trainer:
     """Adam steps over the windows of one batch of texts after the other."""
 
-    def __init__(self, flat: np.ndarray, classes: int, features: np.ndarray, seed: int, rate: float = 0.015,
-                 batch: int = 256):
+    def __init__(self, flat: np.ndarray, classes: int, features: np.ndarray, seed: int, rate: float = 0.02,
+                 batch: int = 512):
         self.flat, self.classes, self.features = flat.copy(), classes, features
         self.rate, self.batch, self.steps = rate, batch, 0
         self.order = np.random.default_rng(seed)

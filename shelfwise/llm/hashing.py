@@ -29,8 +29,8 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first row, end row, bytes, text offsets) for runs of texts of about SLICE_BYTES.
+def text_slices(column: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, end row, bytes, text offsets) for runs of texts of about ``size`` bytes.
 
     A text is never cut; nulls count as empty.
     """
@@ -42,7 +42,7 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(ends, ends[row] + size, "right")) - 1)
         end = min(end, len(column))
         yield row, end, data[ends[row]:ends[end]], ends[row:end + 1] - ends[row]
         row = end

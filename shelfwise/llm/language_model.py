@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
 from shelfwise.llm import attention
 from shelfwise.llm.hashing import text_slices, word_hashes
@@ -34,6 +36,8 @@ CLASSES = 1024
 OWN_CLASS = 991             # tokens with a class of their own; class 0 is the end of a text
 FIRST_SHARE = 16            # one text in so many gives all tasks a common start; the others follow
 PROJECTED = 64              # numbers that sum up what follows a subword, before the model's are chosen
+SLICE_TOKENS = 1 << 18      # texts are worked on in runs of about so many tokens
+WORDS_KEPT = 200_000        # words whose subwords a task remembers
 COMMON = 500_000            # at most so many words have over 1 / COMMON of all tokens
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -42,22 +46,23 @@ _END = np.int64(-1)         # stands for the end of a text among word hashes
 
 
 class Subwords:
-    """Subword ids of texts; every distinct word is encoded once for a batch."""
+    """Subword ids of texts; words seen lately are not encoded again."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.encoding = None
+        self.of_word = None
 
     def __getstate__(self):
-        return {"ranks": self.ranks, "encoding": None}
+        return {"ranks": self.ranks, "of_word": None}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts end to end, ids per text); lower case, white space counts as one blank."""
-        if self.encoding is None:
-            self.encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        if self.of_word is None:
+            encoding = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+            self.of_word = lru_cache(WORDS_KEPT)(lambda word: encoding.encode_ordinary(" " + word) if word else [])
         lists = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
         words = lists.flatten().dictionary_encode()
-        ids = [self.encoding.encode_ordinary(" " + w) if w else [] for w in words.dictionary.to_pylist()]
+        ids = list(map(self.of_word, words.dictionary.to_pylist()))
         size = np.fromiter(map(len, ids), np.int64, len(ids))
         flat = np.fromiter((i for word in ids for i in word), np.int32, size.sum())
         index = words.indices.to_numpy()
@@ -84,7 +89,10 @@ class SubwordModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The log10 probability of each text, its end included."""
-        ids, sizes = self.subwords.encode(texts)
+        return self.token_scores(*self.subwords.encode(texts))
+
+    def token_scores(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """As ``scores``, for texts given as subword ids."""
         inputs, targets, lengths = _sequences(self.token_class, ids, sizes)
         each = attention.log_likelihoods(self.weights, CLASSES, self.features, inputs, targets, lengths)
         text = np.arange(len(sizes))
@@ -111,16 +119,22 @@ def _classes(counts: np.ndarray, words_begin: np.ndarray) -> tuple[np.ndarray, n
     return kind, np.log(smooth / np.bincount(kind, smooth, CLASSES)[kind])
 
 
-def _id_lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(ids end to end, ids per text)."""
-    return column.flatten().to_numpy(), column.value_lengths().to_numpy().astype(np.int64)
+def _id_slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(ids end to end, ids per text) for runs of whole texts of about SLICE_TOKENS."""
+    sizes = column.value_lengths().to_numpy().astype(np.int64)
+    ids, ends = column.flatten().to_numpy(), np.append(0, np.cumsum(sizes))
+    row = 0
+    while row < len(sizes):
+        end = max(row + 1, int(np.searchsorted(ends, ends[row] + SLICE_TOKENS, "right")) - 1)
+        yield ids[ends[row]:ends[end]], sizes[row:end]
+        row = end
 
 
 def _tally(texts: DataFrame, keys: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
     """How often each key occurs (key, n), where ``keys`` gives those of a batch of texts."""
     def counted(batches):
-        for batch in batches:
-            found, n = np.unique(keys(*_id_lists(batch.column("ids"))), return_counts=True)
+        for ids, sizes in (part for batch in batches for part in _id_slices(batch.column("ids"))):
+            found, n = np.unique(keys(ids, sizes), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(n)], ["key", "n"])
 
     return texts.select("ids").mapInArrow(counted, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
@@ -166,20 +180,27 @@ def _features(texts: DataFrame, kind: np.ndarray) -> np.ndarray:
     return features
 
 
-def train_model(docs: DataFrame, subwords: Subwords) -> SubwordModel:
-    """A model of all ``docs``; each text is learned from once, and all count in the statistics."""
-
+def encode_texts(docs: DataFrame, subwords: Subwords) -> DataFrame:
+    """``docs`` stored with the subword ids of each text (ids), and whether it is among the first to learn from (first)."""
     def encoded(batches):
         seen = 0
         for batch in batches:
-            ids, sizes = subwords.encode(batch.column("text"))
-            cuts = np.append(0, np.cumsum(sizes)).astype(np.int32)
-            first = (seen + np.arange(len(sizes))) % FIRST_SHARE == 0
-            seen += len(sizes)
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids)), pa.array(first)],
-                                             ["ids", "first"])
-
-    texts = stored(docs.select("text").mapInArrow(encoded, "ids array<int>, first boolean"), "subwords")
+            for row, end, _, _ in text_slices(batch.column("text"), 4 << 20):
+                own = batch.slice(row, end - row)
+                ids, sizes = subwords.encode(own.column("text"))
+                cuts = np.append(0, np.cumsum(sizes)).astype(np.int32)
+                first = (seen + np.arange(len(sizes))) % FIRST_SHARE == 0
+                seen += len(sizes)
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, pa.ListArray.from_arrays(pa.array(cuts), pa.array(ids)), pa.array(first)],
+                    [*own.schema.names, "ids", "first"])
+
+    schema = StructType([*docs.schema.fields, StructField("ids", ArrayType(IntegerType())), StructField("first", BooleanType())])
+    return stored(docs.mapInArrow(encoded, schema), "subwords")
+
+
+def train_model(texts: DataFrame, subwords: Subwords) -> SubwordModel:
+    """A model of all encoded ``texts``; each is learned from once, and all count in the statistics."""
     size = max(subwords.ranks.values()) + 1
     counts, begins = np.zeros(size), np.zeros(size, np.int64)
     seen = _tally(texts, lambda ids, sizes: ids).toArrow()
@@ -199,8 +220,8 @@ def _improved(texts: DataFrame, start: np.ndarray, features: np.ndarray, kind: n
     """The mean of what the tasks make of ``start`` on their texts, weighted by their tokens."""
     def trained(batches):
         trainer, tokens = attention.Trainer(start, CLASSES, features, TaskContext.get().partitionId()), 0
-        for batch in batches:
-            sequences = _sequences(kind, *_id_lists(batch.column("ids")))
+        for ids, sizes in (part for batch in batches for part in _id_slices(batch.column("ids"))):
+            sequences = _sequences(kind, ids, sizes)
             trainer.learn(*sequences)
             tokens += int(sequences[2].sum())
         if tokens:
@@ -229,7 +250,7 @@ def _scored(common: np.ndarray, counts: np.ndarray, model: SubwordModel):
     def run(batches):
         row_id = TaskContext.get().partitionId() << 33
         for batch in batches:
-            scores = model.scores(batch.column("text"))
+            scores = np.concatenate([model.token_scores(*part) for part in _id_slices(batch.column("ids"))] or [np.zeros(0)])
             for row, end, data, offsets in text_slices(batch.column("text")):
                 words, size = word_hashes(_LOWER[data], offsets)
                 words = words.view(np.int64)
@@ -260,6 +281,7 @@ def score_texts(docs: DataFrame, held_out: Column, subwords: Subwords) -> DataFr
     empty: one token, the end.  A null ``held_out`` counts as held out.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out"))
+    docs = encode_texts(docs, subwords)
     training = docs.where("not held_out")
     counts = stored(training.select("text").mapInArrow(_word_counts, "word bigint, n bigint")
                     .groupBy("word").agg(F.sum("n").alias("n")), "words")
@@ -268,7 +290,7 @@ def score_texts(docs: DataFrame, held_out: Column, subwords: Subwords) -> DataFr
     common = counts.where(F.col("n") * COMMON > tokens).toArrow().sort_by("word")
     seen = common.column("n").to_numpy()
     model = train_model(training, subwords)
-    rows = stored(docs.mapInArrow(
+    rows = stored(docs.select("doc_id", "text", "held_out", "ids").mapInArrow(
         _scored(common.column("word").to_numpy(), np.log10(seen + 0.1) - below, model),
         "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_common bigint, common_score double, "
         "rare array<bigint>, score double"), "texts")
