@@ -32,10 +32,16 @@ COLUMNS = "page_id bigint, url string, payload_bytes bigint, payload_digest stri
 
 
 def compression_dictionary(pages: DataFrame) -> bytes:
-    """A dictionary from the beginnings of at most SAMPLE_PAGES pages, chosen by a hash of their id."""
-    rows = (pages.where("html <> ''").select("page_id", F.substring("html", 1, SAMPLE_CHARS).alias("html"))
-            .orderBy(F.xxhash64("page_id"), "page_id", "html").limit(SAMPLE_PAGES).collect())
-    samples = [r.html.encode() for r in rows]
+    """A dictionary from the beginnings of at most SAMPLE_PAGES pages, chosen by a hash of their id.
+
+    The ids are chosen first, so that only the text of chosen pages leaves the
+    tasks; of rows that repeat an id, one counts.
+    """
+    keyed = pages.select(F.xxhash64("page_id").alias("key"), "html")
+    last = keyed.select("key").distinct().orderBy("key").limit(SAMPLE_PAGES).agg(F.max("key")).first()[0]
+    rows = (keyed.where((F.col("key") <= F.lit(last).cast("bigint")) & (F.col("html") != ""))
+            .groupBy("key").agg(F.min(F.substring("html", 1, SAMPLE_CHARS)).alias("html")).collect())
+    samples = [r.html.encode() for r in sorted(rows)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except zstandard.ZstdError:  # too few pages to train on: their text itself serves
