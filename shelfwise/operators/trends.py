@@ -24,14 +24,15 @@ def _known_monthly(monthly: DataFrame) -> DataFrame:
 def compare_to_earlier(monthly: DataFrame, months_back: int) -> DataFrame:
     """Each brand-month next to the same brand's items ``months_back`` months earlier.
 
-    The earlier row is found by key (not by position), so a missing month gives
-    NULL instead of pairing with an older one.
+    ``monthly`` has one row per brand and month.  The earlier row is found by
+    its month number (not by position), so a missing month gives NULL instead
+    of pairing with an older one.
     """
-    cur = _known_monthly(monthly).withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
-    prev = cur.select("product_name", (F.col("_m") + months_back).alias("_m"),
-                      F.col("items_sold").alias("prev_items_sold"))
+    by_month = (Window.partitionBy("product_name").orderBy(F.col("year") * 12 + F.col("month"))
+                .rangeBetween(-months_back, -months_back))
     change = F.col("items_sold") - F.col("prev_items_sold")
-    return (cur.join(prev, ["product_name", "_m"], "left")
+    return (_known_monthly(monthly)
+            .withColumn("prev_items_sold", F.max("items_sold").over(by_month))
             .select("product_name", "year", "month", "items_sold", "prev_items_sold",
                     change.alias("change"),
                     F.when(F.col("prev_items_sold") != 0,
