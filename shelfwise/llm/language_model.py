@@ -257,7 +257,7 @@ def _scored(common: np.ndarray, counts: np.ndarray, model: SubwordModel):
                 text = np.repeat(np.arange(end - row), size)
                 at = np.minimum(np.searchsorted(common, words), max(len(common) - 1, 0))
                 known = common[at] == words if len(common) else np.zeros(len(words), bool)
-                total = np.bincount(text[known], counts[at[known]], end - row)
+                total = np.bincount(text[known], counts[at[known]], end - row).astype(float)
                 rare = np.flatnonzero(~known)
                 cuts = np.append(0, np.cumsum(np.bincount(text[rare], minlength=end - row))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
