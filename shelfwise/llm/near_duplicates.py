@@ -10,15 +10,16 @@ several classes, all its members of different classes meet if they are few; in a
 crowded one they meet up to four more leaders.
 
 Crowded buckets with several classes come from texts that share a long template.
-There the leaders are mostly third texts, so all texts of such buckets get many
-further sketches.  Near copies share words beyond the template, and a sketch that
-holds such a word puts them into a small bucket, where all members meet.
+There the leaders are mostly third texts, so the texts of such buckets are joined
+exactly (prefix filtering, Chaudhuri et al., 2006): with the rarest shingles first,
+two similar texts share a shingle near their beginnings.  All texts of different
+classes that do are compared, however many they are.
 
 A 256-bit signature of each text (one bit of the largest shingle hash in each of
 32 bins, for 8 hash functions) sets aside pairs that are clearly less similar than
-required, before any text is moved.  Every other candidate pair is aligned: shingles match if they are the same occurrence
-and lie within the shift that the required similarity allows, and only matches
-that keep the text order count.
+required, before any text is moved.  Every other candidate pair is aligned: shingles
+match if they are the same occurrence and lie within the shift that the required
+similarity allows, and only matches that keep the text order count.
 
 Exact copies count as one text throughout, so groups of them cost nothing.
 """
@@ -40,8 +41,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 NEIGHBOURS = 4      # longest run of neighbouring sketches that forms a bucket
-FURTHER = 96        # sketches that set near copies apart from others with their template
-CROWDED = 32        # buckets with more members don't compare all of them
+CROWDED = 32        # the texts of buckets with more members are joined by their rarest shingles
 HASHES, BINS = 8, 32
 BITS = HASHES * BINS    # of a signature
 
@@ -51,19 +51,19 @@ def text_key(column: str = "text"):
     return F.substring(F.unhex(F.sha2(F.coalesce(F.col(column), F.lit("")), 256)), 1, 16)
 
 
-def sketches(labelled: np.ndarray, runs: np.ndarray, count: int, start: int = 0) -> np.ndarray:
-    """One row per text: ``count`` order-keeping sketches from number ``start``; every text has shingles."""
+def sketches(labelled: np.ndarray, runs: np.ndarray, count: int) -> np.ndarray:
+    """One row per text: ``count`` order-keeping sketches; every text has shingles."""
     first = np.cumsum(runs) - runs
     out = np.empty((len(runs), count), np.uint64)
     top = np.uint64(2**64 - 1)
-    for s in range(start, start + count):
+    for s in range(count):
         ranked = mix(labelled ^ mix(np.uint64([s + 1])))
         least = np.flatnonzero(ranked == np.repeat(np.minimum.reduceat(ranked, first), runs))
         ranked[least] = top
         second = np.flatnonzero(ranked == np.repeat(np.minimum.reduceat(ranked, first), runs))
         a, b = (x[np.searchsorted(x, first)] for x in (least, second))
         a, b = np.minimum(a, b), np.maximum(a, b)
-        out[:, s - start] = mix(labelled[a] * np.uint64(3) + mix(labelled[b]) + np.uint64(s))
+        out[:, s] = mix(labelled[a] * np.uint64(3) + mix(labelled[b]) + np.uint64(s))
     return out
 
 
@@ -94,7 +94,7 @@ def _lists(rows: np.ndarray) -> pa.ListArray:
                                     pa.array(rows.ravel()))
 
 
-def _sketch_rows(count: int, start: int = 0, neighbours: int = NEIGHBOURS):
+def _sketch_rows(count: int):
     def run(batches):
         for batch in batches:
             keys = batch.column("key")
@@ -105,9 +105,9 @@ def _sketch_rows(count: int, start: int = 0, neighbours: int = NEIGHBOURS):
                     continue
                 labelled, with_words = occurrence_labelled(shingles, runs), pa.array(np.flatnonzero(runs > 0))
                 runs = runs[runs > 0]
-                coarse = sketches(labelled, runs, count, start)
+                coarse = sketches(labelled, runs, count)
                 joined = [coarse]
-                for shift in range(1, neighbours):
+                for shift in range(1, NEIGHBOURS):
                     joined.append(mix(joined[-1] * np.uint64(5) + np.roll(coarse, shift, axis=1)))
                 yield pa.RecordBatch.from_arrays(
                     [keys.slice(row, end - row).take(with_words),
@@ -116,6 +116,16 @@ def _sketch_rows(count: int, start: int = 0, neighbours: int = NEIGHBOURS):
     return run
 
 
+def _shingle_rows(batches):
+    for batch in batches:
+        for row, end, data, offsets in text_slices(batch.column("text")):
+            shingles, runs = shingle_hashes(*word_hashes(data, offsets), SHINGLE_WORDS)
+            places = pa.array(np.repeat(np.arange(row, end), runs))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("key").take(places), pa.array(np.repeat(runs, runs).astype(np.int64)),
+                 pa.array(occurrence_labelled(shingles, runs).view(np.int64))], ["key", "total", "value"])
+
+
 def ordered_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Shared shingles in text order, over all distinct occurrences; 0 if below ``least``.
 
@@ -161,17 +171,27 @@ def _aligned(least: float):
     return run
 
 
-def _members(sketched: DataFrame, length: int) -> DataFrame:
-    """Members (key, root, bits, band, value, size) of the buckets that hold texts of several classes."""
-    members = sketched.select("key", "root", "bits", F.posexplode(F.slice("sketches", 1, length)).alias("band", "value"))
+def _shared_sketches(sketched: DataFrame, length: int) -> DataFrame:
+    """(band, value, key) of the sketches that several texts share.
+
+    Most sketches belong to one text, so all that is known of a text joins it only afterwards.
+    """
+    sketches = sketched.select("key", F.posexplode(F.slice("sketches", 1, length)).alias("band", "value"))
+    shared = sketches.groupBy("band", "value").agg(F.count("*").alias("texts")).where("texts > 1").drop("texts")
+    return stored(sketches.join(shared, ["band", "value"]), "shared")
+
+
+def _members(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """The rows of ``shared`` in buckets that hold texts of several classes, with ``texts`` (key, root, bits) and size."""
+    members = shared.join(texts.select("key", "root", "bits"), "key")
     buckets = (members.groupBy("band", "value").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"))
                .where("least <> most").select("band", "value", "size"))
     return stored(members.join(buckets, ["band", "value"]), "members")
 
 
 def _rank(seed: int):
-    """Orders a bucket's members; each band has another order, so that leaders differ between bands."""
-    return F.struct(F.xxhash64("key", "band", F.lit(seed)).alias("rank"), "key", "root", "bits")
+    """Orders a bucket's members; each bucket has another order, so that leaders differ between buckets."""
+    return F.struct(F.xxhash64("key", "band", "value", F.lit(seed)).alias("rank"), "key", "root", "bits")
 
 
 def _leaders(members: DataFrame, leaders: list) -> DataFrame:
@@ -196,6 +216,47 @@ def _pairs(members: DataFrame, led: DataFrame, similarity: float) -> DataFrame:
                           F.greatest("root", "leader_root").alias("class_b")).distinct(), "candidates")
 
 
+def rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
+    """(key, value, place, total): enough of each text's rarest shingles to find all similar texts.
+
+    Shingles that fewer texts hold come first.  Texts of this similarity share at
+    least that part of their shingles, so the first shared one comes no later
+    than the number of others allows.  ``place`` counts from 1 and ``total`` is
+    the text's number of shingles.
+    """
+    shingles = stored(texts.select("key", "text").mapInArrow(_shingle_rows, "key binary, total bigint, value bigint"), "shingles")
+    shared = shingles.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
+    # Shingles of one text only precede all others and find nothing.
+    ranked = (shingles.join(shared, "value").groupBy("key", "total")
+              .agg(F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("shared"))
+              .withColumn("alone", F.col("total") - F.size("shared")))
+    first = F.col("total") - F.ceil(F.col("total") * similarity - 1e-6) + 1 - F.col("alone")
+    return (ranked.select("key", "total", "alone", F.posexplode(F.slice("shared", 1, F.greatest(first, F.lit(0)).cast("int"))))
+            .select("key", "col.value", (F.col("alone") + F.col("pos") + 1).alias("place"), "total"))
+
+
+def _all_pairs(members: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of texts of different classes that share a rare shingle and may be similar enough."""
+    members = members.withColumn("rest", F.col("total") - F.col("place") + 1)
+
+    def enough(a: str, b: str):
+        """Whether what follows the shared shingle can make the texts similar."""
+        needed = (F.col(f"total_{a}") + F.col(f"total_{b}")) * (similarity / (1 + similarity)) - 1e-6
+        return F.least(f"rest_{a}", f"rest_{b}") >= needed
+
+    def side(rows: DataFrame, x: str, y: str) -> DataFrame:
+        return rows.withColumnsRenamed({"root": f"class_{y}", "key": y, "rest": f"rest_{x}", "total": f"total_{x}"})
+
+    # Classes meet first: the members of one class are never paired with each other.
+    classes = members.groupBy("value", "root").agg(F.max("rest").alias("rest"), F.min("total").alias("total"))
+    met = (side(classes, "of_a", "a").join(side(classes, "of_b", "b"), "value")
+           .where((F.col("class_a") < F.col("class_b")) & enough("of_a", "of_b")))
+    texts = members.select("value", "root", "key", "rest", "total")
+    return stored(met.join(side(texts, "a", "a"), ["value", "class_a"]).where(enough("a", "of_b"))
+                  .join(side(texts, "b", "b"), ["value", "class_b"]).where(enough("a", "b"))
+                  .select("a", "b", "class_a", "class_b").distinct(), "candidates")
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     side = lambda x: texts.select(F.col("key").alias(x), F.col("text").alias(f"text_{x}"))
     return stored(pairs.join(side("a"), "a").join(side("b"), "b")
@@ -233,23 +294,28 @@ def near_links(docs: DataFrame, similarity: float = SIMILARITY, count: int = SKE
     sketched = stored(texts.mapInArrow(_sketch_rows(count), schema)
                       .groupBy("key").agg(F.first("sketches").alias("sketches"), F.first("bits").alias("bits")), "sketches")
 
-    members = _members(sketched.withColumn("root", F.col("key")), 2 * count)
+    members = _members(_shared_sketches(sketched, 2 * count), sketched.withColumn("root", F.col("key")))
     # One text per key that shares a bucket; later pairs need no others.
-    texts = stored(texts.join(members.select("key").distinct(), "key").dropDuplicates(["key"]), "texts")
+    # Their keys are stored first, for a small list spares the texts a shuffle.
+    texts = stored(texts.join(stored(members.select("key").distinct(), "keys"), "key").dropDuplicates(["key"]), "texts")
     links = _verified(_pairs(members, _leaders(members, [F.min(_rank(0))]), similarity), texts, similarity)
     classes = _classes(links)
 
-    members = _members(_rooted(sketched, classes), NEIGHBOURS * count)
+    members = _members(_shared_sketches(sketched, NEIGHBOURS * count), _rooted(sketched, classes))
     crowded = members.where(F.col("size") > CROWDED)
     leaders = [end(_rank(seed)) for seed in (1, 2) for end in (F.min, F.max)]
     more = _verified(_pairs(members, _leaders(crowded, leaders).union(_everyone(members)), similarity), texts, similarity)
-    classes = _merged(classes, more)
-
-    texts = texts.join(crowded.select("key").distinct(), "key", "left_semi")
-    sketched = texts.select("key", "text").mapInArrow(_sketch_rows(FURTHER, count, 1), schema)
-    members = _members(_rooted(sketched, classes), FURTHER)
-    last = _verified(_pairs(members, _everyone(members), similarity), texts, similarity)
-    return links.union(more).union(last).select("a", "b", "similarity"), _merged(classes, last)
+    links, classes = links.union(more), _merged(classes, more)
+
+    crowded = stored(crowded.select("key", "bits").dropDuplicates(["key"]), "crowded")
+    rare = stored(rarest_shingles(texts.join(crowded, "key", "left_semi"), similarity)
+                  .withColumn("band", F.lit(0)), "rare")
+    # Leaders join most of what is left, so that few classes remain for the comparison of all.
+    members = _members(rare, _rooted(crowded, classes))
+    more = _verified(_pairs(members, _leaders(members, leaders), similarity), texts, similarity)
+    links, classes = links.union(more), _merged(classes, more)
+    last = _verified(_all_pairs(_members(rare, _rooted(crowded, classes)), similarity), texts, similarity)
+    return links.union(last).select("a", "b", "similarity"), _merged(classes, last)
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:

@@ -51,6 +51,14 @@ def test_near_copies_beside_a_shared_template(spark):
     assert got == {i: i - (i + 1) % 2 for i in range(1, 601)}
 
 
+def test_near_copies_that_share_only_a_crowded_template(spark):
+    template = words(102, 150)  # 1,200 texts with it are 0.65 alike; the last two are 0.88 alike and share nothing else
+    texts = [template + words(2000 + i, 40) for i in range(1200)] + [template + words(9000 + i, 10) for i in range(2)]
+    docs = documents(spark, *(" ".join(t) for t in texts))
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: min(i, 1201) for i in range(1, 1203)}
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert near_duplicates.near_duplicate_classes(docs).count() == docs.count()
