@@ -59,6 +59,24 @@ def test_near_copies_that_share_only_a_crowded_template(spark):
     assert got == {i: min(i, 1201) for i in range(1, 1203)}
 
 
+def test_rarest_shingles_find_all_similar_texts(spark):
+    rnd, base = random.Random(11), words(10, 40)
+    texts = [[w if rnd.random() < 0.97 else rnd.choice(base) for w in base[:rnd.randint(30, 40)]] for _ in range(60)]
+    docs = documents(spark, *(" ".join(t) for t in texts)).dropDuplicates(["text"])
+    keyed = docs.select("text", near_duplicates.text_key().alias("key"))
+    rare = near_duplicates.rarest_shingles(keyed, 0.8).withColumn("root", F.col("key"))
+    found = {frozenset((bytes(r.a), bytes(r.b))) for r in near_duplicates._all_pairs(rare, 0.8).collect()}
+    shingles = {}
+    for text, key in keyed.collect():
+        held, w = [], text.split()
+        for at in range(len(w) - 4):
+            held.append((*w[at:at + 5], sum(h[:5] == tuple(w[at:at + 5]) for h in held)))
+        shingles[bytes(key)] = set(held)
+    similar = {frozenset((a, b)) for a in shingles for b in shingles
+               if a < b and len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])}
+    assert len(similar) > 20 and similar <= found
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert near_duplicates.near_duplicate_classes(docs).count() == docs.count()
