@@ -25,9 +25,15 @@ _SITE_ATTRS = ["site_code", "city", "zip_code", "channel", "country_name"]
 
 
 def _enrich(fact: DataFrame, products: DataFrame, sites: DataFrame, amount: str,
-            units: str) -> DataFrame:
-    joined = (fact.join(products.select(*_PRODUCT_ATTRS), "sku", "left")
-              .join(sites.select(*_SITE_ATTRS), "site_code", "left"))
+            units: str, countries: DataFrame | None = None) -> DataFrame:
+    joined = fact.join(products.select(*_PRODUCT_ATTRS), "sku", "left")
+    if countries is None:
+        joined = joined.join(sites.select(*_SITE_ATTRS), "site_code", "left")
+    else:
+        # Spark takes the size of a join for the product of its sides.  Joined one after
+        # the other, small tables are known to be small, and the facts aren't shuffled.
+        joined = (joined.join(sites.select(*_SITE_ATTRS[:-1], "country_code"), "site_code", "left")
+                  .join(countries.select("country_code", "country_name"), "country_code", "left"))
     return (joined
             .withColumnRenamed("brand_name", "product_name")
             .withColumnRenamed("quantity", amount)
@@ -35,9 +41,13 @@ def _enrich(fact: DataFrame, products: DataFrame, sites: DataFrame, amount: str,
                                              F.col("units_per_package").cast("bigint"))))
 
 
-def enrich_sales(sales: DataFrame, products: DataFrame, sites: DataFrame) -> DataFrame:
-    """Trusted sales with product and site attributes and ``units_sold``."""
-    return _enrich(sales, products, sites, "items_sold", "units_sold").select(*ENRICHED_SALES)
+def enrich_sales(sales: DataFrame, products: DataFrame, sites: DataFrame,
+                 countries: DataFrame | None = None) -> DataFrame:
+    """Trusted sales with product and site attributes and ``units_sold``.
+
+    With ``countries`` (country_code, country_name) ``sites`` needs no country names.
+    """
+    return _enrich(sales, products, sites, "items_sold", "units_sold", countries).select(*ENRICHED_SALES)
 
 
 def enrich_sales_totals(sales: DataFrame, products: DataFrame, sites: DataFrame,
@@ -60,10 +70,11 @@ def enrich_sales_totals(sales: DataFrame, products: DataFrame, sites: DataFrame,
     return _enrich(pre, products, sites, "items_sold", "units_sold").select(*cols)
 
 
-def enrich_stock(stock: DataFrame, products: DataFrame, sites: DataFrame) -> DataFrame:
-    """Trusted stock with product and site attributes and ``units_in_stock``."""
+def enrich_stock(stock: DataFrame, products: DataFrame, sites: DataFrame,
+                 countries: DataFrame | None = None) -> DataFrame:
+    """Trusted stock with product and site attributes and ``units_in_stock``; see ``enrich_sales``."""
     return _enrich(stock, products, sites, "items_in_stock",
-                   "units_in_stock").select(*ENRICHED_STOCK)
+                   "units_in_stock", countries).select(*ENRICHED_STOCK)
 
 
 def refined_sales(enriched_sales: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfwise.plans import planning, reports, sales, trends
+from shelfwise.plans import inputs, planning, reports, sales, trends
 from tests.helpers import rows_of
 
 JOBS = [reports.monthly_popularity_score, reports.special_days_for_sales,
@@ -24,3 +24,14 @@ def test_same_rows_with_one_or_many_partitions(spark, data_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+@pytest.mark.parametrize("job", [inputs.enriched_stock], ids=lambda j: j.__name__)
+def test_small_dimensions_spare_the_facts_a_shuffle(spark, data_dir, job):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50KB")    # each dimension has less
+        plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
