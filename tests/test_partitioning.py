@@ -26,7 +26,8 @@ def test_same_rows_with_one_or_many_partitions(spark, data_dir, job):
     assert one == many
 
 
-@pytest.mark.parametrize("job", [inputs.enriched_stock, inputs.refined_stock], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [inputs.enriched_stock, inputs.refined_stock, inputs.enriched_sales,
+                                 inputs.refined_sales], ids=lambda j: j.__name__)
 def test_small_dimensions_spare_the_facts_a_shuffle(spark, data_dir, job):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
