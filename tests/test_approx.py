@@ -80,3 +80,9 @@ def test_top_skus_within_bound(spark, case):
         for sku, est in got[c].items():
             assert skus[sku] >= twentieth - 0.0005 * total
             assert abs(est - skus[sku]) <= 0.0005 * total
+
+
+def test_distinct_skus_hold_one_sketch_at_a_time(spark, case):
+    plan = sales.approx_distinct_skus_per_site_month(spark, case[0])._jdf.queryExecution().executedPlan().toString()
+    sketched = [line for line in plan.splitlines() if "approx_count_distinct" in line]
+    assert sketched and not any("Aggregate" in line for line in sketched)
