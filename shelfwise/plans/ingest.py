@@ -88,8 +88,8 @@ def sales_quarantine(spark: SparkSession, root: str, out_root: str | None = None
 def sales_code_repair(spark: SparkSession, root: str, out_root: str | None = None) -> DataFrame:
     """Recover sales with mangled site or SKU codes, and set aside those that stay unknown.
 
-    One write below ``out_root`` makes two tables whose rows add up to the
-    input: ``resolved=true`` has all sales with two known codes, given as
+    Two tables below ``out_root`` have rows that add up to the input:
+    ``resolved=true`` has all sales with two known codes, given as
     listed, and ``resolved=false`` the others, unchanged.  The codes as
     delivered and as repaired stand beside them.  Returns the raw rows having
     a code that isn't listed, with the repaired codes (NULL if unknown).
@@ -98,11 +98,14 @@ def sales_code_repair(spark: SparkSession, root: str, out_root: str | None = Non
     raw = inputs.raw(spark, root, "pos_sales")
     found = codes.with_listed_codes(raw, inputs.raw(spark, root, "sites"), inputs.raw(spark, root, "products"))
     both = F.col("fixed_site_code").isNotNull() & F.col("fixed_sku").isNotNull()
-    served = {c: F.when(both, F.col(f"fixed_{c}")).otherwise(F.col(c)).alias(c) for c in ("site_code", "sku")}
-    (found.select(*[served.get(c, F.col(c)) for c in raw.columns],
-                  F.col("site_code").alias("delivered_site_code"), F.col("sku").alias("delivered_sku"),
-                  "fixed_site_code", "fixed_sku", both.alias("resolved"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("resolved").parquet(path))
+    # Written one by one, for a single write to both folders would first sort all sales by folder.
+    for resolved in (True, False):
+        served = {c: F.col(f"fixed_{c}" if resolved else c).alias(c) for c in ("site_code", "sku")}
+        (found.where(both if resolved else ~both)
+         .select(*[served.get(c, F.col(c)) for c in raw.columns],
+                 F.col("site_code").alias("delivered_site_code"), F.col("sku").alias("delivered_sku"),
+                 "fixed_site_code", "fixed_sku")
+         .write.mode("overwrite").parquet(f"{path}/resolved={str(resolved).lower()}"))
     written = spark.read.parquet(path)
     exact = (F.col("delivered_site_code").eqNullSafe(F.col("fixed_site_code"))
              & F.col("delivered_sku").eqNullSafe(F.col("fixed_sku")) & F.col("resolved"))

@@ -102,6 +102,12 @@ def test_repaired_codes(spark, scratch):
     assert known.count() + unknown.count() == len(sales)
 
 
+def test_both_tables_of_repaired_codes_exist_without_unknown_codes(spark, scratch):
+    ingest.sales_code_repair(spark, small_business(spark, scratch), f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/out/sales/resolved=true").count() == 4
+    assert spark.read.parquet(f"{scratch}/out/sales/resolved=false").count() == 0
+
+
 def small_business(spark, scratch):
     """Two brands over three years (made up): Alpha sells 10, 30 and 50 each January, Beta 5 in 2025 only."""
     day = lambda y, n, sku: (f"{y}-01-15", "DE1", sku, str(n), dt.datetime(y, 1, 16), 1)
