@@ -20,13 +20,20 @@ PAIR = ["site_code", "sku"]
 
 
 def day_levels(stock_levels: DataFrame) -> DataFrame:
-    """(site_code, sku, date, level) for every pair-date with a known level."""
-    return (stock_levels
-            .select(*PAIR, parse_date("date").alias("date"),
-                    parse_whole_number("stock").alias("level"))
-            .where(F.col("date").isNotNull())
-            .groupBy(*PAIR, "date").agg(F.min("level").alias("level"))
-            .where(F.col("level").isNotNull()))
+    """(site_code, sku, date, level) for every pair-date with a known level.
+
+    Few counts share a day, so summing up before the shuffle would keep nearly
+    every row in memory.  Each pair's rows are brought together first and
+    sorted, which later steps per pair reuse.
+    """
+    counts = (stock_levels
+              .select(*PAIR, parse_date("date").alias("date"),
+                      parse_whole_number("stock").alias("level"))
+              .where(F.col("date").isNotNull())
+              .repartition(*PAIR))
+    least = Window.partitionBy(*PAIR, "date").orderBy(F.col("level").asc_nulls_last())
+    return (counts.withColumn("_nth", F.row_number().over(least))
+            .where((F.col("_nth") == 1) & F.col("level").isNotNull()).drop("_nth"))
 
 
 def stockout_spells(levels: DataFrame) -> DataFrame:

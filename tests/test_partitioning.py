@@ -36,3 +36,9 @@ def test_small_dimensions_spare_the_facts_a_shuffle(spark, data_dir, job):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_stockout_alerts_shuffle_the_counts_once(spark, data_dir):
+    """Without an aggregation of nearly distinct rows before the shuffle, which would keep them all in memory."""
+    plan = sales.stockout_alerts(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan
