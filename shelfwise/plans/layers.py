@@ -114,12 +114,13 @@ def trusted_to_refined(spark: SparkSession, trusted_root: str, refined_root: str
     """
     out = refined_root or layer_path(work_dir(spark, "layers"), "refined")
     trusted = read_trusted(spark, trusted_root, fmt)
-    es = enrich.enrich_sales(trusted["sales"], trusted["products"], trusted["sites"])
-    est = enrich.enrich_stock(trusted["stock"], trusted["products"], trusted["sites"])
-    # Rebalanced by month, so that a month has few files, however many tasks write.
+    # Rebalanced by month, so that a month has few files, however many tasks write.  The facts
+    # are narrow before product and site texts are joined, and small lists keep them in place.
     by_month = lambda df: df.hint("rebalance", *FACT_LAYOUT)
-    write_layer(by_month(enrich.refined_sales(es)), out, "sales", fmt, FACT_LAYOUT)
-    write_layer(by_month(enrich.refined_stock(est)), out, "stock", fmt, FACT_LAYOUT)
+    es = enrich.enrich_sales(by_month(trusted["sales"]), trusted["products"], trusted["sites"])
+    est = enrich.enrich_stock(by_month(trusted["stock"]), trusted["products"], trusted["sites"])
+    write_layer(enrich.refined_sales(es), out, "sales", fmt, FACT_LAYOUT)
+    write_layer(enrich.refined_stock(est), out, "stock", fmt, FACT_LAYOUT)
     sales = read_layer(spark, out, "sales", fmt, REFINED_SALES, serving_ddl(REFINED_SALES))
     stock = read_layer(spark, out, "stock", fmt, REFINED_STOCK, serving_ddl(REFINED_STOCK))
     if fmt == "csv":

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from shelfwise.plans import inputs, planning, reports, sales, trends
+from shelfwise.plans import inputs, layers, planning, reports, sales, trends
 from tests.helpers import rows_of
 
 JOBS = [reports.monthly_popularity_score, reports.special_days_for_sales,
@@ -42,3 +42,17 @@ def test_stockout_alerts_shuffle_the_counts_once(spark, data_dir):
     """Without an aggregation of nearly distinct rows before the shuffle, which would keep them all in memory."""
     plan = sales.stockout_alerts(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1 and "Aggregate" not in plan
+
+
+def test_facts_are_dealt_by_month_before_texts_are_joined(spark, data_dir, scratch, monkeypatch):
+    plans, write = {}, layers.write_layer
+
+    def noted(df, root, name, *rest):
+        plans[root, name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return write(df, root, name, *rest)
+
+    monkeypatch.setattr(layers, "write_layer", noted)
+    layers.full_refresh(spark, os.path.join(data_dir, "sf0.001"), f"{scratch}/trusted", f"{scratch}/refined")
+    for name in ("sales", "stock"):
+        plan = plans[f"{scratch}/refined", name]
+        assert 0 < plan.rindex("Join") < plan.index("RebalancePartitions")
