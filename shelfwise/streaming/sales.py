@@ -84,7 +84,12 @@ def start_daily_brand_totals(spark: SparkSession, source_dir: str, products: Dat
     def merge(batch: DataFrame, epoch: int) -> None:
         # The table's own count of runs orders them, also across checkpoints.
         numbered = batch.withColumn("epoch", F.lit(table.number + 1).cast("bigint"))
-        table.merge(numbered, epoch, stream_id(spark, checkpoint_dir))
+        # The merge reads the changed groups twice, which would update the stream's state twice.
+        numbered.persist()
+        try:
+            table.merge(numbered, epoch, stream_id(spark, checkpoint_dir))
+        finally:
+            numbered.unpersist()
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))
