@@ -44,6 +44,7 @@ NEIGHBOURS = 4      # longest run of neighbouring sketches that forms a bucket
 CROWDED = 32        # the texts of buckets with more members are joined by their rarest shingles
 HASHES, BINS = 8, 32
 BITS = HASHES * BINS    # of a signature
+SLOTS = 1 << 20     # in which the frequencies of shingles are counted
 
 
 def text_key(column: str = "text"):
@@ -116,14 +117,40 @@ def _sketch_rows(count: int):
     return run
 
 
-def _shingle_rows(batches):
+def _labelled_slices(column: pa.Array):
+    """(first row, occurrence-labelled shingles, number of each text) for runs of texts."""
+    for row, _, data, offsets in text_slices(column):
+        shingles, runs = shingle_hashes(*word_hashes(data, offsets), SHINGLE_WORDS)
+        yield row, occurrence_labelled(shingles, runs), runs
+
+
+def _slots(labelled: np.ndarray) -> np.ndarray:
+    return (labelled % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _slot_counts(batches):
+    counts = np.zeros(SLOTS, np.int64)
     for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column("text")):
-            shingles, runs = shingle_hashes(*word_hashes(data, offsets), SHINGLE_WORDS)
-            places = pa.array(np.repeat(np.arange(row, end), runs))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(places), pa.array(np.repeat(runs, runs).astype(np.int64)),
-                 pa.array(occurrence_labelled(shingles, runs).view(np.int64))], ["key", "total", "value"])
+        for _, labelled, _ in _labelled_slices(batch.column("text")):
+            slots, times = np.unique(_slots(labelled), return_counts=True)
+            counts[slots] += times
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], ["slot", "times"])
+
+
+def _first_shingles(frequency, similarity: float):
+    def run(batches):
+        for batch in batches:
+            for row, labelled, runs in _labelled_slices(batch.column("text")):
+                text, total = np.repeat(np.arange(len(runs)), runs), np.repeat(runs, runs)
+                order = np.lexsort((labelled, frequency.value[_slots(labelled)], text))
+                place = np.arange(1, len(order) + 1) - np.repeat(np.cumsum(runs) - runs, runs)
+                first = np.flatnonzero(place <= total - np.ceil(total * similarity - 1e-6) + 1)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("key").take(pa.array(row + text[first])), pa.array(labelled[order[first]].view(np.int64)),
+                     pa.array(place[first].astype(np.int64)), pa.array(total[first].astype(np.int64))],
+                    ["key", "value", "place", "total"])
+    return run
 
 
 def ordered_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -219,20 +246,21 @@ def _pairs(members: DataFrame, led: DataFrame, similarity: float) -> DataFrame:
 def rarest_shingles(texts: DataFrame, similarity: float) -> DataFrame:
     """(key, value, place, total): enough of each text's rarest shingles to find all similar texts.
 
-    Shingles that fewer texts hold come first.  Texts of this similarity share at
-    least that part of their shingles, so the first shared one comes no later
-    than the number of others allows.  ``place`` counts from 1 and ``total`` is
-    the text's number of shingles.
+    Texts of this similarity share at least that part of their shingles, so
+    in any order that all texts keep, the first shared one comes no later than
+    the number of others allows.  Shingles are ordered by how often those of
+    their slot occur: a list of fixed length, however many texts there are, so
+    that no shingle is moved to be counted.  Several shingles in a slot only make
+    the order less exact, and lose no pair.  ``place`` counts from 1 and ``total``
+    is the text's number of shingles.
     """
-    shingles = stored(texts.select("key", "text").mapInArrow(_shingle_rows, "key binary, total bigint, value bigint"), "shingles")
-    shared = shingles.groupBy("value").agg(F.count("*").alias("texts")).where("texts > 1")
-    # Shingles of one text only precede all others and find nothing.
-    ranked = (shingles.join(shared, "value").groupBy("key", "total")
-              .agg(F.array_sort(F.collect_list(F.struct("texts", "value"))).alias("shared"))
-              .withColumn("alone", F.col("total") - F.size("shared")))
-    first = F.col("total") - F.ceil(F.col("total") * similarity - 1e-6) + 1 - F.col("alone")
-    return (ranked.select("key", "total", "alone", F.posexplode(F.slice("shared", 1, F.greatest(first, F.lit(0)).cast("int"))))
-            .select("key", "col.value", (F.col("alone") + F.col("pos") + 1).alias("place"), "total"))
+    texts = texts.select("key", "text")
+    counts = (texts.mapInArrow(_slot_counts, "slot int, times bigint")
+              .groupBy("slot").agg(F.sum("times").alias("times")).toArrow())
+    frequency = np.zeros(SLOTS, np.int64)
+    frequency[counts["slot"].to_numpy()] = counts["times"].to_numpy()
+    frequency = texts.sparkSession.sparkContext.broadcast(frequency)
+    return texts.mapInArrow(_first_shingles(frequency, similarity), "key binary, value bigint, place bigint, total bigint")
 
 
 def _all_pairs(members: DataFrame, similarity: float) -> DataFrame:
@@ -297,10 +325,13 @@ def near_links(docs: DataFrame, similarity: float = SIMILARITY, count: int = SKE
     members = _members(_shared_sketches(sketched, 2 * count), sketched.withColumn("root", F.col("key")))
     # One text per key that shares a bucket; later pairs need no others.
     # Their keys are stored first, for a small list spares the texts a shuffle.
-    texts = stored(texts.join(stored(members.select("key").distinct(), "keys"), "key").dropDuplicates(["key"]), "texts")
+    keys = stored(members.select("key").distinct(), "keys")
+    texts = stored(texts.join(keys, "key").dropDuplicates(["key"]), "texts")
     links = _verified(_pairs(members, _leaders(members, [F.min(_rank(0))]), similarity), texts, similarity)
     classes = _classes(links)
 
+    # Texts that share a longer run of sketches share its first one, too, so the others are left out.
+    sketched = stored(sketched.join(keys, "key", "left_semi"), "bucketed")
     members = _members(_shared_sketches(sketched, NEIGHBOURS * count), _rooted(sketched, classes))
     crowded = members.where(F.col("size") > CROWDED)
     leaders = [end(_rank(seed)) for seed in (1, 2) for end in (F.min, F.max)]

@@ -77,6 +77,17 @@ def test_rarest_shingles_find_all_similar_texts(spark):
     assert len(similar) > 20 and similar <= found
 
 
+def test_rarest_shingles_are_found_where_the_texts_are(spark, capsys):
+    template = words(12, 60)
+    docs = documents(spark, *(" ".join(template + words(500 + i, 40)) for i in range(50)))
+    rare = near_duplicates.rarest_shingles(docs.select("text", near_duplicates.text_key().alias("key")), 0.8)
+    rare.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan      # a template's shingles never meet in one place
+    shared = {v for v, n in rare.groupBy("value").count().collect() if n > 40}
+    assert rare.groupBy("key").count().where("count = 20").count() == 50 and not shared
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = odd_documents(spark)
     assert near_duplicates.near_duplicate_classes(docs).count() == docs.count()
