@@ -30,7 +30,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import components
@@ -45,6 +45,7 @@ CROWDED = 32        # the texts of buckets with more members are joined by their
 HASHES, BINS = 8, 32
 BITS = HASHES * BINS    # of a signature
 SLOTS = 1 << 20     # in which the frequencies of shingles are counted
+MARKS = 1 << 25     # bits that mark wanted texts
 
 
 def text_key(column: str = "text"):
@@ -198,22 +199,37 @@ def _aligned(least: float):
     return run
 
 
+def likely(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose key is among ``keys`` (key), and a few others.
+
+    A join moves every text, wanted or not.  A table of ``MARKS`` bits, however many
+    keys there are, is broadcast before and sets most unwanted ones aside in place.
+    """
+    mark = F.pmod(F.xxhash64("key"), F.lit(MARKS))
+    word, bit = F.shiftright(mark, 6), (mark % 64).cast("int")
+    table = (keys.select(word.alias("_word"), F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("_bit"))
+             .groupBy("_word").agg(F.bit_or("_bit").alias("_bits")))
+    return (rows.withColumn("_word", word).join(F.broadcast(table), "_word")
+            .where(F.getbit("_bits", bit) == 1).select(*rows.columns))
+
+
 def _shared_sketches(sketched: DataFrame, length: int) -> DataFrame:
     """(band, value, key) of the sketches that several texts share.
 
     Most sketches belong to one text, so all that is known of a text joins it only afterwards.
     """
     sketches = sketched.select("key", F.posexplode(F.slice("sketches", 1, length)).alias("band", "value"))
-    shared = sketches.groupBy("band", "value").agg(F.count("*").alias("texts")).where("texts > 1").drop("texts")
-    return stored(sketches.join(shared, ["band", "value"]), "shared")
+    texts = F.count("*").over(Window.partitionBy("band", "value"))
+    return stored(sketches.withColumn("texts", texts).where("texts > 1").drop("texts"), "shared")
 
 
 def _members(shared: DataFrame, texts: DataFrame) -> DataFrame:
     """The rows of ``shared`` in buckets that hold texts of several classes, with ``texts`` (key, root, bits) and size."""
-    members = shared.join(texts.select("key", "root", "bits"), "key")
-    buckets = (members.groupBy("band", "value").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count("*").alias("size"))
-               .where("least <> most").select("band", "value", "size"))
-    return stored(members.join(buckets, ["band", "value"]), "members")
+    bucket = Window.partitionBy("band", "value")
+    return stored(shared.join(texts.select("key", "root", "bits"), "key")
+                  .withColumns({"least": F.min("root").over(bucket), "most": F.max("root").over(bucket),
+                                "size": F.count("*").over(bucket)})
+                  .where("least <> most").drop("least", "most"), "members")
 
 
 def _rank(seed: int):
@@ -286,7 +302,8 @@ def _all_pairs(members: DataFrame, similarity: float) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    side = lambda x: texts.select(F.col("key").alias(x), F.col("text").alias(f"text_{x}"))
+    side = lambda x: (likely(texts, pairs.select(F.col(x).alias("key")))
+                      .select(F.col("key").alias(x), F.col("text").alias(f"text_{x}")))
     return stored(pairs.join(side("a"), "a").join(side("b"), "b")
                   .select("a", "b", "class_a", "class_b", "text_a", "text_b")
                   .mapInArrow(_aligned(similarity),
@@ -324,14 +341,13 @@ def near_links(docs: DataFrame, similarity: float = SIMILARITY, count: int = SKE
 
     members = _members(_shared_sketches(sketched, 2 * count), sketched.withColumn("root", F.col("key")))
     # One text per key that shares a bucket; later pairs need no others.
-    # Their keys are stored first, for a small list spares the texts a shuffle.
     keys = stored(members.select("key").distinct(), "keys")
-    texts = stored(texts.join(keys, "key").dropDuplicates(["key"]), "texts")
+    texts = stored(likely(texts, keys).join(keys, "key").dropDuplicates(["key"]), "texts")
     links = _verified(_pairs(members, _leaders(members, [F.min(_rank(0))]), similarity), texts, similarity)
     classes = _classes(links)
 
     # Texts that share a longer run of sketches share its first one, too, so the others are left out.
-    sketched = stored(sketched.join(keys, "key", "left_semi"), "bucketed")
+    sketched = stored(likely(sketched, keys).join(keys, "key", "left_semi"), "bucketed")
     members = _members(_shared_sketches(sketched, NEIGHBOURS * count), _rooted(sketched, classes))
     crowded = members.where(F.col("size") > CROWDED)
     leaders = [end(_rank(seed)) for seed in (1, 2) for end in (F.min, F.max)]
@@ -339,8 +355,9 @@ def near_links(docs: DataFrame, similarity: float = SIMILARITY, count: int = SKE
     links, classes = links.union(more), _merged(classes, more)
 
     crowded = stored(crowded.select("key", "bits").dropDuplicates(["key"]), "crowded")
-    rare = stored(rarest_shingles(texts.join(crowded, "key", "left_semi"), similarity)
-                  .withColumn("band", F.lit(0)), "rare")
+    # Stored, as they are read twice.
+    crowded_texts = stored(likely(texts, crowded).join(crowded, "key", "left_semi"), "crowded-texts")
+    rare = stored(rarest_shingles(crowded_texts, similarity).withColumn("band", F.lit(0)), "rare")
     # Leaders join most of what is left, so that few classes remain for the comparison of all.
     members = _members(rare, _rooted(crowded, classes))
     more = _verified(_pairs(members, _leaders(members, leaders), similarity), texts, similarity)

@@ -167,3 +167,12 @@ def test_signatures_keep_similar_texts():
             differ = [int(np.bitwise_count(bits[0] ^ b).sum()) for b in bits]
             assert differ[0] == 0 and differ[1] <= limit
             assert size < 60 or differ[2] > limit
+
+
+def test_unwanted_texts_are_set_aside_before_they_are_moved(spark):
+    rows = spark.range(20_000).selectExpr("unhex(md5(cast(id % 10000 as string))) as key", "id")
+    wanted = rows.where("id % 100 = 0").select("key")
+    kept = {r.id for r in near_duplicates.likely(rows, wanted).collect()}
+    assert kept >= {i for i in range(20_000) if i % 100 == 0}
+    assert len(kept) < 250
+    assert near_duplicates.likely(rows, wanted.limit(0)).count() == 0
