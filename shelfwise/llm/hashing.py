@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18    # the arrays of a slice take many times its memory
 _SEEDED = np.random.default_rng(20240229)
 _BYTE = _SEEDED.integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 _BLANK = np.zeros(256, bool)

@@ -239,7 +239,7 @@ def _improved(texts: DataFrame, start: np.ndarray, features: np.ndarray, kind: n
 
 def _word_counts(batches):
     for batch in batches:
-        for row, end, data, offsets in text_slices(batch.column("text")):
+        for row, end, data, offsets in text_slices(batch.column("text"), 1 << 20):
             words, n = np.unique(word_hashes(_LOWER[data], offsets)[0], return_counts=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.append(words.view(np.int64), _END)), pa.array(np.append(n, end - row))], ["word", "n"])

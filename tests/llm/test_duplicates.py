@@ -4,10 +4,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from shelfwise.llm import fingerprints, near_duplicates, repeated_passages
 from shelfwise.llm.components import components
+from shelfwise.llm.hashing import text_slices
 from tests.llm.made_up import SCHEMA, documents, odd_documents, words
 
 
@@ -176,3 +178,9 @@ def test_unwanted_texts_are_set_aside_before_they_are_moved(spark):
     assert kept >= {i for i in range(20_000) if i % 100 == 0}
     assert len(kept) < 250
     assert near_duplicates.likely(rows, wanted.limit(0)).count() == 0
+
+
+def test_texts_are_worked_on_in_small_slices():
+    slices = list(text_slices(pa.array(["x" * 1000] * 1000 + ["y" * 500_000])))
+    assert [s[0] for s in slices] == [0, *[s[1] for s in slices[:-1]]] and slices[-1][1] == 1001
+    assert all(len(data) <= 1 << 18 or end - row == 1 for row, end, data, _ in slices)
