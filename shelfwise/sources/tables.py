trusted_to_refined: monthly folders are written without sorting the facts

Symptom: trusted_to_refined spilled to disk while it wrote its fact tables.
Evidence: Spark sorted all wide rows of a task by year and month before writing; on 0.10 GB with 4 cores and 1 GB of heap, 1,059 MB were spilled.
Fix: Layer writes keep up to 100 monthly folders open in a task, so only rows beyond these are sorted.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1310 -> 1362 s, shuffle 2.55 -> 2.52 GB, spill 4.02 -> 0.00 GB, read 1.99 -> 1.97 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 941 -> 68 MB; at 6 GB of input CPU 7102 -> 7361 s, shuffle 15.33 -> 15.09 GB, spill 34.43 -> 0.00 GB, read 12.00 -> 11.89 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 1217 -> 76 MB; with hot keys, at 1 GB of input CPU 1444 -> 1371 s, shuffle 2.55 -> 2.52 GB, spill 4.01 -> 0.00 GB, read 1.99 -> 1.97 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 941 -> 68 MB.

@@ -9,6 +9,9 @@ is re-typed on read.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,6 +115,27 @@ def layer_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
+# Folders that a task writes at once: eight years of months.
+OPEN_FOLDERS = 100
+
+
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write to several folders at once, within this block.
+
+    By default Spark first sorts all rows of a task by folder, which holds them in
+    memory and spills.  Open files hold encoded columns instead, which take far less.
+    Only rows that come after a task has ``OPEN_FOLDERS`` open are still sorted.
+    """
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), OPEN_FOLDERS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def write_layer(df: DataFrame, root: str, name: str, fmt: str = "parquet",
                 partition_by: tuple[str, ...] = ()) -> str:
     """Write one layer table, fully replacing any earlier version of it.
@@ -127,7 +151,8 @@ def write_layer(df: DataFrame, root: str, name: str, fmt: str = "parquet",
         writer = writer.partitionBy(*partition_by)
     # Static overwrite: the whole table is replaced, whatever the session's
     # partition overwrite mode says.
-    writer.option("partitionOverwriteMode", "static").save(path)
+    with unsorted_writes(df.sparkSession):
+        writer.option("partitionOverwriteMode", "static").save(path)
     return path
 
 
