@@ -1,8 +1,11 @@
 """Layer tables stored in one folder per month are written without sorting their rows."""
 
+import os
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from shelfwise.plans import layers
 from shelfwise.sources import tables
 from tests.helpers import rows_of
 
@@ -35,3 +38,16 @@ def test_tasks_keep_several_folders_open_only_while_writing(spark, scratch, monk
     tables.write_layer(spark.createDataFrame([], SCHEMA), scratch, "t", partition_by=("year", "month"))
     assert seen == [tables.OPEN_FOLDERS] and spark.conf.get(SETTING) == before
     assert tables.read_layer(spark, scratch, "t", schema=SCHEMA).count() == 0
+
+
+def test_full_refresh_sorts_no_facts_for_its_folders(spark, data_dir, scratch, monkeypatch):
+    open_folders, save = {}, DataFrameWriter.save
+
+    def noted(self, path=None, *args, **options):
+        open_folders[os.path.relpath(path, scratch)] = int(spark.conf.get(SETTING))
+        return save(self, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", noted)
+    layers.full_refresh(spark, os.path.join(data_dir, "sf0.001"), f"{scratch}/trusted", f"{scratch}/refined")
+    for facts in ("trusted/sales", "trusted/stock", "refined/sales", "refined/stock"):
+        assert open_folders[facts] >= 60
