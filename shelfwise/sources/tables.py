trusted_to_refined, full_refresh: a task keeps at most 32 monthly folders open

Symptom: A task could hold 100 open files, whose memory can't spill.
Evidence: A trial with many distinct timestamps in open files failed while writing, with 1 GB of heap and 4 cores; its cause was not looked into, but memory is likely. Dictionaries of a column with very many values may take about 10 MB a file, by estimate.
Fix: The limit is 32; rows of further months are sorted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1310 -> 1362 s, shuffle 2.55 -> 2.52 GB, spill 4.02 -> 0.00 GB, read 1.99 -> 1.97 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 941 -> 68 MB; at 6 GB of input CPU 7102 -> 7361 s, shuffle 15.33 -> 15.09 GB, spill 34.43 -> 0.00 GB, read 12.00 -> 11.89 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 1217 -> 76 MB; with hot keys, at 1 GB of input CPU 1444 -> 1371 s, shuffle 2.55 -> 2.52 GB, spill 4.01 -> 0.00 GB, read 1.99 -> 1.97 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 941 -> 68 MB.

@@ -115,8 +115,9 @@ def layer_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}"
 
 
-# Folders that a task writes at once: eight years of months.
-OPEN_FOLDERS = 100
+# Folders that a task writes at once.  Each open file may hold up to about 10 MB of
+# dictionaries when a column has very many values, and none of that can spill.
+OPEN_FOLDERS = 32
 
 
 @contextmanager
