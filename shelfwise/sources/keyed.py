@@ -83,7 +83,8 @@ class KeyedTable:
     def staging_path(self) -> str:
         return f"{self.path}/_staging"
 
-    def _month(self, c: str) -> Column:
+    def month(self, c: Column | str) -> Column:
+        """The part of the table that rows of this date belong to."""
         return (F.year(c) * 100 + F.month(c)).cast("int")
 
     def committed(self, writer: str = "batches") -> int | None:
@@ -116,24 +117,30 @@ class KeyedTable:
         (self.spark.createDataFrame(rows, PROGRESS).coalesce(1).write.mode("overwrite")
          .parquet(f"{self.path}/_progress/{self.number % 2}"))
 
-    def merge(self, rows: DataFrame, run_id: int, writer: str = "batches") -> None:
-        """Merge ``rows`` (with ``columns``) as run ``run_id`` of ``writer``; see module doc."""
+    def merge(self, rows: DataFrame, run_id: int, writer: str = "batches",
+              months: list[int | None] | None = None) -> None:
+        """Merge ``rows`` (with ``columns``) as run ``run_id`` of ``writer``; see module doc.
+
+        ``months`` are those of the rows, for callers that can tell them at less cost.
+        """
         self.resume()
         if run_id <= self._runs.get(writer, run_id - 1):
             return
-        if self.stage(rows, run_id, writer):
+        if self.stage(rows, run_id, writer, months):
             self.publish(run_id, writer)
         else:
             self._record(run_id, writer, ready=False)  # nothing to merge
 
-    def stage(self, rows: DataFrame, run_id: int, writer: str = "batches") -> bool:
+    def stage(self, rows: DataFrame, run_id: int, writer: str = "batches",
+              months: list[int | None] | None = None) -> bool:
         """Step 1: write the merged touched months to ``_staging`` and mark the run ready.
 
         Returns False (and writes nothing) when ``rows`` is empty.
         """
-        new = rows.select(*self.columns).withColumn(PARTITION, self._month(self.date_col))
+        new = rows.select(*self.columns).withColumn(PARTITION, self.month(self.date_col))
         # The touched months: at most one per calendar month, a small list.
-        months = [r[0] for r in new.select(PARTITION).distinct().collect()]
+        if months is None:
+            months = [r[0] for r in new.select(PARTITION).distinct().collect()]
         if not months:
             return False
         known = [m for m in months if m is not None]

@@ -32,6 +32,15 @@ def stream_id(spark: SparkSession, checkpoint_dir: str) -> str:
     return spark.read.json(f"{checkpoint_dir}/metadata").first()["id"]
 
 
+def rows_per_month(pos_sales: DataFrame, table: KeyedTable) -> DataFrame:
+    """Raw sales counted by month of ``table``, NULL for invalid dates.
+
+    Many rows share a date, so they are counted by its text first and each text is parsed once.
+    """
+    return (pos_sales.groupBy("date").count()
+            .groupBy(table.month(parse_date("date")).alias("month")).agg(F.sum("count").alias("n_rows")))
+
+
 def start_sales_ingest(spark: SparkSession, source_dir: str, table_path: str,
                        checkpoint_dir: str, available_now: bool = True,
                        max_files_per_trigger: int = 1) -> StreamingQuery:
@@ -44,12 +53,13 @@ def start_sales_ingest(spark: SparkSession, source_dir: str, table_path: str,
     existing table starts with numbers of its own.
     """
     table = sales_table(spark, table_path).resume()
-    typed = latest.typed_sales(read_sales_stream(spark, source_dir, max_files_per_trigger))
+    raw = read_sales_stream(spark, source_dir, max_files_per_trigger)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch, epoch, stream_id(spark, checkpoint_dir))
+        table.merge(latest.typed_sales(batch), epoch, stream_id(spark, checkpoint_dir),
+                    [r[0] for r in rows_per_month(batch, table).collect() if r[0] is not None])
 
-    writer = (typed.writeStream.foreachBatch(merge)
+    writer = (raw.writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, available_now).start()
 

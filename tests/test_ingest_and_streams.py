@@ -13,7 +13,7 @@ from shelfwise.sources.jdbc import publish_jdbc, read_jdbc
 from shelfwise.sources.tables import read_raw
 from shelfwise.streaming import sales as sales_stream
 from shelfwise.streaming import stock as stock_stream
-from tests.helpers import rows_of
+from tests.helpers import RAW_SALES, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -96,6 +96,23 @@ def test_sales_stream_survives_restart(spark, small, scratch):
     assert rows_of(sales_stream.sales_table(spark, table).read()) == rows_of(got)
 
 
+def test_sales_stream_parses_each_date_once_to_find_its_months(spark, scratch):
+    # Made-up sales: a repeated row, a correction, a missing quantity and dates that aren't any.
+    rows = [("2024-01-01", "S1", "k", "4", 2), ("2024-01-01", "S1", "k", "4", 2), ("2024-01-01", "S1", "k", "5", 3),
+            ("2024-02-01", "S1", "k", None, 2), ("soon", "S1", "k", "1", 2), (None, "S2", "k", "1", 2)]
+    raw = [(d, s, k, q, dt.datetime(2024, 3, day), 20240300 + day) for d, s, k, q, day in rows]
+    for part in (raw[4:], raw[:2], raw[2:]):
+        spark.createDataFrame(part, RAW_SALES).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        sales_stream.start_sales_ingest(spark, f"{scratch}/in", f"{scratch}/t", f"{scratch}/c").awaitTermination()
+    table = sales_stream.sales_table(spark, f"{scratch}/t")
+    assert sorted((r.sale_date.month, r.quantity) for r in table.read().collect()) == [(1, 5), (2, None)]
+    months = sales_stream.rows_per_month(spark.createDataFrame(raw, RAW_SALES), table)
+    assert sorted(map(tuple, months.collect()), key=str) == [(202401, 3), (202402, 1), (None, 2)]
+    # The dates are parsed for the groups of equal texts, not for every row that goes into them.
+    by_text, rows_below = months._jdf.queryExecution().optimizedPlan().toString().rsplit("Aggregate", 1)[1].split("\n", 1)
+    assert by_text.startswith(" [date") and "RLIKE" not in rows_below
+
+
 def test_brand_totals_stream_matches_batch(spark, small, scratch):
     raw = read_raw(spark, small, "pos_sales")
     products = read_raw(spark, small, "products")
